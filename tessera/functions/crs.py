@@ -169,9 +169,185 @@ def moll_inverse(x: Column, y: Column):
 
 
 # --------------------------------------------------------------------------
-# Dispatch on CRS names
+# Staged transforms
+#
+# A transform is a list of stages.  Each stage maps a dict of named Columns
+# (the previous stage's fields) to new fields.  Stages are applied either as
+# successive projections on rows or as successive ``transform`` calls on the
+# nested geometry arrays, so every intermediate value is computed once
+# instead of being copied into every expression that uses it.
 # --------------------------------------------------------------------------
 
+def _utm_dynamic(c: Column):
+    zone = F.substring(c, 9, 2).try_cast("double")
+    lon0 = zone * F.lit(6.0) - F.lit(183.0)
+    fn = F.when(F.substring(c, 8, 1) == "7", F.lit(UTM_FN_SOUTH)).otherwise(F.lit(0.0))
+    return lon0, fn
+
+
+def _is_utm(c: Column) -> Column:
+    return c.rlike(r"^EPSG:32[67][0-9][0-9]$")
+
+
+def _inverse_stages():
+    """x, y, crs -> lam, phi (radians) for any supported source CRS."""
+    def s1(f):
+        c = normalise_crs(f["crs"])
+        lon0, fn = _utm_dynamic(c)
+        k = F.lit(UTM_K0 * _RECT)
+        xi = (f["y"] - fn) / k
+        eta = (f["x"] - F.lit(UTM_FE)) / k
+        return {"c": c, "x": f["x"], "y": f["y"], "lon0": lon0, "xi": xi, "eta": eta}
+
+    def s2(f):
+        xp, ep = f["xi"], f["eta"]
+        for j, b in enumerate(_BETA, start=1):
+            xp = xp - F.lit(b) * F.sin(F.lit(2.0 * j) * f["xi"]) * F.cosh(F.lit(2.0 * j) * f["eta"])
+            ep = ep - F.lit(b) * F.cos(F.lit(2.0 * j) * f["xi"]) * F.sinh(F.lit(2.0 * j) * f["eta"])
+        return {"c": f["c"], "x": f["x"], "y": f["y"], "lon0": f["lon0"], "xp": xp, "ep": ep}
+
+    def s3(f):
+        chi = F.asin(F.sin(f["xp"]) / F.cosh(f["ep"]))
+        lam_u = F.radians(f["lon0"]) + F.atan2(F.sinh(f["ep"]), F.cos(f["xp"]))
+        theta = F.asin(F.least(F.greatest(f["y"] / F.lit(SPHERE_R * math.sqrt(2.0)), F.lit(-1.0)), F.lit(1.0)))
+        return {"c": f["c"], "x": f["x"], "y": f["y"], "chi": chi, "lam_u": lam_u, "theta": theta}
+
+    def s4(f):
+        c = f["c"]
+        phi_u = f["chi"]
+        for j, d in enumerate(_DELTA, start=1):
+            phi_u = phi_u + F.lit(d) * F.sin(F.lit(2.0 * j) * f["chi"])
+        th = f["theta"]
+        phi_m = F.asin(F.least(F.greatest(
+            (F.lit(2.0) * th + F.sin(F.lit(2.0) * th)) / F.lit(math.pi), F.lit(-1.0)), F.lit(1.0)))
+        lam_m = F.lit(math.pi) * f["x"] / (F.lit(SPHERE_R * 2.0 * math.sqrt(2.0)) * F.cos(th))
+        ml, mp = merc_inverse(f["x"], f["y"])
+        lam = (F.when(c == "EPSG:4326", F.radians(f["x"])).when(c == "EPSG:3857", ml)
+               .when(c == "ESRI:54009", lam_m).when(_is_utm(c), f["lam_u"]))
+        phi = (F.when(c == "EPSG:4326", F.radians(f["y"])).when(c == "EPSG:3857", mp)
+               .when(c == "ESRI:54009", phi_m).when(_is_utm(c), phi_u))
+        return {"c": c, "x": f["x"], "y": f["y"], "lam": lam, "phi": phi}
+    return [s1, s2, s3, s4]
+
+
+def _forward_stages(dst: str, iterations: int = 40):
+    """lam, phi (+ c, x, y) -> X, Y in a CRS fixed when the plan is built."""
+    dst = dst.strip().upper()
+
+    def keep(f, **extra):
+        return {"c": f["c"], "x": f["x"], "y": f["y"], **extra}
+
+    def finish(f, tx, ty):
+        same = f["c"] == F.lit(dst)
+        return {"x": F.when(same, f["x"]).otherwise(tx), "y": F.when(same, f["y"]).otherwise(ty)}
+
+    if dst == "EPSG:4326":
+        return [lambda f: finish(f, F.degrees(f["lam"]), F.degrees(f["phi"]))]
+    if dst == "EPSG:3857":
+        return [lambda f: finish(f, *merc_forward(f["lam"], f["phi"]))]
+    if dst == "ESRI:54009":
+        def m1(f):
+            target = F.lit(math.pi) * F.sin(f["phi"])
+            t = F.aggregate(
+                F.sequence(F.lit(1), F.lit(iterations)), f["phi"] * F.lit(2.0),
+                lambda acc, _: F.when(F.abs(F.lit(1.0) + F.cos(acc)) < F.lit(1e-15), acc).otherwise(
+                    acc - (acc + F.sin(acc) - target) / (F.lit(1.0) + F.cos(acc))))
+            return keep(f, lam=f["lam"], theta=t / F.lit(2.0))
+
+        def m2(f):
+            tx = F.lit(SPHERE_R * 2.0 * math.sqrt(2.0) / math.pi) * f["lam"] * F.cos(f["theta"])
+            ty = F.lit(SPHERE_R * math.sqrt(2.0)) * F.sin(f["theta"])
+            return finish(f, tx, ty)
+        return [m1, m2]
+    utm = _utm_params_static(dst)
+    if utm:
+        lon0, fe, fn = utm
+
+        def u1(f):
+            sphi = F.sin(f["phi"])
+            t = F.sinh(F.atanh(sphi) - F.lit(_CONF) * F.atanh(F.lit(_CONF) * sphi))
+            return keep(f, dlam=f["lam"] - F.lit(math.radians(lon0)), t=t)
+
+        def u2(f):
+            xi = F.atan2(f["t"], F.cos(f["dlam"]))
+            eta = F.atanh(F.sin(f["dlam"]) / F.sqrt(F.lit(1.0) + f["t"] * f["t"]))
+            return keep(f, xi=xi, eta=eta)
+
+        def u3(f):
+            tx, ty = _tm_series_forward(f["xi"], f["eta"], fe, fn)
+            return finish(f, tx, ty)
+        return [u1, u2, u3]
+    if dst == "LOCAL":
+        return [lambda f: {"x": f["x"], "y": f["y"]}]
+    raise ValueError(f"unsupported CRS {dst!r}")
+
+
+def transform_stages(dst: str):
+    """Stages taking fields x, y, crs to fields x, y in ``dst``.
+
+    Coordinates already in ``dst`` pass through unchanged, bit for bit.
+    """
+    if dst.strip().upper() == "LOCAL":
+        return [lambda f: {"x": f["x"], "y": f["y"]}]
+    return _inverse_stages() + _forward_stages(dst)
+
+
+def lonlat_stages():
+    """Stages taking fields x, y, crs to lam, phi in radians."""
+    return _inverse_stages()
+
+
+def apply_to_columns(df, stages, inputs: dict, outputs: dict, prefix: str = "_crs_"):
+    """Apply stages to rows: ``inputs`` maps field names to Columns,
+    ``outputs`` maps final field names to result column names."""
+    names = {}
+    cur = df
+    for k, v in inputs.items():
+        n = f"{prefix}{k}"
+        cur = cur.withColumn(n, v)
+        names[k] = n
+    for idx, stage in enumerate(stages):
+        fields = {k: F.col(n) for k, n in names.items()}
+        new = stage(fields)
+        new_names = {k: f"{prefix}{idx}_{k}" for k in new}
+        cur = cur.select(*[c for c in cur.columns if c not in names.values()],
+                         *[col.alias(new_names[k]) for k, col in new.items()])
+        names = new_names
+    cur = cur.select(*[c for c in cur.columns if c not in names.values()],
+                     *[F.col(names[k]).alias(o) for k, o in outputs.items()])
+    return cur
+
+
+def _map3(geometry: Column, fn) -> Column:
+    return F.transform(geometry, lambda part: F.transform(part, lambda ring: F.transform(ring, fn)))
+
+
+class _StructFields(dict):
+    """Field access on a struct Column with the dict interface stages expect."""
+
+    def __init__(self, e: Column):
+        super().__init__()
+        self._e = e
+
+    def __getitem__(self, k):
+        return self._e[k]
+
+
+def _struct_step(stage):
+    # a one-argument closure: transform() passes an index to two-argument lambdas
+    def step(e):
+        return F.struct(*[c.alias(k) for k, c in stage(_StructFields(e)).items()])
+    return step
+
+
+def map_geometry(geometry: Column, crs: Column, stages) -> Column:
+    """Apply staged transforms to every vertex of a nested geometry column."""
+    g = _map3(geometry, lambda v: F.struct(v["x"].alias("x"), v["y"].alias("y"), crs.alias("crs")))
+    for stage in stages:
+        g = _map3(g, _struct_step(stage))
+    return _map3(g, lambda e: F.struct(e["x"].alias("x"), e["y"].alias("y")))
+
+
 def _utm_params_static(crs: str):
     m = _UTM.match(crs)
     if not m:
@@ -182,13 +358,6 @@ def _utm_params_static(crs: str):
     return lon0, UTM_FE, fn
 
 
-def _utm_params_dynamic(crs: Column):
-    zone = F.substring(crs, 9, 2).cast("double")
-    lon0 = zone * F.lit(6.0) - F.lit(183.0)
-    fn = F.when(F.substring(crs, 8, 1) == "7", F.lit(UTM_FN_SOUTH)).otherwise(F.lit(0.0))
-    return lon0, F.lit(UTM_FE), fn
-
-
 def to_lonlat_rad_static(x: Column, y: Column, crs: str):
     """Projected coordinates in a CRS known when the plan is built -> radians."""
     crs = crs.strip().upper()
@@ -217,63 +386,3 @@ def from_lonlat_rad_static(lam: Column, phi: Column, crs: str):
     if utm:
         return tm_forward(lam, phi, *utm)
     raise ValueError(f"unsupported CRS {crs!r}")
-
-
-def to_lonlat_rad(x: Column, y: Column, crs: Column):
-    """Coordinates whose CRS is a column value -> radians (null if unsupported)."""
-    c = normalise_crs(crs)
-    ml, mp = merc_inverse(x, y)
-    ol, op = moll_inverse(x, y)
-    ul, up = tm_inverse(x, y, *_utm_params_dynamic(c))
-    is_utm = c.rlike(r"^EPSG:32[67][0-9][0-9]$")
-    lam = (F.when(c == "EPSG:4326", F.radians(x)).when(c == "EPSG:3857", ml)
-           .when(c == "ESRI:54009", ol).when(is_utm, ul))
-    phi = (F.when(c == "EPSG:4326", F.radians(y)).when(c == "EPSG:3857", mp)
-           .when(c == "ESRI:54009", op).when(is_utm, up))
-    return lam, phi
-
-
-def from_lonlat_rad(lam: Column, phi: Column, crs: Column):
-    """Radians -> coordinates of a CRS given as a column value."""
-    c = normalise_crs(crs)
-    mx, my = merc_forward(lam, phi)
-    ox, oy = moll_forward(lam, phi)
-    ux, uy = tm_forward(lam, phi, *_utm_params_dynamic(c))
-    is_utm = c.rlike(r"^EPSG:32[67][0-9][0-9]$")
-    x = (F.when(c == "EPSG:4326", F.degrees(lam)).when(c == "EPSG:3857", mx)
-         .when(c == "ESRI:54009", ox).when(is_utm, ux))
-    y = (F.when(c == "EPSG:4326", F.degrees(phi)).when(c == "EPSG:3857", my)
-         .when(c == "ESRI:54009", oy).when(is_utm, uy))
-    return x, y
-
-
-def transform_to(x: Column, y: Column, src_crs: Column, dst_crs: str):
-    """Transform from a per-row CRS to a fixed target CRS.
-
-    Rows already in the target CRS pass through unchanged, bit for bit.
-    """
-    dst = dst_crs.strip().upper()
-    if dst == "LOCAL":
-        return x, y
-    lam, phi = to_lonlat_rad(x, y, src_crs)
-    tx, ty = from_lonlat_rad_static(lam, phi, dst)
-    same = normalise_crs(src_crs) == F.lit(dst)
-    return F.when(same, x).otherwise(tx), F.when(same, y).otherwise(ty)
-
-
-def transform_static(x: Column, y: Column, src_crs: str, dst_crs: str):
-    """Transform between two CRSs known when the plan is built."""
-    s, d = src_crs.strip().upper(), dst_crs.strip().upper()
-    if s == d:
-        return x, y
-    lam, phi = to_lonlat_rad_static(x, y, s)
-    return from_lonlat_rad_static(lam, phi, d)
-
-
-def transform_from_static(x: Column, y: Column, src_crs: str, dst_crs: Column):
-    """Transform from a fixed CRS to a per-row CRS."""
-    s = src_crs.strip().upper()
-    lam, phi = to_lonlat_rad_static(x, y, s)
-    tx, ty = from_lonlat_rad(lam, phi, dst_crs)
-    same = normalise_crs(dst_crs) == F.lit(s)
-    return F.when(same, x).otherwise(tx), F.when(same, y).otherwise(ty)

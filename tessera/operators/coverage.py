@@ -130,7 +130,7 @@ def runs_by_tile(runs: DataFrame, tile_size: int) -> DataFrame:
     t = F.lit(tile_size)
     ty0 = F.floor(F.col("py_lo") / t)
     ty1 = F.floor(F.col("py_hi") / t)
-    out = runs.withColumn("tile_y", F.explode(F.sequence(ty0, ty1)).cast("int"))
+    out = runs.withColumn("tile_y", F.explode(F.sequence(ty0.cast("int"), ty1.cast("int"))))
     lo = F.greatest(F.col("py_lo"), F.col("tile_y").cast("long") * t)
     hi = F.least(F.col("py_hi"), (F.col("tile_y").cast("long") + 1) * t - 1)
     return out.withColumn("py_lo", lo).withColumn("py_hi", hi)

@@ -106,17 +106,16 @@ def quarantined_zones(zones: DataFrame) -> DataFrame:
 
 def lonlat_geometry(geometry: Column, crs: Column) -> Column:
     """Vertices transformed to EPSG:4326 degrees; EPSG:4326 input passes unchanged."""
-    def fn(x, y):
-        return C.transform_to(x, y, crs, "EPSG:4326")
-    return GM.map_vertices(geometry, fn)
+    return C.map_geometry(geometry, crs, C.transform_stages("EPSG:4326"))
 
 
 def grid_geometry(geometry: Column, crs: Column, grid) -> Column:
     """Vertices in cell units of a grid: u = (X - x0)/dx, v = (Y - y0)/dy."""
+    g = C.map_geometry(geometry, crs, C.transform_stages(grid.crs))
+
     def fn(x, y):
-        gx, gy = C.transform_to(x, y, crs, grid.crs)
-        return (gx - F.lit(grid.x0)) / F.lit(grid.dx), (gy - F.lit(grid.y0)) / F.lit(grid.dy)
-    return GM.map_vertices(geometry, fn)
+        return (x - F.lit(grid.x0)) / F.lit(grid.dx), (y - F.lit(grid.y0)) / F.lit(grid.dy)
+    return GM.map_vertices(g, fn)
 
 
 def reproject_zones(zones: DataFrame) -> DataFrame:
@@ -180,11 +179,12 @@ def zone_areas(cur: DataFrame) -> DataFrame:
     ya = F.col("e.y1") + (F.col("e.y2") - F.col("e.y1")) * t1
     xb = F.col("e.x1") + (F.col("e.x2") - F.col("e.x1")) * t2
     yb = F.col("e.y1") + (F.col("e.y2") - F.col("e.y1")) * t2
-    la, pa = C.to_lonlat_rad(xa, ya, F.col("crs"))
-    lb, pb = C.to_lonlat_rad(xb, yb, F.col("crs"))
-    lo, po = C.to_lonlat_rad(F.col("o.x"), F.col("o.y"), F.col("crs"))
-    pts = pieces.select(*ZONE_KEY, "part_idx", "ring_idx", la.alias("la"), pa.alias("pa"),
-                        lb.alias("lb"), pb.alias("pb"), lo.alias("lo"), po.alias("po"))
+    pts = pieces.select(*ZONE_KEY, "part_idx", "ring_idx", "crs", xa.alias("xa"), ya.alias("ya"),
+                        xb.alias("xb"), yb.alias("yb"), F.col("o.x").alias("xo"), F.col("o.y").alias("yo"))
+    for tag in ("a", "b", "o"):
+        pts = C.apply_to_columns(
+            pts, C.lonlat_stages(), {"x": F.col(f"x{tag}"), "y": F.col(f"y{tag}"), "crs": F.col("crs")},
+            {"lam": f"l{tag}", "phi": f"p{tag}"}, prefix=f"_ll{tag}_")
     # the shoelace sum of a closed ring does not depend on the origin; taking the
     # ring's first vertex as origin keeps the products small and exact enough
     ox, oy = G.equal_area_xy(F.col("lo"), F.col("po"))

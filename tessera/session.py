@@ -21,10 +21,12 @@ DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tessera", extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the library relies on."""
+                  app_name: str = "tessera", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a local session with the settings the library relies on."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
