@@ -297,25 +297,48 @@ def lonlat_stages():
     return _inverse_stages()
 
 
-def apply_to_columns(df, stages, inputs: dict, outputs: dict, prefix: str = "_crs_"):
+def apply_to_columns(df, stages, inputs: dict, outputs: dict, prefix: str = "_crs_", memo_key=None):
     """Apply stages to rows: ``inputs`` maps field names to Columns,
-    ``outputs`` maps final field names to result column names."""
-    names = {}
-    cur = df
-    for k, v in inputs.items():
-        n = f"{prefix}{k}"
-        cur = cur.withColumn(n, v)
-        names[k] = n
+    ``outputs`` maps final field names to result column names.
+
+    Each stage becomes one projection, so every intermediate is computed once
+    per row inside generated code.  With ``memo_key`` the stage expressions
+    are built once per session (the inputs must then be the same each time).
+    """
+    names = {k: f"{prefix}{k}" for k in inputs}
+    cur = df.select("*", *[v.alias(names[k]) for k, v in inputs.items()])
     for idx, stage in enumerate(stages):
         fields = {k: F.col(n) for k, n in names.items()}
-        new = stage(fields)
+        if memo_key is None:
+            new = stage(fields)
+        else:
+            new = memo_column((memo_key, prefix, idx), lambda: stage(fields))
         new_names = {k: f"{prefix}{idx}_{k}" for k in new}
-        cur = cur.select(*[c for c in cur.columns if c not in names.values()],
-                         *[col.alias(new_names[k]) for k, col in new.items()])
+        keep = [c for c in cur.columns if c not in names.values()]
+        cur = cur.select(*keep, *[col.alias(new_names[k]) for k, col in new.items()])
         names = new_names
-    cur = cur.select(*[c for c in cur.columns if c not in names.values()],
-                     *[F.col(names[k]).alias(o) for k, o in outputs.items()])
-    return cur
+    keep = [c for c in cur.columns if c not in names.values()]
+    return cur.select(*keep, *[F.col(names[k]).alias(o) for k, o in outputs.items()])
+
+
+_MEMO: dict = {}
+
+
+def memo_column(key, build):
+    """Build a Column once per Spark context and key.
+
+    The projection expressions are large; building them costs thousands of
+    calls into the JVM, so a plan that needs the same transform several
+    times reuses one unresolved Column (it refers to input columns by name).
+    """
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    k = (id(sc), key)
+    col = _MEMO.get(k)
+    if col is None:
+        col = build()
+        _MEMO[k] = col
+    return col
 
 
 def _map3(geometry: Column, fn) -> Column:

@@ -53,7 +53,7 @@ def zone_edges(zones: DataFrame, grid, key: list[str]) -> DataFrame:
 
     ``zones`` needs ``key`` columns plus ``crs`` and ``geometry``.
     """
-    g = zones.select(*key, grid_geometry(F.col("geometry"), F.col("crs"), grid).alias("g"))
+    g = zones.select(*key, grid_geometry(None, None, grid).alias("g"))
     parts = g.select(*key, F.explode("g").alias("part"))
     rings = parts.select(*key, F.posexplode("part").alias("ring_idx", "ring"))
     rings = rings.where(F.size("ring") >= 3)

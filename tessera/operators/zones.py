@@ -104,13 +104,22 @@ def quarantined_zones(zones: DataFrame) -> DataFrame:
 # Reprojection, bounds and areas
 # --------------------------------------------------------------------------
 
-def lonlat_geometry(geometry: Column, crs: Column) -> Column:
-    """Vertices transformed to EPSG:4326 degrees; EPSG:4326 input passes unchanged."""
+def lonlat_geometry(geometry: Column | None = None, crs: Column | None = None) -> Column:
+    """Vertices transformed to EPSG:4326 degrees; EPSG:4326 input passes unchanged.
+
+    Without arguments it works on the ``geometry`` and ``crs`` columns and the
+    expression is built once per session.
+    """
+    if geometry is None and crs is None:
+        return C.memo_column(("lonlat",), lambda: lonlat_geometry(F.col("geometry"), F.col("crs")))
     return C.map_geometry(geometry, crs, C.transform_stages("EPSG:4326"))
 
 
-def grid_geometry(geometry: Column, crs: Column, grid) -> Column:
+def grid_geometry(geometry: Column | None, crs: Column | None, grid) -> Column:
     """Vertices in cell units of a grid: u = (X - x0)/dx, v = (Y - y0)/dy."""
+    if geometry is None and crs is None:
+        return C.memo_column(("grid", grid.crs, grid.x0, grid.y0, grid.dx, grid.dy),
+                             lambda: grid_geometry(F.col("geometry"), F.col("crs"), grid))
     g = C.map_geometry(geometry, crs, C.transform_stages(grid.crs))
 
     def fn(x, y):
@@ -121,12 +130,12 @@ def grid_geometry(geometry: Column, crs: Column, grid) -> Column:
 def reproject_zones(zones: DataFrame) -> DataFrame:
     cur = current_zones(zones)
     return cur.select("zone_set", "zone_id", "zone_pos",
-                      lonlat_geometry(F.col("geometry"), F.col("crs")).alias("geometry"))
+                      lonlat_geometry().alias("geometry"))
 
 
 def zone_lonlat_extent(cur: DataFrame) -> DataFrame:
     """Per zone lon/lat extent of its vertices."""
-    verts = GM.all_vertices(lonlat_geometry(F.col("geometry"), F.col("crs")))
+    verts = GM.all_vertices(lonlat_geometry())
     xs = F.transform(verts, lambda v: v["x"])
     ys = F.transform(verts, lambda v: v["y"])
     return cur.select(*[c for c in cur.columns if c != "geometry"], "geometry",
@@ -184,7 +193,7 @@ def zone_areas(cur: DataFrame) -> DataFrame:
     for tag in ("a", "b", "o"):
         pts = C.apply_to_columns(
             pts, C.lonlat_stages(), {"x": F.col(f"x{tag}"), "y": F.col(f"y{tag}"), "crs": F.col("crs")},
-            {"lam": f"l{tag}", "phi": f"p{tag}"}, prefix=f"_ll{tag}_")
+            {"lam": f"l{tag}", "phi": f"p{tag}"}, prefix=f"_ll{tag}_", memo_key=("lonlat_rows", tag))
     # the shoelace sum of a closed ring does not depend on the origin; taking the
     # ring's first vertex as origin keeps the products small and exact enough
     ox, oy = G.equal_area_xy(F.col("lo"), F.col("po"))

@@ -76,7 +76,7 @@ def grid_window(cur: DataFrame, grid) -> tuple[int, int, int, int] | None:
     Used to add literal range predicates on px/py and the tile columns so the
     Parquet scan skips row groups outside the zones.
     """
-    g = grid_geometry(F.col("geometry"), F.col("crs"), grid)
+    g = grid_geometry(None, None, grid)
     verts = GM.all_vertices(g)
     row = cur.select(F.explode(verts).alias("v")).agg(
         F.min("v.x"), F.max("v.x"), F.min("v.y"), F.max("v.y")).first()
