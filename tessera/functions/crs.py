@@ -230,7 +230,10 @@ def _inverse_stages():
     return [s1, s2, s3, s4]
 
 
-def _forward_stages(dst: str, iterations: int = 40):
+MOLLWEIDE_STEPS = 12
+
+
+def _forward_stages(dst: str):
     """lam, phi (+ c, x, y) -> X, Y in a CRS fixed when the plan is built."""
     dst = dst.strip().upper()
 
@@ -246,19 +249,24 @@ def _forward_stages(dst: str, iterations: int = 40):
     if dst == "EPSG:3857":
         return [lambda f: finish(f, *merc_forward(f["lam"], f["phi"]))]
     if dst == "ESRI:54009":
-        def m1(f):
-            target = F.lit(math.pi) * F.sin(f["phi"])
-            t = F.aggregate(
-                F.sequence(F.lit(1), F.lit(iterations)), f["phi"] * F.lit(2.0),
-                lambda acc, _: F.when(F.abs(F.lit(1.0) + F.cos(acc)) < F.lit(1e-15), acc).otherwise(
-                    acc - (acc + F.sin(acc) - target) / (F.lit(1.0) + F.cos(acc))))
-            return keep(f, lam=f["lam"], theta=t / F.lit(2.0))
+        # Newton's method for t = 2*theta in t + sin t = pi sin(phi), one
+        # projection per step; from t = 2*phi it reaches machine precision
+        # within MOLLWEIDE_STEPS steps for latitudes up to 89 degrees.
+        def m0(f):
+            return keep(f, lam=f["lam"], target=F.lit(math.pi) * F.sin(f["phi"]), t=f["phi"] * F.lit(2.0))
+
+        def newton(f):
+            t = f["t"]
+            d = F.lit(1.0) + F.cos(t)
+            nt = F.when(F.abs(d) < F.lit(1e-15), t).otherwise(t - (t + F.sin(t) - f["target"]) / d)
+            return keep(f, lam=f["lam"], target=f["target"], t=nt)
 
         def m2(f):
-            tx = F.lit(SPHERE_R * 2.0 * math.sqrt(2.0) / math.pi) * f["lam"] * F.cos(f["theta"])
-            ty = F.lit(SPHERE_R * math.sqrt(2.0)) * F.sin(f["theta"])
+            theta = f["t"] / F.lit(2.0)
+            tx = F.lit(SPHERE_R * 2.0 * math.sqrt(2.0) / math.pi) * f["lam"] * F.cos(theta)
+            ty = F.lit(SPHERE_R * math.sqrt(2.0)) * F.sin(theta)
             return finish(f, tx, ty)
-        return [m1, m2]
+        return [m0] + [newton] * MOLLWEIDE_STEPS + [m2]
     utm = _utm_params_static(dst)
     if utm:
         lon0, fe, fn = utm

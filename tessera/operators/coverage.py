@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as GM
-from tessera.operators.zones import grid_geometry
+from tessera.functions import crs as C
 
 MIN_WEIGHT = 1e-9
 
@@ -51,18 +51,57 @@ def _clamp01(t: Column) -> Column:
 def zone_edges(zones: DataFrame, grid, key: list[str]) -> DataFrame:
     """Edges of every ring in cell units with their ring sign.
 
-    ``zones`` needs ``key`` columns plus ``crs`` and ``geometry``.
+    ``zones`` needs ``key`` columns plus ``crs`` and ``geometry``.  Edges are
+    exploded in the zone's own CRS and both end points are projected as
+    ordinary columns (generated code).  The supported projections keep the
+    orientation of rings, so a ring's sign comes from its signed area in its
+    own CRS, flipped once when the grid's axes are (dx * dy < 0).
     """
-    g = zones.select(*key, grid_geometry(None, None, grid).alias("g"))
-    parts = g.select(*key, F.explode("g").alias("part"))
-    rings = parts.select(*key, F.posexplode("part").alias("ring_idx", "ring"))
+    flip = 1.0 if grid.dx * grid.dy > 0 else -1.0
+    parts = zones.select(*key, "crs", F.explode("geometry").alias("part"))
+    rings = parts.select(*key, "crs", F.posexplode("part").alias("ring_idx", "ring"))
     rings = rings.where(F.size("ring") >= 3)
     area = GM.ring_signed_area(F.col("ring"))
-    sign = F.signum(area) * F.when(F.col("ring_idx") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    edges = rings.select(*key, sign.alias("s"), F.explode(GM.ring_edges(F.col("ring"))).alias("e"))
-    return edges.select(*key, "s", F.col("e.x1").alias("u1"), F.col("e.y1").alias("v1"),
-                        F.col("e.x2").alias("u2"), F.col("e.y2").alias("v2")).where(
-        (F.col("s") != 0) & (F.col("u1") != F.col("u2")))
+    sign = F.signum(area) * F.when(F.col("ring_idx") == 0, F.lit(flip)).otherwise(F.lit(-flip))
+    edges = rings.select(*key, "crs", sign.alias("s"), F.explode(GM.ring_edges(F.col("ring"))).alias("e"))
+    edges = edges.where(F.col("s") != 0).select(*key, "crs", "s", F.col("e.x1").alias("x1"), F.col("e.y1").alias("y1"),
+                                                F.col("e.x2").alias("x2"), F.col("e.y2").alias("y2"))
+    stages = C.transform_stages(grid.crs)
+    for tag in ("1", "2"):
+        edges = C.apply_to_columns(edges, stages, {"x": F.col(f"x{tag}"), "y": F.col(f"y{tag}"), "crs": F.col("crs")},
+                                   {"x": f"gx{tag}", "y": f"gy{tag}"}, prefix=f"_e{tag}_",
+                                   memo_key=("edge", grid.crs, tag))
+
+    def u(c):
+        return (F.col(c) - F.lit(grid.x0)) / F.lit(grid.dx)
+
+    def v(c):
+        return (F.col(c) - F.lit(grid.y0)) / F.lit(grid.dy)
+    # No filter may follow the projection stages: Spark would push it below
+    # them and inline their expressions.  Vertical edges (u1 == u2) carry no
+    # area and are dropped after the column split, where xa == xb.
+    return edges.select(*key, "s", u("gx1").alias("u1"), v("gy1").alias("v1"), u("gx2").alias("u2"),
+                        v("gy2").alias("v2"))
+
+
+_EDGE_CACHE: list = []
+
+
+def cached_zone_edges(zones: DataFrame, grid, key: list[str]) -> DataFrame:
+    """zone_edges kept in memory for the zones DataFrame of the current job.
+
+    A metric job uses the same edges for its grid window, boundary cells and
+    interior runs; they are proportional to the zones' perimeter, so keeping
+    them (recomputable from lineage) avoids projecting the vertices again.
+    """
+    gk = (grid.crs, grid.x0, grid.y0, grid.dx, grid.dy, tuple(key))
+    for z, k, e in _EDGE_CACHE:
+        if z is zones and k == gk:
+            return e
+    e = zone_edges(zones, grid, key).persist()
+    _EDGE_CACHE.append((zones, gk, e))
+    del _EDGE_CACHE[:-16]
+    return e
 
 
 def _column_pieces(edges: DataFrame, key: list[str]) -> DataFrame:
@@ -89,27 +128,27 @@ def coverage_parts(zones: DataFrame, grid, key: list[str]):
     cells: key, px, py, w              (cells crossed by a zone edge or next to one)
     runs:  key, px, py_lo, py_hi, w    (interior vertical runs, constant w)
     """
-    pieces = _column_pieces(zone_edges(zones, grid, key), key)
+    pieces = _column_pieces(cached_zone_edges(zones, grid, key), key)
     vmin = F.least("va", "vb")
     vmax = F.greatest("va", "vb")
     r0 = F.floor(vmin)
-    r1 = F.ceil(vmax) - 1
-    # rows whose y-range the piece crosses
-    partial = pieces.select(*key, "s", "i", "xa", "xb", "va", "vb",
-                            F.explode(F.sequence(r0, F.greatest(r0, r1))).alias("j"))
-    ya = F.col("va") - F.col("j")
-    yb = F.col("vb") - F.col("j")
-    mean_clamp = (F.when((ya >= 1) & (yb >= 1), F.lit(1.0))
-                  .when(F.abs(yb - ya) < F.lit(1e-12), _clamp01(ya))
-                  .otherwise((_h(yb) - _h(ya)) / (yb - ya)))
-    partial = partial.where(F.col("j") <= F.greatest(r1, r0)).select(
-        *key, F.col("i").alias("px"), F.col("j").alias("py"),
-        (F.col("s") * (F.col("xa") - F.col("xb")) * mean_clamp).alias("p"), F.lit(0.0).alias("ev"))
-    # every row strictly above r0 (smaller index) receives the full xa - xb
-    events = pieces.select(*key, F.col("i").alias("px"), r0.alias("py"), F.lit(0.0).alias("p"),
-                           (F.col("s") * (F.col("xa") - F.col("xb"))).alias("ev"))
-    rows = partial.unionByName(events).groupBy(*key, "px", "py").agg(
-        F.sum("p").alias("p"), F.sum("ev").alias("ev"))
+    r1 = F.greatest(r0, F.ceil(vmax) - 1)
+    full = F.col("s") * (F.col("xa") - F.col("xb"))
+
+    def partial_row(j):
+        ya = F.col("va") - j
+        yb = F.col("vb") - j
+        mean_clamp = (F.when((ya >= 1) & (yb >= 1), F.lit(1.0))
+                      .when(F.abs(yb - ya) < F.lit(1e-12), _clamp01(ya))
+                      .otherwise((_h(yb) - _h(ya)) / (yb - ya)))
+        return F.struct(j.alias("py"), (full * mean_clamp).alias("p"), F.lit(0.0).alias("ev"))
+    # one pass per piece: a partial row for every row its y-range crosses, and
+    # one event at r0 (every row above r0 receives the full xa - xb)
+    event = F.struct(r0.alias("py"), F.lit(0.0).alias("p"), full.alias("ev"))
+    items = F.concat(F.transform(F.sequence(r0, r1), partial_row), F.array(event))
+    rows = pieces.select(*key, F.col("i").alias("px"), F.explode(items).alias("r")) \
+                 .select(*key, "px", "r.py", "r.p", "r.ev")
+    rows = rows.groupBy(*key, "px", "py").agg(F.sum("p").alias("p"), F.sum("ev").alias("ev"))
     col_w = Window.partitionBy(*key, "px").orderBy(F.col("py").desc())
     rows = rows.withColumn("incl", F.sum("ev").over(
         col_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

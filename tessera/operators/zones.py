@@ -134,13 +134,18 @@ def reproject_zones(zones: DataFrame) -> DataFrame:
 
 
 def zone_lonlat_extent(cur: DataFrame) -> DataFrame:
-    """Per zone lon/lat extent of its vertices."""
-    verts = GM.all_vertices(lonlat_geometry())
-    xs = F.transform(verts, lambda v: v["x"])
-    ys = F.transform(verts, lambda v: v["y"])
-    return cur.select(*[c for c in cur.columns if c != "geometry"], "geometry",
-                      F.array_min(xs).alias("west"), F.array_min(ys).alias("south"),
-                      F.array_max(xs).alias("east"), F.array_max(ys).alias("north"))
+    """Zones with the lon/lat extent (west, south, east, north) of their vertices.
+
+    Vertices are exploded and projected as ordinary columns (generated code),
+    then reduced per zone.
+    """
+    verts = cur.select(*ZONE_KEY, "crs", F.explode(GM.all_vertices(F.col("geometry"))).alias("v"))
+    ll = C.apply_to_columns(verts, C.transform_stages("EPSG:4326"),
+                            {"x": F.col("v.x"), "y": F.col("v.y"), "crs": F.col("crs")},
+                            {"x": "lon", "y": "lat"}, prefix="_ext_", memo_key=("extent",))
+    ext = ll.groupBy(*ZONE_KEY).agg(F.min("lon").alias("west"), F.min("lat").alias("south"),
+                                    F.max("lon").alias("east"), F.max("lat").alias("north"))
+    return cur.join(ext, ZONE_KEY)
 
 
 def zone_set_bounds(cur: DataFrame) -> DataFrame:

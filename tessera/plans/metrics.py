@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
-from tessera.operators.coverage import weighted_pixels
-from tessera.operators.zones import grid_geometry, zone_areas, zone_set_bounds
-from tessera.functions import geometry as GM
+from tessera.operators.coverage import cached_zone_edges, weighted_pixels
+from tessera.operators.zones import zone_areas, zone_set_bounds
 
 KEY = ["zone_set", "zone_id"]
 URBAN_FRACTION = 0.2
@@ -76,10 +75,9 @@ def grid_window(cur: DataFrame, grid) -> tuple[int, int, int, int] | None:
     Used to add literal range predicates on px/py and the tile columns so the
     Parquet scan skips row groups outside the zones.
     """
-    g = grid_geometry(None, None, grid)
-    verts = GM.all_vertices(g)
-    row = cur.select(F.explode(verts).alias("v")).agg(
-        F.min("v.x"), F.max("v.x"), F.min("v.y"), F.max("v.y")).first()
+    e = cached_zone_edges(cur, grid, KEY)
+    row = e.agg(F.min(F.least("u1", "u2")), F.max(F.greatest("u1", "u2")),
+                F.min(F.least("v1", "v2")), F.max(F.greatest("v1", "v2"))).first()
     if row is None or row[0] is None:
         return None
     return R.grid_envelope(tuple(row))
