@@ -87,10 +87,8 @@ def prune_to_window(pixels: DataFrame, grid, window) -> DataFrame:
     if window is None:
         return pixels.where(F.lit(False))
     px0, px1, py0, py1 = window
-    t = grid.tile_size
-    return pixels.where(
-        F.col("tile_x").between(px0 // t, px1 // t) & F.col("tile_y").between(py0 // t, py1 // t) &
-        F.col("px").between(px0, px1) & F.col("py").between(py0, py1))
+    # only px/py: tile columns of raw deliveries are not trusted (ingestion checks them)
+    return pixels.where(F.col("px").between(px0, px1) & F.col("py").between(py0, py1))
 
 
 def _semi_image_join(pixels: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -48,11 +48,15 @@ def cell_weight(parts, px, py, grid):
     ya = grid["y0"] + py * grid["dy"]
     yb = grid["y0"] + (py + 1) * grid["dy"]
     x0, x1, y0, y1 = min(xa, xb), max(xa, xb), min(ya, yb), max(ya, yb)
+
+    def local(ring):
+        # clip in cell-local coordinates: large projected coordinates lose precision
+        return [(x - x0, y - y0) for x, y in ring]
     a = 0.0
     for rings in parts:
-        a += clip_area(rings[0], x0, y0, x1, y1)
+        a += clip_area(local(rings[0]), 0.0, 0.0, x1 - x0, y1 - y0)
         for h in rings[1:]:
-            a -= clip_area(h, x0, y0, x1, y1)
+            a -= clip_area(local(h), 0.0, 0.0, x1 - x0, y1 - y0)
     return a / ((x1 - x0) * (y1 - y0))
 
 
