@@ -280,3 +280,98 @@ def canopy_cell_area(spark: SparkSession, root: str) -> DataFrame:
 def built_epoch_stack(spark: SparkSession, root: str) -> DataFrame:
     """Built surface per cell with one column per supported epoch."""
     return R.built_stack(Tables(spark, root).built_surface)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, input tables as views under their names)
+# --------------------------------------------------------------------------
+
+_EPOCH_LIST = "1975, 1980, 1985, 1990, 1995, 2000, 2005, 2010, 2015, 2020, 2025"
+
+CHECK_BUILT_EPOCHS_SQL = f"""
+SELECT epoch, problem, count(*) AS n_rows FROM (
+  SELECT epoch, 'unsupported_epoch' AS problem FROM built_surface WHERE epoch NOT IN ({_EPOCH_LIST})
+  UNION ALL
+  SELECT epoch, 'bad_value' FROM built_surface
+  WHERE built_surface IS NOT NULL
+    AND (isnan(built_surface) OR isinf(built_surface) OR built_surface < 0 OR built_surface > 10000))
+GROUP BY epoch, problem
+"""
+
+BUILT_EPOCH_STACK_SQL = "SELECT px, py, " + ", ".join(
+    f"max(CASE WHEN epoch = {e} THEN built_surface END) AS built_{e}" for e in R.EPOCHS) + f"""
+FROM built_surface WHERE epoch IN ({_EPOCH_LIST}) GROUP BY px, py
+"""
+
+INGEST_BUILT_SURFACE_SQL = f"""
+SELECT DISTINCT ON (epoch, px, py) epoch, tile_x, tile_y, px, py, built_surface FROM built_surface
+WHERE epoch IN ({_EPOCH_LIST}) AND tile_x = floor(px / 256) AND tile_y = floor(py / 256)
+  AND (built_surface IS NULL OR (NOT isnan(built_surface) AND built_surface BETWEEN 0 AND 10000))
+"""
+
+CANOPY_MAX_COMPOSITE_SQL = """
+SELECT px, py, count(DISTINCT image_id) AS n_images,
+       max(CASE WHEN height_m IS NOT NULL AND NOT isnan(height_m) THEN height_m END) AS height_m
+FROM canopy_pixels GROUP BY px, py
+"""
+
+CANOPY_OVERLAP_CONFLICTS_SQL = """
+WITH per_image AS (
+  SELECT px, py, image_id, max(height_m) AS h FROM canopy_pixels
+  WHERE height_m IS NOT NULL AND NOT isnan(height_m) GROUP BY px, py, image_id)
+SELECT px, py, count(*) AS n_images, min(h) AS low, max(h) AS high, max(h) - min(h) AS gap
+FROM per_image GROUP BY px, py HAVING count(*) >= 2 AND max(h) - min(h) >= 2.0
+"""
+
+CLOUD_MASK_SHARE_SQL = """
+WITH cells AS (
+  SELECT image_id, px, py, max(qa_pixel) AS qa, max(st_b10) AS st FROM thermal_pixels GROUP BY image_id, px, py)
+SELECT image_id, count(*) AS n_cells,
+       sum(CASE WHEN qa IS NOT NULL AND (qa & 1) <> 0 THEN 1 ELSE 0 END) AS n_fill,
+       sum(CASE WHEN qa IS NULL OR (qa & 26) <> 0 THEN 1 ELSE 0 END) AS n_masked,
+       sum(CASE WHEN st IS NOT NULL AND qa IS NOT NULL AND (qa & 26) = 0 THEN 1 ELSE 0 END) AS n_usable,
+       sum(CASE WHEN st IS NOT NULL AND qa IS NOT NULL AND (qa & 26) = 0 THEN 1 ELSE 0 END) / count(*) AS usable_share
+FROM cells GROUP BY image_id
+"""
+
+_SCENE_DATES = """
+scenes_utc AS (
+  SELECT DISTINCT ON (image_id) image_id, mission, ingested_at,
+         CAST(timezone('UTC', acquired_at) AS DATE) AS d
+  FROM scenes WHERE collection = 'landsat_c2_l2' AND acquired_at IS NOT NULL),
+seasons AS (
+  SELECT *, CASE WHEN month(d) IN (3, 4, 5) THEN 'spring' WHEN month(d) IN (6, 7, 8) THEN 'summer'
+                 WHEN month(d) IN (9, 10, 11) THEN 'autumn' ELSE 'winter' END AS season,
+            CASE WHEN month(d) = 12 THEN year(d) + 1 ELSE year(d) END AS season_year
+  FROM scenes_utc),
+windows AS (
+  SELECT *, CASE season WHEN 'spring' THEN make_date(season_year, 5, 31)
+                        WHEN 'summer' THEN make_date(season_year, 8, 31)
+                        WHEN 'autumn' THEN make_date(season_year, 11, 30)
+                        ELSE last_day(make_date(season_year, 2, 1)) END AS last_day
+  FROM seasons)"""
+
+SCENE_SEASONS_SQL = f"""
+WITH {_SCENE_DATES}
+SELECT image_id, mission, d AS acquired_on, season, CAST(season_year AS INTEGER) AS season_year,
+       d <> last_day AS in_window
+FROM windows
+"""
+
+LATE_SCENES_SQL = f"""
+WITH {_SCENE_DATES}
+SELECT image_id, mission, season, CAST(season_year AS INTEGER) AS season_year, ingested_at,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(CAST(last_day AS TIMESTAMP) AT TIME ZONE 'UTC')) / 86400000000)
+            AS INTEGER) AS days_late
+FROM windows
+WHERE d <> last_day AND ingested_at >= CAST(last_day AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""
+
+INGEST_SCENE_CATALOG_SQL = """
+SELECT image_id, collection, mission, wrs_path, wrs_row, acquired_at,
+       CAST(timezone('UTC', acquired_at) AS DATE) AS acquired_on, ingested_at, cloud_cover,
+       west, south, east, north, processing_level
+FROM (SELECT DISTINCT ON (image_id) * FROM scenes)
+WHERE west <= east AND south <= north
+  AND NOT (collection = 'landsat_c2_l2' AND (acquired_at IS NULL OR mission IS NULL))
+"""
