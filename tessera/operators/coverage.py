@@ -122,38 +122,54 @@ def _column_pieces(edges: DataFrame, key: list[str]) -> DataFrame:
         *key, "s", "i", "xa", "xb", v_at(F.col("xa")).alias("va"), v_at(F.col("xb")).alias("vb"))
 
 
-def coverage_parts(zones: DataFrame, grid, key: list[str]):
+def coverage_parts(zones: DataFrame, grid, key: list[str], data_tiles: DataFrame | None = None):
     """Return (cells, runs) for the zones on a grid.
 
     cells: key, px, py, w              (cells crossed by a zone edge or next to one)
     runs:  key, px, py_lo, py_hi, w    (interior vertical runs, constant w)
+
+    ``data_tiles`` (tile_x, tile_y: the tiles that hold pixels) restricts the
+    work exactly: a grid column depends only on the edge pieces in it, so
+    columns without data are skipped; within a column, boundary cells are only
+    produced in tiles with data, while every piece keeps its one event row, so
+    the running sums behind the interior runs stay exact.
     """
     pieces = _column_pieces(cached_zone_edges(zones, grid, key), key)
+    t = F.lit(grid.tile_size)
+    if data_tiles is not None:
+        by_col = data_tiles.groupBy(F.col("tile_x").cast("long").alias("_tx")).agg(
+            F.collect_set(F.col("tile_y").cast("long")).alias("_tys"))
+        pieces = pieces.join(by_col, F.floor(F.col("i") / t).cast("long") == F.col("_tx"))
     vmin = F.least("va", "vb")
     vmax = F.greatest("va", "vb")
     r0 = F.floor(vmin)
     r1 = F.greatest(r0, F.ceil(vmax) - 1)
     full = F.col("s") * (F.col("xa") - F.col("xb"))
 
-    def partial_row(j):
-        ya = F.col("va") - j
-        yb = F.col("vb") - j
-        mean_clamp = (F.when((ya >= 1) & (yb >= 1), F.lit(1.0))
-                      .when(F.abs(yb - ya) < F.lit(1e-12), _clamp01(ya))
-                      .otherwise((_h(yb) - _h(ya)) / (yb - ya)))
-        return F.struct(j.alias("py"), (full * mean_clamp).alias("p"), F.lit(0.0).alias("ev"))
     # one pass per piece: a partial row for every row its y-range crosses, and
-    # one event at r0 (every row above r0 receives the full xa - xb)
-    event = F.struct(r0.alias("py"), F.lit(0.0).alias("p"), full.alias("ev"))
-    items = F.concat(F.transform(F.sequence(r0, r1), partial_row), F.array(event))
-    rows = pieces.select(*key, F.col("i").alias("px"), F.explode(items).alias("r")) \
-                 .select(*key, "px", "r.py", "r.p", "r.ev")
+    # one event at r0 (every row above r0 receives the full xa - xb); the event
+    # takes the slot after the last row so a single explode yields both
+    x = pieces.select(*key, F.col("i").alias("px"), "va", "vb", full.alias("full"), r0.alias("r0"),
+                      *([F.col("_tys")] if data_tiles is not None else []),
+                      F.explode(F.sequence(r0, r1 + 1)).alias("j"))
+    is_event = F.col("j") == F.greatest(F.col("r0"), F.ceil(F.greatest("va", "vb")) - 1) + 1
+    if data_tiles is not None:
+        x = x.where(is_event | F.array_contains(F.col("_tys"), F.floor(F.col("j") / t).cast("long")))
+    ya = F.col("va") - F.col("j")
+    yb = F.col("vb") - F.col("j")
+    mean_clamp = (F.when((ya >= 1) & (yb >= 1), F.lit(1.0))
+                  .when(F.abs(yb - ya) < F.lit(1e-12), _clamp01(ya))
+                  .otherwise((_h(yb) - _h(ya)) / (yb - ya)))
+    rows = x.select(*key, "px", F.when(is_event, F.col("r0")).otherwise(F.col("j")).alias("py"),
+                    F.when(is_event, F.lit(0.0)).otherwise(F.col("full") * mean_clamp).alias("p"),
+                    F.when(is_event, F.col("full")).otherwise(F.lit(0.0)).alias("ev"))
     rows = rows.groupBy(*key, "px", "py").agg(F.sum("p").alias("p"), F.sum("ev").alias("ev"))
     col_w = Window.partitionBy(*key, "px").orderBy(F.col("py").desc())
     rows = rows.withColumn("incl", F.sum("ev").over(
         col_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     # above: value of cells strictly between this row and the previous listed row
-    rows = rows.withColumn("prev_py", F.lead("py").over(col_w))
+    # cells and runs both read these rows; keep them rather than redo the window
+    rows = rows.withColumn("prev_py", F.lead("py").over(col_w)).persist()
     cells = rows.select(*key, "px", "py",
                         F.least(F.col("p") + F.col("incl") - F.col("ev"), F.lit(1.0)).alias("w"))
     cells = cells.where(F.col("w") > MIN_WEIGHT)
@@ -193,13 +209,20 @@ def weighted_pixels(zones: DataFrame, grid, key: list[str], pixels: DataFrame,
     has its own composite); they become part of the join keys.
     """
     shared = list(shared or [])
-    cells, runs = coverage_parts(zones, grid, key)
     px = pixels.select(*shared, "px", "py", *value_cols)
-    by_cell = cells.join(px, [*shared, "px", "py"])
-    tile = F.floor(F.col("py") / F.lit(grid.tile_size)).cast("int")
-    px_t = px.withColumn("tile_y", tile)
+    # coverage is only needed where pixels are (exact, see coverage_parts)
+    t = F.lit(grid.tile_size)
+    tiles = px.select(F.floor(F.col("px") / t).cast("long").alias("tile_x"),
+                      F.floor(F.col("py") / t).cast("long").alias("tile_y")).distinct()
+    cells, runs = coverage_parts(zones, grid, key, data_tiles=tiles)
+    # interior runs become cells only inside tiles that hold pixels, so one
+    # equi-join on (px, py) pairs every pixel with every zone covering it and
+    # the work is the size of that output, never runs x pixels per tile column
     r = runs_by_tile(runs, grid.tile_size)
-    by_run = r.join(px_t, [*shared, "px", "tile_y"]).where(
-        (F.col("py") >= F.col("py_lo")) & (F.col("py") <= F.col("py_hi")))
-    cols = [*key, "px", "py", "w", *value_cols]
-    return by_cell.select(*cols).unionByName(by_run.select(*cols))
+    dt_ = tiles.select(F.col("tile_x").alias("_dx"), F.col("tile_y").alias("_dy"))
+    r = r.join(dt_, (F.floor(F.col("px") / t).cast("long") == F.col("_dx")) &
+               (F.col("tile_y").cast("long") == F.col("_dy")), "left_semi")
+    inner = r.select(*key, "px", F.explode(F.sequence("py_lo", "py_hi")).alias("py"), "w")
+    covered = cells.select(*key, "px", "py", "w").unionByName(inner)
+    joined = covered.join(px, [*shared, "px", "py"]) if shared else covered.join(px, ["px", "py"])
+    return joined.select(*key, "px", "py", "w", *value_cols)
