@@ -159,3 +159,20 @@ def temperature_all_seasons(spark: SparkSession, root: str, zone_set: str | None
     return out.select("zone_id", "zone_pos", "year", "season",
                       F.coalesce(F.col("n_scenes"), F.lit(0)).cast("long").alias("n_scenes"),
                       "temperature_c")
+
+
+def check_result_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Shape check of the built-up area result of every current zone (empty when it is sound)."""
+    from tessera.operators import checks
+    t = Tables(spark, root)
+    cur = _zones(t, None)
+    out = M.urbanized_area_by_zone(cur, t.built_surface, t.grid(R.BUILT), year=DEFAULT_BUILT_YEAR)
+    violations = None
+    for zs in [r.zone_set for r in cur.select("zone_set").distinct().collect()]:
+        res = out.where(F.col("zone_set") == zs).select("zone_id", "zone_pos", "urbanized_area_m2")
+        v = checks.check_result_shape(res, cur.where(F.col("zone_set") == zs), "urbanized_area_m2") \
+            .withColumn("zone_set", F.lit(zs))
+        violations = v if violations is None else violations.unionByName(v)
+    if violations is None:
+        return spark.createDataFrame([], "problem string, zone_id string, detail string, zone_set string")
+    return violations
