@@ -375,3 +375,46 @@ FROM (SELECT DISTINCT ON (image_id) * FROM scenes)
 WHERE west <= east AND south <= north
   AND NOT (collection = 'landsat_c2_l2' AND (acquired_at IS NULL OR mission IS NULL))
 """
+
+
+# --------------------------------------------------------------------------
+# Writers: the stored tables behind the ingestion jobs
+# --------------------------------------------------------------------------
+
+def write_scene_catalog(spark: SparkSession, root: str, out: str) -> None:
+    """Catalogue partitioned by collection and acquisition date, quarantine beside it.
+
+    The output is a function of all catalogue rows, so re-running (also on the
+    input plus new rows) leaves one row per image_id in every partition written.
+    """
+    from tessera.operators.tables_io import overwrite_partitions
+    accepted, quarantined = clean_catalog(Tables(spark, root).scenes)
+    overwrite_partitions(accepted, f"{out}/catalog", ["collection", "acquired_on"])
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def write_thermal_pixels(spark: SparkSession, root: str, out: str) -> None:
+    """Accepted thermal pixels partitioned by date and clustered by tile; quarantine with reasons."""
+    from tessera.operators.tables_io import overwrite_partitions
+    t = Tables(spark, root)
+    accepted, quarantined = split_thermal(t.thermal_pixels, t.scenes, t.grid(R.THERMAL).tile_size)
+    overwrite_partitions(accepted, f"{out}/table", ["acquired_on"], sort_within=["tile_x", "tile_y", "py", "px"])
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def write_canopy_pixels(spark: SparkSession, root: str, out: str) -> None:
+    """Accepted canopy heights clustered by tile; quarantine with reasons."""
+    t = Tables(spark, root)
+    accepted, quarantined = split_canopy(t.canopy_pixels, t.scenes, t.grid(R.CANOPY).tile_size)
+    accepted.repartitionByRange("tile_x", "tile_y").sortWithinPartitions("tile_x", "tile_y", "py", "px") \
+            .write.mode("overwrite").parquet(f"{out}/table")
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def write_built_surface(spark: SparkSession, root: str, out: str) -> None:
+    """Accepted built-surface cells partitioned by epoch; quarantine with reasons."""
+    from tessera.operators.tables_io import overwrite_partitions
+    t = Tables(spark, root)
+    accepted, quarantined = split_built(t.built_surface, t.grid(R.BUILT).tile_size)
+    overwrite_partitions(accepted, f"{out}/table", ["epoch"], sort_within=["tile_x", "tile_y", "py", "px"])
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")

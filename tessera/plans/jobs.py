@@ -176,3 +176,12 @@ def check_result_shape(spark: SparkSession, root: str) -> DataFrame:
     if violations is None:
         return spark.createDataFrame([], "problem string, zone_id string, detail string, zone_set string")
     return violations
+
+
+def write_zone_catalog(spark: SparkSession, root: str, path: str) -> str:
+    """Upsert the current valid zones into the keyed zone table; quarantine the rest beside it."""
+    from tessera.operators.tables_io import upsert_versioned
+    zones = Tables(spark, root).zones
+    Z.quarantined_zones(zones).write.mode("overwrite").parquet(f"{path.rstrip('/')}/quarantine")
+    return upsert_versioned(Z.zone_catalog(zones), f"{path.rstrip('/')}/zones", Z.ZONE_KEY,
+                            [F.col("zone_pos").asc()])
