@@ -283,7 +283,7 @@ def built_epoch_stack(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, input tables as views under their names)
+# Equivalent SQL (DuckDB dialect, input tables as views under their names), used in tests
 # --------------------------------------------------------------------------
 
 _EPOCH_LIST = "1975, 1980, 1985, 1990, 1995, 2000, 2005, 2010, 2015, 2020, 2025"

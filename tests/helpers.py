@@ -1,4 +1,4 @@
-"""Brute-force references used by the tests (plain Python, no Spark)."""
+"""Brute-force recomputations used by the tests (plain Python, no Spark)."""
 
 import math
 

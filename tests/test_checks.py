@@ -1,4 +1,4 @@
-"""Result checks with the rejected cases of the metric contracts."""
+"""Result checks: the kinds of result a metric must reject."""
 
 import pytest
 

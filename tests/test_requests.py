@@ -1,4 +1,4 @@
-"""Request parsing and validation, with the rejected cases of the metric contracts."""
+"""Request parsing and validation, including the parameter and location cases to reject."""
 
 import datetime as dt
 import json
