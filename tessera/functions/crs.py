@@ -341,7 +341,7 @@ def memo_column(key, build):
     """
     from pyspark import SparkContext
     sc = SparkContext._active_spark_context
-    k = (id(sc), key)
+    k = (sc.applicationId if sc is not None else None, key)
     col = _MEMO.get(k)
     if col is None:
         col = build()
