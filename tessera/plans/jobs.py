@@ -120,8 +120,8 @@ def all_metrics_by_zone(spark: SparkSession, root: str, zone_set: str | None = N
     temp = M.temperature_by_zone(cur, t.scenes, t.thermal_pixels, t.grid(R.THERMAL), year=year, season=season)
     tree = M.tree_coverage_by_zone(cur, t.scenes, t.canopy_pixels, t.grid(R.CANOPY),
                                    min_tree_height=min_tree_height)
-    built = M.built_sums_for_sets(cur, t.built_surface, t.grid(R.BUILT))
-    year_ = M.urbanization_year_for_sets(cur, t.built_surface, t.grid(R.BUILT))
+    built = M.built_sums_for_sets(cur, t.built_surface, t.grid(R.BUILT)).persist()
+    year_ = M.urbanization_year_for_sets(cur, t.built_surface, t.grid(R.BUILT), sums=built)
     out = (M.zone_rows(cur)
            .join(temp.select(*M.KEY, "temperature_c"), M.KEY, "left")
            .join(tree.select(*M.KEY, "tree_coverage_m2"), M.KEY, "left")

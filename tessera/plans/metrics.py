@@ -254,9 +254,12 @@ def urbanization_timeline(cur: DataFrame, built: DataFrame, grid) -> DataFrame:
         (share >= F.lit(URBAN_FRACTION)).alias("reached"))
 
 
-def urbanization_year_for_sets(cur: DataFrame, built: DataFrame, grid) -> DataFrame:
-    """First epoch whose built-up sum reaches 20% of the zone's ellipsoidal area."""
-    sums = built_sums_for_sets(cur, built, grid)
+def urbanization_year_for_sets(cur: DataFrame, built: DataFrame, grid, sums: DataFrame | None = None) -> DataFrame:
+    """First epoch whose built-up sum reaches 20% of the zone's ellipsoidal area.
+
+    ``sums`` may pass the per-epoch sums already computed for the same zones.
+    """
+    sums = built_sums_for_sets(cur, built, grid) if sums is None else sums
     areas = zone_areas(cur).select(*KEY, "area_m2")
     j = sums.join(areas, KEY, "left")
     thr = F.col("area_m2") * F.lit(URBAN_FRACTION)
