@@ -26,10 +26,16 @@ SEEN = T.StructType([T.StructField("request_id", T.StringType())])
 
 
 def run_request_stream(spark: SparkSession, root: str, base: str | None = None,
-                       files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the stream; returns the StreamingQuery."""
-    base = base or stream_root(spark, "metric-requests", root)
-    stream = read_table_stream(spark, root, "metric_requests", SCHEMAS["metric_requests"], files_per_trigger)
+                       files_per_trigger: int | None = None, available_now: bool = True,
+                       requests_root: str | None = None):
+    """Start (or resume) the stream; returns (StreamingQuery, base folder).
+
+    ``requests_root`` is the folder whose metric_requests files are streamed
+    (default: ``root``, which also holds the raster tables).
+    """
+    base = base or stream_root(spark, "metric-requests", requests_root or root)
+    stream = read_table_stream(spark, requests_root or root, "metric_requests", SCHEMAS["metric_requests"],
+                               files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, f"{base}/seen", SEEN, before=batch_id)
