@@ -39,8 +39,11 @@ def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.Struc
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # only the declared columns: sub-folders such as part=1 would add partition columns
+    return stream.select(*schema.fieldNames())
 
 
 def batch_path(base: str, batch_id: int) -> str:

@@ -52,12 +52,17 @@ def _settle(spark: SparkSession, base: str, rows: DataFrame, batch_id: int, tile
 
 
 def run_thermal_stream(spark: SparkSession, root: str, base: str | None = None,
-                       files_per_trigger: int | None = None):
-    """Start both streams (available data only); returns (queries, base)."""
-    base = base or stream_root(spark, "thermal-ingest", root)
+                       files_per_trigger: int | None = None, source_root: str | None = None):
+    """Start both streams (available data only); returns (queries, base).
+
+    ``source_root`` is the folder whose scenes and thermal_pixels files are
+    streamed (default: ``root``, which also holds the grids table).
+    """
+    src = source_root or root
+    base = base or stream_root(spark, "thermal-ingest", src)
     tile = Tables(spark, root).grid(R.THERMAL).tile_size
-    scenes = read_table_stream(spark, root, "scenes", SCHEMAS["scenes"], files_per_trigger)
-    pixels = read_table_stream(spark, root, "thermal_pixels", PIXELS, files_per_trigger)
+    scenes = read_table_stream(spark, src, "scenes", SCHEMAS["scenes"], files_per_trigger)
+    pixels = read_table_stream(spark, src, "thermal_pixels", PIXELS, files_per_trigger)
 
     def on_scenes(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{base}/scenes", batch_id)

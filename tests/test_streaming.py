@@ -35,3 +35,36 @@ def test_stop_and_resume_gives_the_batch_answers(spark, data_dir, tmp_path):
     rej = RS.stream_rejections(spark, base).collect()
     want_rej = service.answer_requests(spark, root)[1].collect()
     assert sorted((r.request_id, r.reason) for r in rej) == sorted((r.request_id, r.reason) for r in want_rej)
+
+
+def test_thermal_stream_waits_for_late_scenes_and_resumes(spark, data_dir, tmp_path):
+    from tessera.plans import catalog
+    from tessera.streaming import thermal_stream as TS
+    root = os.path.join(data_dir, "sf0.001")
+    scenes = spark.read.schema(SCHEMAS["scenes"]).parquet(os.path.join(root, "scenes.parquet"))
+    pixels = spark.read.schema(SCHEMAS["thermal_pixels"]).parquet(os.path.join(root, "thermal_pixels.parquet"))
+    src = str(tmp_path / "incoming")
+    ids = sorted(r.image_id for r in scenes.select("image_id").distinct().collect())
+    late = ids[: len(ids) // 2]
+    # first delivery: half the catalogue, most pixels (some of them of scenes not yet catalogued)
+    scenes.where(~F.col("image_id").isin(late)).coalesce(1).write.parquet(src + "/scenes.parquet/part=1")
+    pixels.where(F.col("px") % 3 != 0).coalesce(1).write.parquet(src + "/thermal_pixels.parquet/part=1")
+    base = str(tmp_path / "ingest")
+    queries, _ = TS.run_thermal_stream(spark, root, base=base, source_root=src)
+    for q in queries:
+        q.awaitTermination()
+    # the job stops; the late catalogue rows and the remaining pixels arrive; the job resumes
+    scenes.where(F.col("image_id").isin(late)).coalesce(1).write.parquet(src + "/scenes.parquet/part=2")
+    pixels.where(F.col("px") % 3 == 0).coalesce(1).write.parquet(src + "/thermal_pixels.parquet/part=2")
+    queries, _ = TS.run_thermal_stream(spark, root, base=base, source_root=src)
+    for q in queries:
+        q.awaitTermination()
+    TS.finish(spark, root, base)
+    got = TS.read_batches(spark, base + "/table", TS.PIXELS)
+    want = catalog.ingest_thermal_pixels(spark, root)
+    cols = ["image_id", "px", "py", "acquired_on", "st_b10", "qa_pixel"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    q = TS.read_batches(spark, base + "/quarantine", TS.QUARANTINE)
+    bq = catalog.split_thermal(pixels, scenes, 256)[1]
+    assert sorted(q.select("image_id", "px", "py", "reason").collect()) == \
+        sorted(bq.select("image_id", "px", "py", "reason").collect())
