@@ -16,3 +16,10 @@ def test_metric_plans_push_filters_and_stay_in_the_jvm(spark, data_dir):
         assert "PushedFilters" in plan and "GreaterThanOrEqual(px" in plan, job.__name__
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_top_k_keeps_a_partial_limit_before_the_shuffle(spark, data_dir):
+    from tessera.plans import analytics
+    df = analytics.hottest_zones(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df)
