@@ -1,4 +1,4 @@
-"""Session defaults and lineage cutting.
+"""Session defaults and the shared scratch folder.
 
 The library never creates its own cluster settings for production use; it
 only fills in defaults that are unset, so a cluster's configuration wins.
@@ -6,10 +6,9 @@ only fills in defaults that are unset, so a cluster's configuration wins.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,29 +41,16 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for intermediate tables and streaming progress.
 
-    Jobs that write intermediate tables or streaming progress put them
-    below this folder so that they survive the loss of an executor.
+    That is the one the cluster names in spark.checkpoint.dir, so that what lies there survives
+    the loss of an executor. Where none is named, a folder of the warehouse, which driver and
+    executors share as well.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
-
-
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts)
