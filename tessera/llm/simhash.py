@@ -73,7 +73,7 @@ def linked_fingerprints(prints: DataFrame, distance: int, block_rows: int = 2048
 
     def part(i: int) -> Column:
         start, width = ring[i % len(ring)]
-        return F.shiftrightunsigned("id", start).bitwiseAND((1 << width) - 1)
+        return F.shiftrightunsigned("id", start).bitwiseAND((1 << width) - 1 if width < 64 else -1)
 
     def key(i: int, second: Column) -> Column:
         return F.xxhash64(F.lit(i), part(i), second)
