@@ -64,43 +64,9 @@ def close_ring(ring: Column) -> Column:
 
 def reverse_keeping_first(ring: Column) -> Column:
     """Reverse vertex order of a closed ring while keeping the first vertex first."""
-    return F.concat(F.slice(ring, 1, 1), F.reverse(F.slice(ring, 2, F.size(ring) - 1)), F.slice(ring, 1, 1))
+    return F.concat(F.slice(ring, 1, 1), F.reverse(F.slice(ring, 2, F.size(ring) - 2)), F.slice(ring, 1, 1))
 
 
 def all_vertices(geometry: Column) -> Column:
     """Flat array of all vertices."""
     return F.flatten(F.flatten(geometry))
-
-
-def _on_segment(px: Column, py: Column, e: Column, eps: float) -> Column:
-    cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
-    scale = F.greatest(F.abs(e["x2"] - e["x1"]) + F.abs(e["y2"] - e["y1"]), F.lit(1e-300))
-    within_x = (px >= F.least(e["x1"], e["x2"]) - F.lit(eps) * scale) & (px <= F.greatest(e["x1"], e["x2"]) + F.lit(eps) * scale)
-    within_y = (py >= F.least(e["y1"], e["y2"]) - F.lit(eps) * scale) & (py <= F.greatest(e["y1"], e["y2"]) + F.lit(eps) * scale)
-    return (F.abs(cross) <= F.lit(eps) * scale * scale) & within_x & within_y
-
-
-def _crosses(px: Column, py: Column, e: Column) -> Column:
-    """Ray to +x crosses the edge (half-open rule on y)."""
-    straddles = (e["y1"] > py) != (e["y2"] > py)
-    xint = e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / F.when(
-        e["y2"] == e["y1"], F.lit(1.0)).otherwise(e["y2"] - e["y1"])
-    return straddles & (px < xint)
-
-
-def ring_contains(ring: Column, px: Column, py: Column, eps: float = 1e-12) -> Column:
-    """0 = outside, 1 = strictly inside, 2 = on the boundary."""
-    edges = ring_edges(ring)
-    on_edge = F.exists(edges, lambda e: _on_segment(px, py, e, eps))
-    odd = F.aggregate(edges, F.lit(False), lambda acc, e: acc != _crosses(px, py, e))
-    return F.when(on_edge, F.lit(2)).when(odd, F.lit(1)).otherwise(F.lit(0))
-
-
-def polygon_covers(geometry: Column, px: Column, py: Column) -> Column:
-    """Point inside a shell and outside its holes; boundary points count as inside."""
-    def part_covers(part: Column) -> Column:
-        shell = ring_contains(part[0], px, py)
-        holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
-        in_hole = F.exists(holes, lambda h: ring_contains(h, px, py) == F.lit(1))
-        return (F.size(part) > 0) & (shell > F.lit(0)) & ~in_hole
-    return F.exists(geometry, part_covers)

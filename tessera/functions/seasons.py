@@ -45,5 +45,5 @@ def in_window(d: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in the session time zone (UTC by default)."""
-    return F.to_date(ts)
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

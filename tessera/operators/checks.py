@@ -6,7 +6,9 @@ acceptable); ``strict`` raises on the first violation instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,43 +17,47 @@ from tessera.operators import raster as R
 VIOLATION_COLUMNS = ["problem", "zone_id", "detail"]
 
 
-def _violation(df: DataFrame, problem: str, detail) -> DataFrame:
+def _violation(df: DataFrame, problem: str, detail, by: Sequence[str] = ()) -> DataFrame:
     return df.select(F.lit(problem).alias("problem"), F.col("zone_id").cast("string").alias("zone_id"),
-                     detail.cast("string").alias("detail"))
+                     detail.cast("string").alias("detail"), *by)
+
+
+def _whole(df: DataFrame, problem: str, detail: str, by: Sequence[str]) -> DataFrame:
+    """One violation that concerns the whole result."""
+    columns = "problem string, zone_id string, detail string" + "".join(f", {c} string" for c in by)
+    return df.sparkSession.createDataFrame([(problem, None, detail, *[None] * len(by))], columns)
 
 
-def check_result_ids(values: DataFrame, zones: DataFrame) -> DataFrame:
-    """Missing, unknown, duplicate and non-string ids of a result against its zones."""
-    spark = values.sparkSession
+def check_result_ids(values: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Missing, unknown, duplicate and non-string ids of a result against its zones.
+
+    `by` names columns within whose values ids are unique, such as the zone set.
+    """
     if not isinstance(values.schema["zone_id"].dataType, T.StringType):
-        return spark.createDataFrame([("bad_id_type", None, str(values.schema["zone_id"].dataType))],
-                                     "problem string, zone_id string, detail string")
-    ids = zones.select("zone_id")
-    missing = _violation(ids.join(values.select("zone_id"), "zone_id", "left_anti"), "missing_id", F.lit(None))
-    extra = _violation(values.select("zone_id").join(ids, "zone_id", "left_anti"), "unknown_id", F.lit(None))
-    dup = values.groupBy("zone_id").count().where(F.col("count") > 1)
-    return missing.unionByName(extra).unionByName(_violation(dup, "duplicate_id", F.col("count")))
+        return _whole(values, "bad_id_type", str(values.schema["zone_id"].dataType), by)
+    keys = [*by, "zone_id"]
+    ids, given = zones.select(*keys), values.select(*keys)
+    missing = _violation(ids.join(given, keys, "left_anti"), "missing_id", F.lit(None), by)
+    extra = _violation(given.join(ids, keys, "left_anti"), "unknown_id", F.lit(None), by)
+    dup = given.groupBy(*keys).count().where(F.col("count") > 1)
+    return missing.unionByName(extra).unionByName(_violation(dup, "duplicate_id", F.col("count"), by))
 
 
-def check_result_shape(result: DataFrame, zones: DataFrame, column: str) -> DataFrame:
+def check_result_shape(result: DataFrame, zones: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Wrong column name, rows out of zone order, or infinite values.
 
     ``result`` must carry ``zone_id``, ``zone_pos`` (its row order) and the
     metric column; ``zones`` gives each zone's input position.
     """
-    spark = result.sparkSession
     if column not in result.columns or "zone_id" not in result.columns:
-        return spark.createDataFrame([("bad_column", None, ",".join(result.columns))],
-                                     "problem string, zone_id string, detail string")
-    # order: the row at position k must be the zone with the k-th input position
-    ranked = result.select("zone_id", F.row_number().over(Window.orderBy("zone_pos")).alias("row_k"))
-    expected = zones.select("zone_id", F.row_number().over(Window.orderBy("zone_pos")).alias("zone_k"))
-    order = ranked.join(expected, "zone_id").where(F.col("row_k") != F.col("zone_k"))
-    v = F.col(column).cast("double")
-    inf = result.where(v.isNotNull() & (F.abs(v) == F.lit(float("inf"))))
-    return (check_result_ids(result, zones)
-            .unionByName(_violation(order, "out_of_order", F.col("row_k")))
-            .unionByName(_violation(inf, "infinite_value", F.col(column))))
+        return _whole(result, "bad_column", ",".join(result.columns), by)
+    keys = [*by, "zone_id"]
+    expected = zones.select(*keys, F.col("zone_pos").alias("_expected"))
+    order = result.join(expected, keys).where(F.col("zone_pos") != F.col("_expected"))
+    inf = result.where(F.abs(F.col(column).cast("double")) == F.lit(float("inf")))
+    return (check_result_ids(result, zones, by)
+            .unionByName(_violation(order, "out_of_order", F.col("zone_pos"), by))
+            .unionByName(_violation(inf, "infinite_value", F.col(column), by)))
 
 
 def check_epochs(df: DataFrame, column: str) -> DataFrame:

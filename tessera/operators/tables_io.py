@@ -20,20 +20,14 @@ from pyspark.sql import functions as F
 SNAPSHOT_PREFIX = "snapshot="
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast hint only after counting the rows (a proven size bound)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          sort_within: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write with dynamic partition overwrite, optionally clustering rows within files."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    # Rebalancing gathers a partition's rows but splits one that is too large for a task.
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite").format(fmt)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

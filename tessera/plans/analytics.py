@@ -168,45 +168,31 @@ def resample_canopy(spark: SparkSession, root: str, target: Grid | None = None,
                     box: tuple | None = None) -> DataFrame:
     """Merged canopy heights on another grid by nearest neighbour.
 
-    ``target`` defaults to a 2 m grid on the thermal raster's UTM zone and
-    ``box`` (tx0, tx1, ty0, ty1, inclusive) to the target cells covering the
-    canopy data.  Each target cell centre is transformed into EPSG:3857 and
-    takes the merged height of the source cell containing it.
+    ``target`` defaults to a 2 m grid on the thermal raster's UTM zone; ``box``
+    (tx0, tx1, ty0, ty1, inclusive) may limit the target cells. A target cell
+    takes the merged height of the source cell that holds its centre. Each
+    source cell looks for its own target cells between its corners, so the work
+    follows the canopy data and not the box around it.
     """
     t = Tables(spark, root)
     src = t.grid(R.CANOPY)
     if target is None:
         th = t.grid(R.THERMAL)
         target = Grid("target", th.crs, th.x0, th.y0, 2.0, -2.0, 256)
-    merged = R.canopy_max(t.canopy_pixels, [])
-    if box is None:
-        box = _target_box(merged, src, target)
-    tx0, tx1, ty0, ty1 = box
-    cols = spark.range(int(tx0), int(tx1) + 1).withColumnRenamed("id", "tx")
-    cells = cols.select("tx", F.explode(F.sequence(F.lit(int(ty0)).cast("long"),
-                                                   F.lit(int(ty1)).cast("long"))).alias("ty"))
-    cx = F.lit(target.x0) + (F.col("tx") + F.lit(0.5)) * F.lit(target.dx)
-    cy = F.lit(target.y0) + (F.col("ty") + F.lit(0.5)) * F.lit(target.dy)
-    pts = C.apply_to_columns(cells, C.transform_stages(src.crs),
-                             {"x": cx, "y": cy, "crs": F.lit(target.crs)}, {"x": "mx", "y": "my"})
-    pts = pts.select("tx", "ty", F.floor((F.col("mx") - F.lit(src.x0)) / F.lit(src.dx)).cast("long").alias("px"),
-                     F.floor((F.col("my") - F.lit(src.y0)) / F.lit(src.dy)).cast("long").alias("py"))
-    return pts.join(merged, ["px", "py"]).where(F.col("height_m").isNotNull()).select("tx", "ty", "height_m")
-
-
-def _target_box(merged: DataFrame, src: Grid, target: Grid) -> tuple:
-    """Target cell range covering the source cells present (a four-number action)."""
-    x = F.lit(src.x0) + F.col("px") * F.lit(src.dx)
-    y = F.lit(src.y0) + F.col("py") * F.lit(src.dy)
-    ext = merged.select(F.min(x), F.max(x + F.lit(src.dx)), F.min(y + F.lit(src.dy)), F.max(y)).first()
-    xs = [ext[0], ext[1]]
-    ys = [ext[2], ext[3]]
-    spark = merged.sparkSession
-    corners = spark.createDataFrame([(a, b) for a in xs for b in ys], "x double, y double")
-    pts = C.apply_to_columns(corners, C.transform_stages(target.crs),
-                             {"x": F.col("x"), "y": F.col("y"), "crs": F.lit(src.crs)}, {"x": "mx", "y": "my"})
-    u = (F.col("mx") - F.lit(target.x0)) / F.lit(target.dx)
-    v = (F.col("my") - F.lit(target.y0)) / F.lit(target.dy)
-    r = pts.select(F.min(u), F.max(u), F.min(v), F.max(v)).first()
-    import math
-    return (math.floor(r[0]) - 1, math.ceil(r[1]) + 1, math.floor(r[2]) - 1, math.ceil(r[3]) + 1)
+    cells = R.canopy_max(t.canopy_pixels, []).where(F.col("height_m").isNotNull()).select("px", "py", "height_m")
+    corners = [(0, 0), (0, 1), (1, 0), (1, 1)]
+    for i, (a, b) in enumerate(corners):
+        cells = C.apply_to_columns(cells, C.transform_stages(target.crs), {
+            "x": F.lit(src.x0) + (F.col("px") + a) * F.lit(src.dx), "y": F.lit(src.y0) + (F.col("py") + b) * F.lit(src.dy),
+            "crs": F.lit(src.crs)}, {"x": f"x{i}", "y": f"y{i}"}, prefix=f"_corner{i}_")
+    for side, origin, step in (("x", target.x0, target.dx), ("y", target.y0, target.dy)):
+        place = [(F.col(f"{side}{i}") - F.lit(origin)) / F.lit(step) - 0.5 for i in range(len(corners))]
+        cells = cells.withColumn(f"t{side}", F.explode(F.sequence(F.floor(F.least(*place)), F.ceil(F.greatest(*place)))))
+    centre = {"x": F.lit(target.x0) + (F.col("tx") + F.lit(0.5)) * F.lit(target.dx),
+              "y": F.lit(target.y0) + (F.col("ty") + F.lit(0.5)) * F.lit(target.dy), "crs": F.lit(target.crs)}
+    cells = C.apply_to_columns(cells.select("px", "py", "height_m", "tx", "ty"), C.transform_stages(src.crs), centre, {"x": "mx", "y": "my"})
+    own = ((F.floor((F.col("mx") - F.lit(src.x0)) / F.lit(src.dx)) == F.col("px"))
+           & (F.floor((F.col("my") - F.lit(src.y0)) / F.lit(src.dy)) == F.col("py")))
+    if box is not None:
+        own = own & F.col("tx").between(box[0], box[1]) & F.col("ty").between(box[2], box[3])
+    return cells.where(own).select("tx", "ty", "height_m")

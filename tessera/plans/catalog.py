@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
 from tessera.operators import zones as Z
-from tessera.operators.tables_io import broadcast_if_small
 from tessera.plans import metrics as M
 from tessera.sources.tables import Tables
 
@@ -106,7 +105,7 @@ def split_thermal(thermal: DataFrame, scenes: DataFrame, tile_size: int = 256):
     cat = accepted_cat.where(F.col("collection") == R.THERMAL).select(
         "image_id", F.col("acquired_on").alias("scene_on"))
     rows = thermal.dropDuplicates(["image_id", "px", "py"])
-    j = rows.join(broadcast_if_small(cat), "image_id", "left")
+    j = rows.join(cat, "image_id", "left")
     reason = (F.when(F.col("scene_on").isNull(), F.lit("unknown_image"))
               .when(F.col("acquired_on") != F.col("scene_on"), F.lit("date_mismatch"))
               .when(~_tile_ok(tile_size), F.lit("bad_tile")))
@@ -125,7 +124,7 @@ def split_canopy(canopy: DataFrame, scenes: DataFrame, tile_size: int = 256):
     accepted_cat, _ = clean_catalog(scenes)
     cat = accepted_cat.where(F.col("collection") == R.CANOPY).select("image_id", F.lit(True).alias("known"))
     rows = canopy.dropDuplicates(["image_id", "px", "py"])
-    j = rows.join(broadcast_if_small(cat), "image_id", "left")
+    j = rows.join(cat, "image_id", "left")
     reason = (F.when(F.col("known").isNull(), F.lit("unknown_image"))
               .when(~_tile_ok(tile_size), F.lit("bad_tile")))
     j = j.withColumn("reason", reason).withColumn(
@@ -220,7 +219,7 @@ def pixel_footprint_check(spark: SparkSession, root: str) -> DataFrame:
     grid = t.grid(R.THERMAL)
     cat = R.scene_catalog(t.scenes).select("image_id", "west", "south", "east", "north")
     cells = t.thermal_pixels.select("image_id", "px", "py").dropDuplicates()
-    j = cells.join(broadcast_if_small(cat), "image_id")
+    j = cells.join(cat, "image_id")
     lon, lat = R.cell_centre_lonlat(grid, F.col("px"), F.col("py"))
     j = j.withColumn("lon", lon).withColumn("lat", lat)
     outside = ~(F.col("lon").between(F.col("west"), F.col("east")) &

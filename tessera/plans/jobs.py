@@ -8,7 +8,7 @@ work per zone set run over every zone set in the folder at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
@@ -24,6 +24,14 @@ DEFAULT_MIN_TREE_HEIGHT = 3
 DEFAULT_BUILT_YEAR = 2020
 
 
+#: Units of the metric columns, carried in their metadata.
+UNITS = {"temperature_c": "degC", "tree_coverage_m2": "m2", "urbanized_area_m2": "m2", "urbanization_year": "calendar_year"}
+
+
+def in_unit(column: str) -> Column:
+    return F.col(column).alias(column, metadata={"unit": UNITS[column]})
+
+
 def _zones(t: Tables, zone_set: str | None) -> DataFrame:
     """Current valid zones, kept in memory: a job reads them several times
     (box, grid window, coverage), and they are small next to the pixel tables."""
@@ -78,7 +86,7 @@ def temperature_by_zone(spark: SparkSession, root: str, zone_set: str | None = N
     t = Tables(spark, root)
     out = M.temperature_by_zone(_zones(t, zone_set), t.scenes, t.thermal_pixels, t.grid(R.THERMAL),
                                 year=year, season=season)
-    return out.select("zone_id", "zone_pos", "temperature_c")
+    return out.select("zone_id", "zone_pos", in_unit("temperature_c"))
 
 
 def tree_coverage_by_zone(spark: SparkSession, root: str, zone_set: str | None = None,
@@ -88,7 +96,7 @@ def tree_coverage_by_zone(spark: SparkSession, root: str, zone_set: str | None =
     t = Tables(spark, root)
     out = M.tree_coverage_by_zone(_zones(t, zone_set), t.scenes, t.canopy_pixels, t.grid(R.CANOPY),
                                   min_tree_height=min_tree_height)
-    return out.select("zone_id", "zone_pos", "tree_coverage_m2")
+    return out.select("zone_id", "zone_pos", in_unit("tree_coverage_m2"))
 
 
 def urbanized_area_by_zone(spark: SparkSession, root: str, zone_set: str | None = None,
@@ -97,14 +105,14 @@ def urbanized_area_by_zone(spark: SparkSession, root: str, zone_set: str | None
     M.check_built_year(year)
     t = Tables(spark, root)
     out = M.urbanized_area_by_zone(_zones(t, zone_set), t.built_surface, t.grid(R.BUILT), year=year)
-    return out.select("zone_id", "zone_pos", "urbanized_area_m2")
+    return out.select("zone_id", "zone_pos", in_unit("urbanized_area_m2"))
 
 
 def urbanization_year_by_zone(spark: SparkSession, root: str, zone_set: str | None = None) -> DataFrame:
     """First epoch in which each zone is at least 20% built up."""
     t = Tables(spark, root)
     out = M.urbanization_year_by_zone(_zones(t, zone_set), t.built_surface, t.grid(R.BUILT))
-    return out.select("zone_id", "zone_pos", "urbanization_year")
+    return M.require_epochs(out, "urbanization_year").select("zone_id", "zone_pos", in_unit("urbanization_year"))
 
 
 def all_metrics_by_zone(spark: SparkSession, root: str, zone_set: str | None = None,
@@ -128,7 +136,7 @@ def all_metrics_by_zone(spark: SparkSession, root: str, zone_set: str | None = N
            .join(built.select(*M.KEY, F.col(f"built_{built_year}").alias("urbanized_area_m2")), M.KEY, "left")
            .join(year_.select(*M.KEY, "urbanization_year"), M.KEY, "left"))
     return out.orderBy("zone_set", "zone_pos").select(
-        "zone_id", "zone_pos", "temperature_c", "tree_coverage_m2", "urbanized_area_m2", "urbanization_year")
+        "zone_id", "zone_pos", *map(in_unit, UNITS))
 
 
 def temperature_all_seasons(spark: SparkSession, root: str, zone_set: str | None = None) -> DataFrame:
@@ -167,15 +175,7 @@ def check_result_shape(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cur = _zones(t, None)
     out = M.urbanized_area_by_zone(cur, t.built_surface, t.grid(R.BUILT), year=DEFAULT_BUILT_YEAR)
-    violations = None
-    for zs in [r.zone_set for r in cur.select("zone_set").distinct().collect()]:
-        res = out.where(F.col("zone_set") == zs).select("zone_id", "zone_pos", "urbanized_area_m2")
-        v = checks.check_result_shape(res, cur.where(F.col("zone_set") == zs), "urbanized_area_m2") \
-            .withColumn("zone_set", F.lit(zs))
-        violations = v if violations is None else violations.unionByName(v)
-    if violations is None:
-        return spark.createDataFrame([], "problem string, zone_id string, detail string, zone_set string")
-    return violations
+    return checks.check_result_shape(out, cur, "urbanized_area_m2", ["zone_set"])
 
 
 def write_zone_catalog(spark: SparkSession, root: str, path: str) -> str:
@@ -183,5 +183,11 @@ def write_zone_catalog(spark: SparkSession, root: str, path: str) -> str:
     from tessera.operators.tables_io import upsert_versioned
     zones = Tables(spark, root).zones
     Z.quarantined_zones(zones).write.mode("overwrite").parquet(f"{path.rstrip('/')}/quarantine")
-    return upsert_versioned(Z.zone_catalog(zones), f"{path.rstrip('/')}/zones", Z.ZONE_KEY,
-                            [F.col("zone_pos").asc()])
+    received = zones.groupBy(*Z.ZONE_KEY).agg(F.max("received_at").alias("received_at"))
+    return upsert_versioned(Z.zone_catalog(zones).join(received, Z.ZONE_KEY), f"{path.rstrip('/')}/zones", Z.ZONE_KEY,
+                            [F.col("received_at").desc(), F.col("zone_pos").asc()])
+
+
+def write_result(result: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a metric result in the order of `zone_pos`, with its nulls, as Parquet or JSON."""
+    result.orderBy("zone_pos").write.format(fmt).option("ignoreNullFields", "false").save(path)

@@ -24,8 +24,6 @@ from tessera.operators.zones import zone_areas, zone_set_bounds
 
 KEY = ["zone_set", "zone_id"]
 URBAN_FRACTION = 0.2
-# Largest selection of scenes or images that is broadcast to the pixel scan.
-BROADCAST_IMAGES = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -92,14 +90,8 @@ def prune_to_window(pixels: DataFrame, grid, window) -> DataFrame:
 
 
 def _semi_image_join(pixels: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Attach zone_set to pixels of the chosen images.
-
-    The chosen (zone_set, image_id) pairs come from the catalogue; their
-    number is counted first and they are broadcast only below a fixed bound.
-    """
-    n = chosen.count()
-    side = F.broadcast(chosen) if n <= BROADCAST_IMAGES else chosen
-    return pixels.join(side, "image_id")
+    """Attach zone_set to pixels of the chosen (zone_set, image_id) pairs of the catalogue."""
+    return pixels.join(chosen, "image_id")
 
 
 def require_every_set(sets: DataFrame, chosen: DataFrame, what: str) -> None:
@@ -268,10 +260,11 @@ def urbanization_year_for_sets(cur: DataFrame, built: DataFrame, grid, sums: Dat
     return j.select(*KEY, "zone_pos", year.alias("urbanization_year"))
 
 
-def check_epoch_values(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose value is neither null nor a supported epoch (should be empty)."""
+def require_epochs(df: DataFrame, column: str) -> DataFrame:
+    """`df`, failing on a row whose value is neither null nor a supported epoch."""
     v = F.col(column)
-    return df.where(v.isNotNull() & ~v.isin(*R.EPOCHS))
+    wrong = F.raise_error(F.concat(F.lit(f"{column} is no supported epoch: "), v.cast("string"))).cast("int")
+    return df.withColumn(column, F.when(v.isNull() | v.isin(*R.EPOCHS), v).otherwise(wrong))
 
 
 def urbanization_year_by_zone(cur: DataFrame, built: DataFrame, grid) -> DataFrame:

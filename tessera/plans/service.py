@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import seasons as S
 from tessera.operators import raster as R
 from tessera.operators.tables_io import upsert_versioned
 from tessera.plans import metrics as M
@@ -61,7 +62,7 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
         F.col("temperature_c").alias("value")))
     # tree coverage: requests without a canopy image meeting their box are rejected
     cp = sets("tree_coverage").select(
-        "zone_set", F.try_variant_get("p", "$.min_tree_height", "double").cast("long").alias("min_tree_height"))
+        "zone_set", F.try_variant_get("p", "$.min_tree_height", "double").alias("min_tree_height"))
     cz = zones_of("tree_coverage").persist()
     bounds = M.zone_set_bounds(cz).drop("n_zones")
     images = R.canopy_images_for_sets(bounds, t.scenes)
@@ -111,7 +112,7 @@ def request_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     req = Q.earliest_submissions(t.metric_requests)
     bad = Q.request_problems(t.metric_requests).select("request_id").distinct().withColumn("rejected", F.lit(1))
     j = req.join(bad, "request_id", "left")
-    return j.groupBy(F.to_date("submitted_at").alias("day"), "metric").agg(
+    return j.groupBy(S.utc_date(F.col("submitted_at")).alias("day"), "metric").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum(F.col("n_rows") - 1).cast("long").alias("n_retries"),
         F.sum(F.coalesce("rejected", F.lit(0))).cast("long").alias("n_rejected"))

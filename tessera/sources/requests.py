@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import crs as C
+from tessera.functions import geometry as GM
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
 
@@ -56,7 +57,7 @@ def _feature_parts(f: Column) -> Column:
              .when(gtype == "Polygon", F.array(poly))
              .otherwise(F.array().cast(MULTI_GEOMETRY)))
     return F.transform(F.coalesce(parts, F.array().cast(MULTI_GEOMETRY)), lambda p: F.transform(
-        p, lambda ring: F.transform(ring, lambda c: F.struct(c[0].alias("x"), c[1].alias("y")))))
+        p, lambda ring: F.transform(ring, lambda c: F.struct(F.get(c, F.lit(0)).alias("x"), F.get(c, F.lit(1)).alias("y")))))
 
 
 def parse_request_zones(requests: DataFrame) -> DataFrame:
@@ -111,9 +112,10 @@ def _location_problems(v: Column) -> Column:
     dup = F.size(F.array_distinct(ids)) < F.size(ids)
     bad_geom = F.exists(feats, lambda f: ~F.coalesce(
         F.try_variant_get(f, "$.geometry.type", "string").isin("Polygon", "MultiPolygon"), F.lit(False)))
+    short = F.exists(feats, lambda f: F.exists(GM.all_vertices(_feature_parts(f)), lambda v: v["x"].isNull() | v["y"].isNull()))
     crs_bad = crs.isNull() | ~F.coalesce(C.supported_crs(crs), F.lit(False))
     no_feats = feats.isNull() | (F.size(feats) == 0)
-    return ~is_fc | no_feats | F.coalesce(id_not_string | dup | bad_geom, F.lit(True)) | crs_bad
+    return ~is_fc | no_feats | F.coalesce(id_not_string | dup | bad_geom | short, F.lit(True)) | crs_bad
 
 
 def request_problems(requests: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera.operators.tables_io import _fs
+from tessera.session import checkpoint_root
 from tessera.sources.tables import table_path
 
 
@@ -16,18 +16,10 @@ def stream_root(spark: SparkSession, job: str, source_root: str) -> str:
     """Durable folder for a job's progress and sinks, below spark.checkpoint.dir.
 
     The folder name is derived from the job and its input folder, so a restart
-    of the same job finds its checkpoint and resumes.  A local session without
-    a checkpoint folder gets a fresh temporary one (tests and local runs).
+    of the same job finds its checkpoint and resumes.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-        root = tempfile.mkdtemp(prefix="run-tessera-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     tag = hashlib.sha1(source_root.encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/{job}-{tag}"
+    return f"{checkpoint_root(spark)}/{job}-{tag}"
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
@@ -50,8 +42,9 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:010d}"
 
 
-def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All committed batch folders below ``base`` (optionally only those before a batch id)."""
+def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None,
+                 skip: int | None = None) -> DataFrame:
+    """All committed batch folders below ``base`` (optionally only those before a batch id, or all but one)."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
@@ -60,7 +53,7 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: i
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("batch="):
             bid = int(name.split("=", 1)[1])
-            if (before is None or bid < before) and fs.exists(
+            if (before is None or bid < before) and bid != skip and fs.exists(
                     spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 dirs.append(st.getPath().toString())
     if not dirs:

@@ -12,6 +12,8 @@ is keyed by batch id, so a replayed batch rewrites its own output.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +36,9 @@ def _catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def _settle(spark: SparkSession, base: str, rows: DataFrame, batch_id: int, tile_size: int, final: bool):
     cat = _catalog(spark, base)
-    accepted_before = read_batches(spark, f"{base}/table", PIXELS, before=batch_id).select(*KEYS)
-    rows = rows.dropDuplicates(KEYS).join(accepted_before, KEYS, "left_anti")
+    settled = read_batches(spark, f"{base}/table", PIXELS, skip=batch_id).select(*KEYS).unionByName(
+        read_batches(spark, f"{base}/quarantine", QUARANTINE, skip=batch_id).select(*KEYS))
+    rows = rows.dropDuplicates(KEYS).join(settled, KEYS, "left_anti")
     j = rows.join(cat, "image_id", "left")
     t = F.lit(tile_size)
     tile_ok = (F.col("tile_x") == F.floor(F.col("px") / t)) & (F.col("tile_y") == F.floor(F.col("py") / t))
@@ -81,13 +84,13 @@ def run_thermal_stream(spark: SparkSession, root: str, base: str | None = None,
 
 
 def finish(spark: SparkSession, root: str, base: str) -> None:
-    """Settle rows still pending once the streams have ended."""
+    """Settle rows still pending once the streams have ended.
+
+    Each call writes batch folders of its own, so it may be repeated, also after it broke off.
+    """
     tile = Tables(spark, root).grid(R.THERMAL).tile_size
     pending = read_batches(spark, f"{base}/pending", PIXELS)
-    settled = read_batches(spark, f"{base}/table", PIXELS).select(*KEYS).unionByName(
-        read_batches(spark, f"{base}/quarantine", QUARANTINE).select(*KEYS))
-    still = pending.join(settled.distinct(), KEYS, "left_anti")
-    _settle(spark, base, still, 10 ** 9, tile, final=True)
+    _settle(spark, base, pending, time.time_ns() // 1000, tile, final=True)
 
 
 def stream_thermal_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.operators import checks
 
-ZONES = [("zone-z9", 0), ("zone-a2", 1)]
+ZONES = [("parcel-7", 0), ("market", 1)]
 
 
 def _zones(spark):
@@ -12,16 +12,16 @@ def _zones(spark):
 
 
 def test_good_result_passes(spark):
-    res = spark.createDataFrame([("zone-z9", 0, 1800.0), ("zone-a2", 1, None)], "zone_id string, zone_pos long, v double")
+    res = spark.createDataFrame([("parcel-7", 0, 1800.0), ("market", 1, None)], "zone_id string, zone_pos long, v double")
     assert checks.check_result_shape(res, _zones(spark), "v").count() == 0
 
 
 @pytest.mark.parametrize("rows,problem", [
-    ([("zone-z9", 0, 1.0)], "missing_id"),
-    ([("zone-z9", 0, 1.0), ("zone-a2", 1, 2.0), ("other", 2, 3.0)], "unknown_id"),
-    ([("zone-z9", 0, 1.0), ("zone-z9", 0, 1.0), ("zone-a2", 1, 2.0)], "duplicate_id"),
-    ([("zone-z9", 1, 1.0), ("zone-a2", 0, 2.0)], "out_of_order"),
-    ([("zone-z9", 0, float("inf")), ("zone-a2", 1, 2.0)], "infinite_value"),
+    ([("parcel-7", 0, 1.0)], "missing_id"),
+    ([("parcel-7", 0, 1.0), ("market", 1, 2.0), ("other", 2, 3.0)], "unknown_id"),
+    ([("parcel-7", 0, 1.0), ("parcel-7", 0, 1.0), ("market", 1, 2.0)], "duplicate_id"),
+    ([("parcel-7", 1, 1.0), ("market", 0, 2.0)], "out_of_order"),
+    ([("parcel-7", 0, float("inf")), ("market", 1, 2.0)], "infinite_value"),
 ])
 def test_bad_results_are_rejected(spark, rows, problem):
     res = spark.createDataFrame(rows, "zone_id string, zone_pos long, v double")
@@ -32,7 +32,7 @@ def test_bad_results_are_rejected(spark, rows, problem):
 
 
 def test_wrong_column_and_id_type(spark):
-    res = spark.createDataFrame([("zone-z9", 0, 1.0)], "zone_id string, zone_pos long, value double")
+    res = spark.createDataFrame([("parcel-7", 0, 1.0)], "zone_id string, zone_pos long, value double")
     assert checks.check_result_shape(res, _zones(spark), "v").first().problem == "bad_column"
     ints = spark.createDataFrame([(0, 0, 1.0), (1, 1, 2.0)], "zone_id long, zone_pos long, v double")
     assert checks.check_result_ids(ints, _zones(spark)).first().problem == "bad_id_type"

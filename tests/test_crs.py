@@ -15,10 +15,20 @@ def _apply(spark, rows, src, dst):
     return [(r.ox, r.oy) for r in out.collect()]
 
 
+def mercator_rect_area(width, y0, y1, a=6378137.0, f=1 / 298.257223563):
+    """Ellipsoidal area of a web Mercator rectangle, in closed form."""
+    e = math.sqrt(f * (2 - f))
+
+    def q(y):
+        s = math.tanh(y / a)
+        return (1 - e * e) * (s / (1 - (e * s) ** 2) + math.atanh(e * s) / e)
+    return a * width / 2 * (q(y1) - q(y0))
+
+
 def test_web_mercator_to_lonlat(spark):
-    (lon, lat), = _apply(spark, [(300.0, 100.0)], "EPSG:3857", "EPSG:4326")
-    assert abs(lon - 0.002694945852) < 1e-11
-    assert abs(lat - 0.000898315284) < 1e-11
+    (lon, lat), = _apply(spark, [(1e6, 2e6)], "EPSG:3857", "EPSG:4326")
+    assert abs(lon - math.degrees(1e6 / 6378137.0)) < 1e-11
+    assert abs(lat - math.degrees(math.atan(math.sinh(2e6 / 6378137.0)))) < 1e-11
 
 
 def test_utm_central_meridian_and_round_trip(spark):
@@ -67,13 +77,13 @@ def test_zone_areas_on_the_ellipsoid(spark):
 
     def rect(x0, y0, x1, y1):
         return [[[{"x": x0, "y": y0}, {"x": x1, "y": y0}, {"x": x1, "y": y1}, {"x": x0, "y": y1}]]]
-    rows = [("s", "zone-z9", 0, "EPSG:3857", rect(0.0, 0.0, 300.0, 100.0)),
-            ("s", "zone-a2", 1, "EPSG:3857", rect(1000.0, 0.0, 1100.0, 100.0)),
+    rows = [("s", "north", 0, "EPSG:3857", rect(5e5, 2e6, 5.008e5, 2.0005e6)),
+            ("s", "equator", 1, "EPSG:3857", rect(-400.0, -70.0, 250.0, 90.0)),
             ("s", "cdmx", 2, "EPSG:4326", rect(-99.19, 19.42, -99.18, 19.43))]
     schema = T.StructType([T.StructField("zone_set", T.StringType()), T.StructField("zone_id", T.StringType()),
                            T.StructField("zone_pos", T.LongType()), T.StructField("crs", T.StringType()),
                            T.StructField("geometry", GEOMETRY)])
     got = {r.zone_id: r.area_m2 for r in zone_areas(spark.createDataFrame(rows, schema)).collect()}
-    assert abs(got["zone-z9"] - 29799.17) < 0.01
-    assert abs(got["zone-a2"] - 9933.06) < 0.01
+    assert abs(got["north"] - mercator_rect_area(800.0, 2e6, 2.0005e6)) < 0.01
+    assert abs(got["equator"] - mercator_rect_area(650.0, -70.0, 90.0)) < 0.01
     assert abs(got["cdmx"] - 1162562.01) < 1.0
