@@ -41,7 +41,7 @@ def _is_integer(v: Column) -> Column:
     t = _vtype(v)
     d = F.try_variant_get(v, "$", "double")
     numeric = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.coalesce(numeric & d.isNotNull() & (d == F.floor(d)), F.lit(False))
+    return F.coalesce(numeric & d.isNotNull() & (d % 1 == 0), F.lit(False))
 
 
 def _as_int(v: Column) -> Column:
