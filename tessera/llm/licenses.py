@@ -100,15 +100,24 @@ def words_of(text: Column) -> Column:
 
 
 def detections(words: Column) -> Column:
-    """array<struct<start, end, label, priority>> of all rules' matches, counted in words."""
-    table = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(b).alias("priority"), F.lit(c).alias("keyword"), F.lit(d).alias("pattern"))
-                      for a, b, c, d in rules()))
+    """array<struct<start, end, label, priority>> of all rules' matches, counted in words.
+
+    The rules of a licence are tried where its name occurs, and of these the ones whose keyword does.
+    """
+    names = {label: name for label, (name, _, _) in NAMES.items()}
+    groups: dict[str, list[Column]] = {}
+    for label, priority, keyword, pattern in rules():
+        family = next((n for n in sorted(names, key=len, reverse=True) if label == n or label.startswith(n + "-") and label[len(n) + 1].isdigit()), None)
+        groups.setdefault(f"(?i){names[family]}" if family else "", []).append(F.struct(
+            F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern")))
+    table = F.array(*(F.struct(F.lit(name).alias("name"), F.array(*own).alias("rules")) for name, own in groups.items()))
     low = F.lower(words)
     spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
     apply = lambda r: F.transform(
         matches(words, F.concat(F.lit("(?i) "), r["pattern"], F.lit("(?= )")), spaces),
         lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), r["label"].alias("label"), r["priority"].alias("priority")))
-    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(low, r["keyword"])), apply))
+    near = F.flatten(F.transform(F.filter(table, lambda g: F.rlike(words, g["name"])), lambda g: g["rules"]))
+    return F.flatten(F.transform(F.filter(near, lambda r: F.contains(low, r["keyword"])), apply))
 
 
 def unsuppressed(found: Column) -> Column:
@@ -128,8 +137,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     stand, by word, from 0. A null text counts as empty. Rows are independent of each other.
     """
     text = text_or_empty(F.col("text"))
-    gate = "(?i)" + "|".join(("licen", "cc", "gpl", "general", "reserved", "copyright", "public domain", "permission", "redistribution",
-                              "confidential", "warrant", "spdx", "under"))
+    gate = (f"(?i)licen[sc]|spdx|copyright|permission|redistribution|confidential|warrant|cc{BETWEEN}+by|rights{BETWEEN}+(?:are{BETWEEN}+)?reserved"
+            f"|public{BETWEEN}+domain|(?:released|distributed|published|available|provided){BETWEEN}+(?:to{BETWEEN}+you{BETWEEN}+)?under")
     words = F.when(text.rlike(gate), words_of(text))
     spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
     phrase = lambda p, label: F.transform(matches(F.col("words"), F.lit(f"(?i) {p}(?= )"), spaces), lambda m: F.struct(
