@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import text_or_empty
-from tessera.llm.spans import matches
+from tessera.llm.spans import places
 
 #: Characters between words: ASCII but for letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -22,39 +22,40 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Phrases whose every occurrence counts, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licences by label: an expression for the name as words, a keyword in it, and the versions in use.
+# Licences by label: an expression for the name as words, texts of which one stands wherever the name does,
+# and the versions in use.
 NAMES = {
-    "apache": ("apache(?: software)?", "apache", ("1 0", "1 1", "2 0")),
-    "mit": ("(?:mit|expat|x11)", "", ()),
-    "bsd": ("(?:new |modified |simplified )?bsd(?: [0-4] clause)?", "bsd", ()),
-    "isc": ("isc", "isc", ()),
-    "gpl": ("(?:gnu )?(?:general public|gpl)", "g", ("1", "2", "3")),
-    "lgpl": ("(?:gnu )?(?:lesser general public|library general public|lgpl)", "g", ("2", "2 1", "3")),
-    "agpl": ("(?:gnu )?(?:affero general public|agpl)", "g", ("1", "3")),
-    "gfdl": ("(?:gnu )?(?:free documentation|gfdl|fdl)", "f", ("1 1", "1 2", "1 3")),
-    "mpl": ("(?:mozilla public|mpl)", "m", ("1 0", "1 1", "2 0")),
-    "epl": ("(?:eclipse public|epl)", "e", ("1 0", "2 0")),
-    "eupl": ("(?:european union public|eupl)", "e", ("1 1", "1 2")),
-    "cddl": ("(?:common development and distribution|cddl)", "c", ("1 0", "1 1")),
-    "cpl": ("common public", "common", ("1 0",)),
-    "artistic": ("(?:perl )?artistic", "artistic", ("1 0", "2 0")),
-    "boost": ("boost(?: software)?", "boost", ("1 0",)),
-    "zlib": ("(?:zlib|zlib libpng)", "zlib", ()),
-    "unlicense": ("(?:the )?unlicense", "unlicense", ()),
-    "wtfpl": ("(?:wtfpl|do what the fuck you want to public)", "w", ("2",)),
-    "psf": ("(?:python software foundation|psf)", "p", ("2",)),
-    "php": ("php", "php", ("3 0", "3 01")),
-    "openssl": ("openssl", "openssl", ()),
-    "ofl": ("(?:sil )?(?:open font|ofl)", "o", ("1 0", "1 1")),
-    "odbl": ("(?:open database|odbl)", "o", ("1 0",)),
-    "ms-pl": ("(?:microsoft public|ms pl)", "m", ()),
-    "cc0": ("(?:creative commons zero|cc0)", "c", ("1 0",)),
-    "cc-by": ("(?:creative commons attribution|cc by)", "c", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    "cc-by-sa": ("(?:creative commons attribution share ?alike|cc by sa)", "c", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    "cc-by-nc": ("(?:creative commons attribution non ?commercial|cc by nc)", "c", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    "cc-by-nd": ("(?:creative commons attribution no ?deriv(?:ative)?s?|cc by nd)", "c", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    "cc-by-nc-sa": ("(?:creative commons attribution non ?commercial share ?alike|cc by nc sa)", "c", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    "cc-by-nc-nd": ("(?:creative commons attribution non ?commercial no ?deriv(?:ative)?s?|cc by nc nd)", "c", ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    "apache": ("apache(?: software)?", (" apache",), ("1 0", "1 1", "2 0")),
+    "mit": ("(?:mit|expat|x11)", (" mit ", " expat ", " x11 "), ()),
+    "bsd": ("(?:new |modified |simplified )?bsd(?: [0-4] clause)?", (" bsd ",), ()),
+    "isc": ("isc", (" isc ",), ()),
+    "gpl": ("(?:gnu )?(?:general public|gpl)", (" general public", " gpl"), ("1", "2", "3")),
+    "lgpl": ("(?:gnu )?(?:lesser general public|library general public|lgpl)", (" lesser general public", " library general public", " lgpl"), ("2", "2 1", "3")),
+    "agpl": ("(?:gnu )?(?:affero general public|agpl)", (" affero general public", " agpl"), ("1", "3")),
+    "gfdl": ("(?:gnu )?(?:free documentation|gfdl|fdl)", (" free documentation", " gfdl", " fdl"), ("1 1", "1 2", "1 3")),
+    "mpl": ("(?:mozilla public|mpl)", (" mozilla public", " mpl"), ("1 0", "1 1", "2 0")),
+    "epl": ("(?:eclipse public|epl)", (" eclipse public", " epl"), ("1 0", "2 0")),
+    "eupl": ("(?:european union public|eupl)", (" european union public", " eupl"), ("1 1", "1 2")),
+    "cddl": ("(?:common development and distribution|cddl)", (" common development and distribution", " cddl"), ("1 0", "1 1")),
+    "cpl": ("common public", (" common public",), ("1 0",)),
+    "artistic": ("(?:perl )?artistic", (" artistic",), ("1 0", "2 0")),
+    "boost": ("boost(?: software)?", (" boost",), ("1 0",)),
+    "zlib": ("(?:zlib|zlib libpng)", (" zlib ",), ()),
+    "unlicense": ("(?:the )?unlicense", (" unlicense ",), ()),
+    "wtfpl": ("(?:wtfpl|do what the fuck you want to public)", (" wtfpl", " do what the fuck you want to public"), ("2",)),
+    "psf": ("(?:python software foundation|psf)", (" python software foundation", " psf"), ("2",)),
+    "php": ("php", (" php",), ("3 0", "3 01")),
+    "openssl": ("openssl", (" openssl ",), ()),
+    "ofl": ("(?:sil )?(?:open font|ofl)", (" open font", " ofl"), ("1 0", "1 1")),
+    "odbl": ("(?:open database|odbl)", (" open database", " odbl"), ("1 0",)),
+    "ms-pl": ("(?:microsoft public|ms pl)", (" microsoft public ", " ms pl "), ()),
+    "cc0": ("(?:creative commons zero|cc0)", (" creative commons zero", " cc0"), ("1 0",)),
+    "cc-by": ("(?:creative commons attribution|cc by)", (" creative commons attribution", " cc by"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    "cc-by-sa": ("(?:creative commons attribution share ?alike|cc by sa)", (" creative commons attribution share", " cc by sa"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    "cc-by-nc": ("(?:creative commons attribution non ?commercial|cc by nc)", (" creative commons attribution non", " cc by nc"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    "cc-by-nd": ("(?:creative commons attribution no ?deriv(?:ative)?s?|cc by nd)", (" creative commons attribution no", " cc by nd"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    "cc-by-nc-sa": ("(?:creative commons attribution non ?commercial share ?alike|cc by nc sa)", (" creative commons attribution non", " cc by nc sa"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    "cc-by-nc-nd": ("(?:creative commons attribution non ?commercial no ?deriv(?:ative)?s?|cc by nc nd)", (" creative commons attribution non", " cc by nc nd"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
 }
 
 # Ways to refer to a licence: priority, keyword, and the words around its name.
@@ -81,43 +82,49 @@ OTHERS = (
 
 
 @lru_cache(maxsize=1)
-def rules() -> tuple[tuple[str, int, str, str], ...]:
-    """All rules (label, priority, keyword, expression); versions come before the plain name."""
+def rules() -> tuple[tuple[str, str, int, str, str], ...]:
+    """All rules (licence, label, priority, keyword, expression); versions come before the plain name.
+
+    Rules that name no licence have an empty one.
+    """
     made = []
-    for label, (name, word, versions) in NAMES.items():
+    for label, (name, _, versions) in NAMES.items():
         for priority, keyword, notice in NOTICES:
             for version in versions:
                 said = f"(?:{name}(?: international| unported)?(?: public)?(?: licen[sc]e)?(?: version| v)? ?{version})"
-                made.append((f"{label}-{version.replace(' ', '.')}", priority + 1, keyword, notice.format(name=said)))
-            made.append((label, priority, keyword, notice.format(name=f"(?:{name})")))
-        made += [(f"{label}-{version.replace(' ', '.')}", 4, "licen", f"(?:{name})(?: public)? licen[sc]e(?: version| v)? ?{version}") for version in versions]
-    return tuple(made) + OTHERS
+                made.append((label, f"{label}-{version.replace(' ', '.')}", priority + 1, keyword, notice.format(name=said)))
+            made.append((label, label, priority, keyword, notice.format(name=f"(?:{name})")))
+        made += [(label, f"{label}-{version.replace(' ', '.')}", 4, "licen", f"(?:{name})(?: public)? licen[sc]e(?: version| v)? ?{version}") for version in versions]
+    return tuple(made) + tuple(("", *rule) for rule in OTHERS)
 
 
 def words_of(text: Column) -> Column:
-    """The words of `text`, A-Z lower-cased, each with a space before it and one at the end."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.regexp_replace(text, f"^{BETWEEN}+|{BETWEEN}+$", ""), f"{BETWEEN}+", " "), F.lit(" "))
+    """The words of `text` with a space before each and one at the end; one space where it has none."""
+    return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"{BETWEEN}+", " ")
+
 
+def spaces(part: Column) -> Column:
+    """How many spaces `part` has."""
+    return F.octet_length(part) - F.octet_length(F.replace(part, F.lit(" "), F.lit("")))
 
-def detections(words: Column) -> Column:
+
+def detections(words: Column, low: Column) -> Column:
     """array<struct<start, end, label, priority>> of all rules' matches, counted in words.
 
-    The rules of a licence are tried where its name occurs, and of these the ones whose keyword does.
+    `low` is `words` in lower case. The rules of a licence are tried where its name occurs, and of
+    these the ones whose keyword does.
     """
-    names = {label: name for label, (name, _, _) in NAMES.items()}
     groups: dict[str, list[Column]] = {}
-    for label, priority, keyword, pattern in rules():
-        family = next((n for n in sorted(names, key=len, reverse=True) if label == n or label.startswith(n + "-") and label[len(n) + 1].isdigit()), None)
-        groups.setdefault(f"(?i){names[family]}" if family else "", []).append(F.struct(
-            F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern")))
-    table = F.array(*(F.struct(F.lit(name).alias("name"), F.array(*own).alias("rules")) for name, own in groups.items()))
-    low = F.lower(words)
-    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
-    apply = lambda r: F.transform(
-        matches(words, F.concat(F.lit("(?i) "), r["pattern"], F.lit("(?= )")), spaces),
-        lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), r["label"].alias("label"), r["priority"].alias("priority")))
-    near = F.flatten(F.transform(F.filter(table, lambda g: F.rlike(words, g["name"])), lambda g: g["rules"]))
-    return F.flatten(F.transform(F.filter(near, lambda r: F.contains(low, r["keyword"])), apply))
+    for family, label, priority, keyword, pattern in rules():
+        groups.setdefault(family, []).append(F.struct(
+            F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(keyword).alias("keyword"),
+            F.lit(f"(?i) {pattern}(?= )").alias("pattern")))
+    table = F.array(*(F.struct(F.array(*map(F.lit, NAMES[family][1] if family else (" ",))).alias("names"), F.array(*own).alias("rules"))
+                      for family, own in groups.items()))
+    named = F.filter(table, lambda g: F.exists(g["names"], lambda name: F.contains(low, name)))
+    tried = F.filter(F.flatten(F.transform(named, lambda g: g["rules"])), lambda r: F.contains(low, r["keyword"]) & F.rlike(words, r["pattern"]))
+    return F.flatten(F.transform(tried, lambda r: F.transform(places(words, r["pattern"], spaces), lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), r["label"].alias("label"), r["priority"].alias("priority")))))
 
 
 def unsuppressed(found: Column) -> Column:
@@ -131,21 +138,23 @@ def unsuppressed(found: Column) -> Column:
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, phrases, found, last) of `docs` (doc_id, text).
+    """(doc_id, n_words, phrases, found) of `docs` (doc_id, text).
 
     `phrases` has the occurrences (start, end, label) of PHRASES and `found` the detections that
     stand, by word, from 0. A null text counts as empty. Rows are independent of each other.
     """
-    text = text_or_empty(F.col("text"))
-    gate = (f"(?i)licen[sc]|spdx|copyright|permission|redistribution|confidential|warrant|cc{BETWEEN}+by|rights{BETWEEN}+(?:are{BETWEEN}+)?reserved"
-            f"|public{BETWEEN}+domain|(?:released|distributed|published|available|provided){BETWEEN}+(?:to{BETWEEN}+you{BETWEEN}+)?under")
-    words = F.when(text.rlike(gate), words_of(text))
-    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
-    phrase = lambda p, label: F.transform(matches(F.col("words"), F.lit(f"(?i) {p}(?= )"), spaces), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.lit(label).alias("label")))
-    return (docs.select("doc_id", F.regexp_count(text, F.lit(BETWEEN.replace("[", "[^", 1) + "+")).cast("long").alias("n_words"), words.alias("words"))
-            .select("doc_id", "n_words", F.concat(*(phrase(p, label) for p, label in PHRASES.items())).alias("phrases"),
-                    unsuppressed(detections(F.col("words"))).alias("found")))
+    none = F.array().cast("array<struct<start:int,end:int,label:string>>")
+
+    def phrase(p: str, label: str) -> Column:
+        found = F.transform(places(F.col("words"), F.lit(f"(?i) {p}(?= )"), spaces), lambda m: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), F.lit(label).alias("label")))
+        return F.when(F.contains("low", F.lit(f" {p} ")), found).otherwise(none)
+
+    words = docs.select("doc_id", words_of(text_or_empty(F.col("text"))).alias("words"))
+    return words.withColumn("low", F.lower("words")).select(
+        "doc_id", (spaces(F.col("words")) - 1).cast("long").alias("n_words"),
+        F.concat(*(phrase(p, label) for p, label in PHRASES.items())).alias("phrases"),
+        detections(F.col("words"), F.col("low")).alias("found")).withColumn("found", unsuppressed(F.col("found")))
 
 
 def licence_report(docs: DataFrame) -> DataFrame:
@@ -153,14 +162,14 @@ def licence_report(docs: DataFrame) -> DataFrame:
 
     `score` is the share of the text's words that lie in its longest detections, 1 at most.
     """
-    empty = F.coalesce("phrases", F.array().cast("array<struct<start:int,end:int,label:string>>"))
-    labels = lambda spans: F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"])))
-    found = F.coalesce(F.transform("found", lambda s: s["label"]), F.array().cast("array<string>"))
-    covered = F.aggregate(F.coalesce("found", F.array().cast("array<struct<start:int,end:int,label:string,priority:int>>")), F.lit(0), lambda a, s: a + s["end"] - s["start"])
+    phrases = F.col("phrases")
+    labels = lambda spans: F.transform(spans, lambda s: s["label"])
+    listed = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    covered = F.aggregate("found", F.lit(0), lambda a, s: a + s["end"] - s["start"])
     return licence_notices(docs).select(
-        "doc_id", "n_words", F.size(empty).cast("long").alias("n_base"),
-        F.array_min(F.transform(empty, lambda s: s["start"])).cast("long").alias("first_word"),
-        F.array_max(F.transform(empty, lambda s: s["start"])).cast("long").alias("last_word"),
-        F.array_join(labels(empty), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_distinct(F.concat(labels(empty), found))), ",").alias("labels"),
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda s: s["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(phrases, lambda s: s["start"])).cast("long").alias("last_word"),
+        listed(labels(phrases)).alias("base_labels"),
+        listed(F.concat(labels(phrases), labels(F.col("found")))).alias("labels"),
         F.least(F.lit(1.0), F.coalesce(F.try_divide(covered.cast("double"), F.col("n_words")), F.lit(0.0))).alias("score"))

@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: Column, measure=F.length) -> Column:
-    """array<struct<start, end, match, before, after>> of the leftmost non-overlapping matches.
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, with `value` worked out once however often `body` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def places(text: Column, pattern: Column, measure=F.length) -> Column:
+    """array<struct<start, end>> of the leftmost non-overlapping matches of `pattern` in `text`.
+
+    start and end add up what `measure` gives for the matches and the texts between them: by
+    default code points, end exclusive. The pattern must not match the empty string.
+    """
+    sizes = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1),
+                       lambda m, gap: F.struct(measure(m).alias("own"), measure(gap).alias("gap")))
+
+    def step(acc: Column, p: Column) -> Column:
+        start = acc["at"] + p["gap"]
+        place = F.struct(start.alias("start"), (start + p["own"]).alias("end"))
+        return F.struct((start + p["own"]).alias("at"), F.concat(acc["all"], F.array(place)).alias("all"))
+
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return F.aggregate(F.filter(sizes, lambda p: p["own"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("all")),
+                       step, lambda acc: acc["all"])
+
+
+def matches(text: Column, pattern: Column) -> Column:
+    """array<struct<start, end, match, before, after>>: `places` with the texts of the matches.
 
-    `before` and `after` are the texts between a match and its neighbours. start and end add up
-    what `measure` gives for these texts and the matches: by default code points, end exclusive.
-    The pattern must not match the empty string.
+    `before` and `after` are the texts between a match and its neighbours.
     """
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    parts = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("before")))
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    places = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("all")), lambda acc, p: F.struct(
-        (acc["at"] + measure(p["before"]) + measure(p["match"])).alias("at"),
-        F.concat(acc["all"], F.array(F.struct((acc["at"] + measure(p["before"])).alias("start"),
-                                              (acc["at"] + measure(p["before"]) + measure(p["match"])).alias("end")))).alias("all")),
-        lambda acc: acc["all"])
-    return F.transform(places, lambda p, i: F.struct(
-        p["start"].alias("start"), p["end"].alias("end"), F.get(found, i).alias("match"),
-        F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after")))
+    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"),
+                     places(text, pattern).alias("at"))
+    return bind(parts, lambda p: F.transform(p["found"], lambda m, i: F.struct(
+        F.get(p["at"], i)["start"].alias("start"), F.get(p["at"], i)["end"].alias("end"), m.alias("match"),
+        F.get(p["gaps"], i).alias("before"), F.get(p["gaps"], i + 1).alias("after"))))
