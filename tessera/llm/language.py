@@ -52,15 +52,29 @@ def ranked(values: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return values[np.lexsort((values, -counts))[:size]]
 
 
+def least_hashed(rows: DataFrame, sample: int) -> DataFrame:
+    """doc_id and lang of the `sample` rows of each language with the least hashes of their id.
+
+    Rows are first counted by language and range of hashes, so only the ranges that hold the sample
+    are sorted, however many rows a language has.
+    """
+    hashed = rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash")).withColumn("_range", F.shiftright("_hash", 54))
+    before = Window.partitionBy("lang").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (hashed.groupBy("lang", "_range").agg(F.count("*").alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+              .where(F.col("_before") < sample).select("lang", "_range"))
+    order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    return (hashed.join(F.broadcast(ranges), ["lang", "_range"]).withColumn("_n", F.row_number().over(order))
+            .where(F.col("_n") <= sample).select("doc_id", "lang"))
+
+
 def learn_profiles(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list[int]]:
     """The profile of each `lang` from `labelled` (doc_id, text, lang).
 
     Reads whole texts of at most `sample` documents a language, those with the least hashes of
     their id; null languages and texts are left out. The result has PROFILE numbers a language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample).select("doc_id", "lang"))
+    picked = least_hashed(labelled.where("lang is not null and text is not null"), sample)
     texts = labelled.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

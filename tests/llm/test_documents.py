@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, language, licenses, mixing, packing, personal_data, sharding, simhash, token_counts
+from tessera.llm.spans import matches
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -170,6 +171,15 @@ def test_personal_data(spark, docs, none):
     assert personal_data.personal_data_report(none).count() == 0
 
 
+def test_places_of_many_matches(spark):
+    text = "é ab, cab " * 3000 + "tail"
+    row = spark.createDataFrame([(text,)], "text string").select(matches(F.col("text"), F.lit("ab")).alias("m")).first()["m"]
+    ends = [m.span() for m in re.finditer("ab", text)]
+    assert [(m["start"], m["end"]) for m in row] == ends and {m["match"] for m in row} == {"ab"}
+    assert [m["before"] for m in row] == [text[a:b] for a, b in zip([0] + [e for _, e in ends], [s for s, _ in ends])]
+    assert row[-1]["after"] == " tail"
+
+
 def test_licences(spark, none):
     texts = ["Licensed under CC BY-NC 4.0. All rights reserved", "all\nrights-reserved ALL RIGHTS RESERVED general public license", "", None,
              "Released under the MIT License.", "É cc by cc by ücc by", "GNU General Public License, version 3", "licensed to the public", "cc by " * 3000]
@@ -186,6 +196,16 @@ def test_licences(spark, none):
     assert len(licenses.rules()) > 200
 
 
+def test_least_hashed_rows_of_each_language(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 7 == 0, "b").otherwise("a").alias("lang"))
+    hashes = defaultdict(list)
+    for r in rows.withColumn("h", F.xxhash64("doc_id")).collect():
+        hashes[r["lang"]].append((r["h"], r["doc_id"]))
+    for sample in (1, 50, 10_000):
+        got = sorted((r["lang"], r["doc_id"]) for r in language.least_hashed(rows, sample).collect())
+        assert got == sorted((lang, i) for lang, all_ in hashes.items() for _, i in sorted(all_)[:sample])
+
+
 def test_languages(docs, texts, none):
     got = by_id(language.identify_languages(docs))
     for i, text, lang, _ in texts:
