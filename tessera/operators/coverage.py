@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as GM
 from tessera.functions import crs as C
+from tessera.operators.memory import keep
 
 MIN_WEIGHT = 1e-9
 
@@ -98,7 +99,7 @@ def cached_zone_edges(zones: DataFrame, grid, key: list[str]) -> DataFrame:
     for z, k, e in _EDGE_CACHE:
         if z is zones and k == gk:
             return e
-    e = zone_edges(zones, grid, key).persist()
+    e = keep(zone_edges(zones, grid, key))
     _EDGE_CACHE.append((zones, gk, e))
     del _EDGE_CACHE[:-16]
     return e
@@ -169,7 +170,7 @@ def coverage_parts(zones: DataFrame, grid, key: list[str], data_tiles: DataFrame
         col_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     # above: value of cells strictly between this row and the previous listed row
     # cells and runs both read these rows; keep them rather than redo the window
-    rows = rows.withColumn("prev_py", F.lead("py").over(col_w)).persist()
+    rows = keep(rows.withColumn("prev_py", F.lead("py").over(col_w)))
     cells = rows.select(*key, "px", "py",
                         F.least(F.col("p") + F.col("incl") - F.col("ev"), F.lit(1.0)).alias("w"))
     cells = cells.where(F.col("w") > MIN_WEIGHT)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
+from tessera.operators.memory import keep
 from tessera.operators.tables_io import upsert_versioned
 from tessera.plans import metrics as M
 from tessera.sources import requests as Q
@@ -32,12 +33,12 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     """(answers, rejections) for every request in ``requests`` (default: the table)."""
     t = Tables(spark, root)
     requests = t.metric_requests if requests is None else requests
-    req = Q.earliest_submissions(requests).persist()
+    req = keep(Q.earliest_submissions(requests))
     problems = Q.request_problems(requests)
     first_problem = problems.groupBy("request_id").agg(F.min("problem").alias("reason"))
     ok = req.join(first_problem, "request_id", "left_anti")
     params = ok.select("request_id", "metric", F.try_parse_json("parameters").alias("p"))
-    zones = _request_zones(ok, requests).persist()
+    zones = keep(_request_zones(ok, requests))
 
     def sets(metric):
         return params.where(F.col("metric") == metric).select(F.col("request_id").alias("zone_set"), "p")
@@ -51,7 +52,7 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     tp = sets("temperature").select(
         "zone_set", F.try_variant_get("p", "$.year", "double").cast("int").alias("year"),
         F.try_variant_get("p", "$.season", "string").alias("season"))
-    tz = zones_of("temperature").persist()
+    tz = keep(zones_of("temperature"))
     tgrid = t.grid(R.THERMAL)
     chosen = M.thermal_selection(tz, t.scenes, tp)
     no_scene = tp.select("zone_set").join(chosen.select("zone_set").distinct(), "zone_set", "left_anti")
@@ -63,7 +64,7 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     # tree coverage: requests without a canopy image meeting their box are rejected
     cp = sets("tree_coverage").select(
         "zone_set", F.try_variant_get("p", "$.min_tree_height", "double").alias("min_tree_height"))
-    cz = zones_of("tree_coverage").persist()
+    cz = keep(zones_of("tree_coverage"))
     bounds = M.zone_set_bounds(cz).drop("n_zones")
     images = R.canopy_images_for_sets(bounds, t.scenes)
     no_image = cp.select("zone_set").join(images.select("zone_set").distinct(), "zone_set", "left_anti")
@@ -75,13 +76,13 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     # built-up area for the requested epoch
     ap = sets("urbanized_area").select(
         "zone_set", F.try_variant_get("p", "$.year", "double").cast("int").alias("year"))
-    az = zones_of("urbanized_area").persist()
+    az = keep(zones_of("urbanized_area"))
     bgrid = t.grid(R.BUILT)
     if ap.limit(1).count():
         area = M.urbanized_area_for_sets(az, t.built_surface, bgrid, ap)
         answers.append(area.select("zone_set", "zone_id", "zone_pos", F.lit("urbanized_area").alias("metric"),
                                    F.col("urbanized_area_m2").alias("value")))
-    yz = zones_of("urbanization_year").persist()
+    yz = keep(zones_of("urbanization_year"))
     year = M.urbanization_year_for_sets(yz, t.built_surface, bgrid)
     answers.append(year.select("zone_set", "zone_id", "zone_pos", F.lit("urbanization_year").alias("metric"),
                                F.col("urbanization_year").cast("double").alias("value")))

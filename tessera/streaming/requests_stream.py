@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.operators.memory import release_after
 from tessera.plans import service
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming.common import read_batches, read_table_stream, stream_root, write_batch
@@ -40,9 +41,10 @@ def run_request_stream(spark: SparkSession, root: str, base: str | None = None,
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, f"{base}/seen", SEEN, before=batch_id)
         fresh = batch.join(seen, "request_id", "left_anti")
-        answers, rejections = service.answer_requests(spark, root, requests=fresh)
-        write_batch(answers, f"{base}/answers", batch_id)
-        write_batch(rejections, f"{base}/rejections", batch_id)
+        with release_after():
+            answers, rejections = service.answer_requests(spark, root, requests=fresh)
+            write_batch(answers, f"{base}/answers", batch_id)
+            write_batch(rejections, f"{base}/rejections", batch_id)
         write_batch(fresh.select("request_id").distinct(), f"{base}/seen", batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")

@@ -68,3 +68,11 @@ def test_thermal_stream_waits_for_late_scenes_and_resumes(spark, data_dir, tmp_p
     bq = catalog.split_thermal(pixels, scenes, 256)[1]
     assert sorted(q.select("image_id", "px", "py", "reason").collect()) == \
         sorted(bq.select("image_id", "px", "py", "reason").collect())
+
+
+def test_kept_frames_are_released_after_a_batch(spark):
+    from tessera.operators.memory import keep, release_after
+    with release_after():
+        frame = keep(spark.range(3))
+        assert frame.storageLevel.useMemory
+    assert not frame.storageLevel.useMemory
