@@ -50,9 +50,9 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     bytes. `grown_shard` is where the document would lie with one more shard.
     """
     even = dict.fromkeys(range(shards), 1.0)
-    placed = shard_rows(docs.select("doc_id", "text"), "doc_id", even)
     text = text_or_empty(F.col("text"))
-    return placed.select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot",
+    # Texts are measured before the rows are numbered, so none of them is shuffled.
+    measured = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shard_rows(measured, "doc_id", even).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         rendezvous_shard(F.col("doc_id"), even | {shards: 1.0}).alias("grown_shard"))
