@@ -21,9 +21,9 @@ The computation never enumerates a zone's whole bounding box:
   cells between partial cells.  Those interior cells come out as vertical
   runs ``(px, py_lo..py_hi, w)``, proportional to the number of columns.
 
-Joins with pixel tables use the partial cells by exact ``(px, py)`` and the
-runs by ``(px, tile_y)`` plus a range predicate, so the work grows with the
-zone's perimeter and the number of pixels, never with its area in cells.
+Joins with pixel tables expand the runs to cells inside the tiles that hold
+pixels and pair all cells by exact ``(px, py)``: the work grows with the zone's
+perimeter and with its area in those tiles.
 """
 
 from __future__ import annotations

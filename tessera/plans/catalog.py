@@ -1,8 +1,7 @@
 """Scene catalogue, ingestion of pixel tables and data-quality checks.
 
-The catalogue is small next to the pixel tables; wherever pixels meet the
-catalogue the catalogue side is counted first and broadcast below a fixed
-row bound, otherwise Spark shuffles both sides.
+The catalogue is small next to the pixel tables; where the two meet, Spark
+chooses the join by the sizes it measures.
 """
 
 from __future__ import annotations
