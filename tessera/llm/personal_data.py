@@ -21,8 +21,17 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A number with at most eight letters before it: what may be an identifier of any kind.
-IDENTIFIER = r"(?<![0-9A-Za-z])[A-Za-z]{0,8}+[0-9][0-9A-Za-z._/-]{3,40}+"
+# What may be an identifier of any kind, taken whole: numbers whose groups are joined by spaces, brackets, dots,
+# hyphens or slashes, and addresses with "at" and "dot" as words. It ends with a letter, a digit or a bracket.
+_AREA = r"\([0-9]++\)(?=[\x20/-]{0,3}+[0-9])"
+_MORE = rf"(?:[._/-]++[0-9A-Za-z]++|(?:\x20?+[/-]?+\x20?+)(?!{IP[IP.index('[0-9]++'):]})(?:{_AREA}|[0-9]++(?![A-Za-z])))*+"
+# Short numbers that stand alone are passed over, so that tables of them cost little.
+_LONG = rf"(?=[A-Z]{{1,4}}+[/-]|[0-9A-Za-z]{{4}}|[0-9A-Za-z]++(?:[._/-]++[0-9A-Za-z]|\x20?+[/-]?+\x20?+(?:{_AREA}|[0-9])))"
+NUMBER = rf"(?:{_AREA}|(?<![0-9A-Za-z]){_LONG}(?:[A-Z]{{1,4}}+[/-])?+[A-Za-z]*+[0-9][0-9A-Za-z]*+){_MORE}"
+_AT, _DOT = (rf"\x20?+[(\[{{]\x20?+(?i:{word})\x20?+[)\]}}]\x20?+|\x20(?i:{word})\x20" for word in ("at", "dot"))
+SPELLED = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
+           rf"(?:(?:@|{_AT})[\p{{L}}\p{{N}}-]++(?:(?:\.|{_DOT})(?=\p{{L}})[\p{{L}}\p{{N}}-]++)++|@[\p{{L}}\p{{N}}-]++)")
+IDENTIFIER = rf"{SPELLED}|{IP}(?![._/-]?[0-9A-Za-z])|{NUMBER}"
 KINDS = ("email", "ip", "card", "phone")
 
 #: Seeds a pattern needs, the score from which an instance counts, and the rounds of scoring.
@@ -74,8 +83,8 @@ def _first_word(text: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """The identifier-like strings of `text`, in the form of `seeds` with a null kind."""
-    found = F.transform(matches(text, F.lit(IDENTIFIER)), lambda s: _with_context(F.lit(None).cast("int"), s))
-    return F.when(text.rlike("[0-9][0-9A-Za-z._/-]{3}"), found)
+    found = F.filter(matches(text, F.lit(IDENTIFIER)), lambda s: F.length(s["match"]) >= 4)
+    return F.when(text.rlike(r"[0-9@]|(?i:\bat\b)"), F.transform(found, lambda s: _with_context(F.lit(None).cast("int"), s)))
 
 
 def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:

@@ -171,6 +171,22 @@ def test_personal_data(spark, docs, none):
     assert personal_data.personal_data_report(none).count() == 0
 
 
+def found_spans(spark, texts):
+    """The texts of the spans that each of `texts` has."""
+    rows = by_id(personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)))
+    spans = [[s.split(":") for s in rows[i]["spans"].split(",") if s] for i in range(len(texts))]
+    return [[text[int(a):int(b)] for _, a, b in own] for text, own in zip(texts, spans)]
+
+
+def test_identifiers_are_found_whole(spark):
+    # Every address and number below is made up for this test.
+    unseen = ["030 555 99 99", "(017) 555-7713", "anna at mail dot de", "bert (at) mail.example (dot) org", "0305559999", "030/555.99-98",
+              "DE00 1234 0000 1234 0000 00", "AB-1234-CD", "longusername1234", "9a" * 40]
+    texts = [f"word{i} please ring +4930{i:07d} today" for i in range(80)]
+    got = found_spans(spark, texts + [f"never please ring {x}{end} today" for x in unseen for end in ("", ".")])
+    assert got[80:] == [[x] for x in unseen for _ in range(2)]
+
+
 def test_places_of_many_matches(spark):
     text = "é ab, cab " * 3000 + "tail"
     row = spark.createDataFrame([(text,)], "text string").select(matches(F.col("text"), F.lit("ab")).alias("m")).first()["m"]
