@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import settle, text_or_empty
-from tessera.llm.spans import matches
+from tessera.llm.spans import bind, matches
 
 # Possessive quantifiers (++) and the look at the character before a match keep the time in
 # proportion to the text, however long its words; they do not change what is found.
@@ -34,6 +34,8 @@ SPELLED = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
 IDENTIFIER = rf"{SPELLED}|{IP}(?![._/-]?[0-9A-Za-z])|{NUMBER}"
 KINDS = ("email", "ip", "card", "phone")
 
+#: Characters on either side of a place in which its surrounding words are looked for.
+SIDE = 128
 #: Seeds a pattern needs, the score from which an instance counts, and the rounds of scoring.
 SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
 
@@ -63,42 +65,60 @@ def seeds(text: Column) -> Column:
     def of(kind: int) -> Column:
         pattern, may, check = checks[KINDS[kind]]
         good = F.filter(matches(text, F.lit(pattern)), lambda s: check(s["match"]))
-        return F.when(may, F.transform(good, lambda s: _with_context(F.lit(kind), s)))
+        return F.when(may, _of_kind(F.lit(kind), good))
 
-    return F.flatten(F.array_compact(F.array(*map(of, range(len(KINDS))))))
+    return _with_context(text, F.flatten(F.array_compact(F.array(*map(of, range(len(KINDS)))))))
 
 
-def _with_context(kind: Column, s: Column) -> Column:
-    return F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"),
-                    _last_words(s["before"]).alias("before"), _first_word(s["after"]).alias("after"))
+def _of_kind(kind: Column, found: Column) -> Column:
+    return F.transform(found, lambda s: F.struct(kind.alias("kind"), *(s[k].alias(k) for k in ("start", "end", "match"))))
 
 
-def _last_words(text: Column) -> Column:
-    return F.lower(F.regexp_extract(F.right(text, F.lit(60)), r"(\S+\s+\S+)\s*$", 1))
+def _with_context(text: Column, found: Column) -> Column:
+    """`found` (kind, start, end, match) plus the one or two words `before` and the word `after` in `text`.
+
+    Identifiers among these words count as the word #, whatever they are. The text is cut into
+    pieces first, so that a place far into it costs no more than one at its start.
+    """
+    def sides(s: Column, pieces: Column) -> Column:
+        piece = lambda i: F.coalesce(F.get(pieces, i), F.lit(""))
+        first, last = (F.floor(s[k] / SIDE).cast("int") for k in ("start", "end"))
+        before = F.right(F.concat(piece(first - 1), F.left(piece(first), s["start"] % SIDE)), F.lit(SIDE))
+        after = F.left(F.concat(F.substring(piece(last), s["end"] % SIDE + 1, F.lit(SIDE)), piece(last + 1)), F.lit(SIDE))
+        return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"),
+                        F.lower(F.regexp_extract(_masked(before), r"((?:\S+\s+)?\S+)\s*$", 1)).alias("before"),
+                        F.lower(F.regexp_extract(_masked(after), r"^\s*(\S+)", 1)).alias("after"))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SIDE}}}"), F.lit(0))
+    return bind(found, lambda all_: F.when(F.size(all_) > 0, bind(pieces, lambda p: F.transform(all_, lambda s: sides(s, p)))))
 
 
-def _first_word(text: Column) -> Column:
-    return F.lower(F.regexp_extract(F.left(text, F.lit(60)), r"^\s*(\S+)", 1))
+def _masked(text: Column) -> Column:
+    """`text` with # for each identifier, number or row of them."""
+    one = rf"(?:{SPELLED}|[(\[+]*+[\p{{L}}._%/-]*+[0-9][\p{{L}}\p{{N}}._%@/-]*+[)\]]*+)"
+    return F.regexp_replace(F.regexp_replace(text, rf"{one}(?:\s*+{one})*+", "#"), r"\s+", " ")
 
 
 def candidates(text: Column) -> Column:
     """The identifier-like strings of `text`, in the form of `seeds` with a null kind."""
     found = F.filter(matches(text, F.lit(IDENTIFIER)), lambda s: F.length(s["match"]) >= 4)
-    return F.when(text.rlike(r"[0-9@]|(?i:\bat\b)"), F.transform(found, lambda s: _with_context(F.lit(None).cast("int"), s)))
+    return F.when(text.rlike(r"[0-9@]|(?i:\bat\b)"), _with_context(text, _of_kind(F.lit(None).cast("int"), found)))
 
 
 def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:
     """(row, kind, start, end) of the candidates in `found` that their surroundings give away.
 
     `found` has a row for each seed and candidate: row, kind (null: candidate), start, end, match,
-    before, after. A pattern is the two words before or the words on either side. Its score for a
+    before, after. A pattern is the two words before (one at a text's start) or the words on either
+    side, of which one may be missing. Its score for a
     kind is the trusted share of its distinct instances, one doubtful instance added; it counts
     from `support` distinct seeds on. An instance's score is the chance that one of its patterns is
     right; seeds keep 1.
     """
-    sides = F.array(F.concat(F.lit("<"), "before"),
-                    F.concat_ws(" _ ", F.regexp_extract("before", r"(\S+)$", 1), "after"))
-    edges = settle(found.where("before <> ''").select("kind", F.sha2("match", 256).alias("instance"), F.explode(sides).alias("pattern"))
+    sides = F.array_compact(F.array(
+        F.when(F.col("before") != "", F.concat(F.lit("<"), "before")),
+        F.when(F.concat("before", "after") != "", F.concat_ws(" _ ", F.regexp_extract("before", r"(\S+)$", 1), "after"))))
+    edges = settle(found.select("kind", F.sha2("match", 256).alias("instance"), F.explode(sides).alias("pattern"))
                    .distinct(), "patterns")
     trusted = edges.where("kind is not null").groupBy("pattern").agg(F.countDistinct("instance").alias("n")).where(F.col("n") >= support)
     edges = settle(edges.join(trusted.select("pattern"), "pattern", "left_semi"), "patterns")

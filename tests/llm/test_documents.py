@@ -187,6 +187,14 @@ def test_identifiers_are_found_whole(spark):
     assert got[80:] == [[x] for x in unseen for _ in range(2)]
 
 
+def test_identifiers_in_lists_and_at_the_start(spark):
+    # Every number below is made up for this test.
+    lists = [f"Phone: +4930{i:07d}\nFax: +4931{i:07d}\nMobile: +4932{i:07d}" for i in range(40)]
+    starts = [f"+4933{i:07d} answers" for i in range(40)]
+    got = found_spans(spark, lists + starts + ["Phone: 0305551111\nFax: 0305552222\nMobile: 0305553333", "0305554444 answers", "in 2021 Fax: 0305555555"])
+    assert got[80:] == [["0305551111", "0305552222", "0305553333"], ["0305554444"], ["0305555555"]]
+
+
 def test_places_of_many_matches(spark):
     text = "é ab, cab " * 3000 + "tail"
     row = spark.createDataFrame([(text,)], "text string").select(matches(F.col("text"), F.lit("ab")).alias("m")).first()["m"]
