@@ -3,13 +3,13 @@
 Addresses, card and phone numbers that have a fixed form are found by expressions. They are the
 seeds: the words around them are candidate patterns, and other identifier-like strings in the
 same surroundings are candidate instances. Patterns are scored by the instances already trusted,
-instances by their patterns, in turn; strings whose score ends high enough are reported as the
-kind of data that the patterns usually surround. Everything here is made of DataFrame functions.
+instances by their patterns, in turn, until no more are trusted; these are reported as the kind of
+data that the patterns usually surround. Everything here is made of DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import settle, text_or_empty
@@ -31,13 +31,16 @@ NUMBER = rf"(?:{_AREA}|(?<![0-9A-Za-z]){_LONG}(?:[A-Z]{{1,4}}+[/-])?+[A-Za-z]*+[
 _AT, _DOT = (rf"\x20?+[(\[{{]\x20?+(?i:{word})\x20?+[)\]}}]\x20?+|\x20(?i:{word})\x20" for word in ("at", "dot"))
 SPELLED = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
            rf"(?:(?:@|{_AT})[\p{{L}}\p{{N}}-]++(?:(?:\.|{_DOT})(?=\p{{L}})[\p{{L}}\p{{N}}-]++)++|@[\p{{L}}\p{{N}}-]++)")
-IDENTIFIER = rf"{SPELLED}|{IP}(?![._/-]?[0-9A-Za-z])|{NUMBER}"
+NUMBERS = rf"{IP}(?![._/-]?[0-9A-Za-z])|{NUMBER}"
+#: What every text with a SPELLED address has; few others do.
+MAY_SPELL = rf"@|[(\[{{]\x20?(?i:at)\x20?[)\]}}]|\x20(?i:at)\x20[\p{{L}}\p{{N}}-]++(?:\.\p{{L}}|{_DOT})"
 KINDS = ("email", "ip", "card", "phone")
 
 #: Characters on either side of a place in which its surrounding words are looked for.
 SIDE = 128
-#: Seeds a pattern needs, the score from which an instance counts, and the rounds of scoring.
-SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
+#: Trusted instances a pattern needs, the score from which an instance is trusted, and the part of a wrong
+#: instance that one of unknown kind counts as.
+SUPPORT, CONFIDENCE, DOUBT = 5, 0.8, 0.1
 
 
 def luhn(digits: Column) -> Column:
@@ -101,40 +104,45 @@ def _masked(text: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """The identifier-like strings of `text`, in the form of `seeds` with a null kind."""
-    found = F.filter(matches(text, F.lit(IDENTIFIER)), lambda s: F.length(s["match"]) >= 4)
-    return F.when(text.rlike(r"[0-9@]|(?i:\bat\b)"), _with_context(text, _of_kind(F.lit(None).cast("int"), found)))
+    def of(pattern: str) -> Column:
+        found = F.filter(matches(text, F.lit(pattern)), lambda s: F.length(s["match"]) >= 4)
+        return _with_context(text, _of_kind(F.lit(None).cast("int"), found))
 
+    return F.when(text.rlike(MAY_SPELL), of(f"{SPELLED}|{NUMBERS}")).when(text.rlike("[0-9]"), of(NUMBERS))
 
-def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:
+
+def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE, doubt: float = DOUBT) -> DataFrame:
     """(row, kind, start, end) of the candidates in `found` that their surroundings give away.
 
     `found` has a row for each seed and candidate: row, kind (null: candidate), start, end, match,
     before, after. A pattern is the two words before (one at a text's start) or the words on either
-    side, of which one may be missing. Its score for a
-    kind is the trusted share of its distinct instances, one doubtful instance added; it counts
-    from `support` distinct seeds on. An instance's score is the chance that one of its patterns is
-    right; seeds keep 1.
+    side, of which one may be missing. Its score for a kind is the trusted share of its distinct
+    instances, where those not trusted yet, and one more, count as `doubt` each; it counts from
+    `support` trusted instances on. An instance's score is the chance that one of its patterns is
+    right. From `confidence` on it is trusted like a seed, and may make further patterns count.
     """
     sides = F.array_compact(F.array(
         F.when(F.col("before") != "", F.concat(F.lit("<"), "before")),
         F.when(F.concat("before", "after") != "", F.concat_ws(" _ ", F.regexp_extract("before", r"(\S+)$", 1), "after"))))
-    edges = settle(found.select("kind", F.sha2("match", 256).alias("instance"), F.explode(sides).alias("pattern"))
-                   .distinct(), "patterns")
-    trusted = edges.where("kind is not null").groupBy("pattern").agg(F.countDistinct("instance").alias("n")).where(F.col("n") >= support)
-    edges = settle(edges.join(trusted.select("pattern"), "pattern", "left_semi"), "patterns")
-    known = edges.where("kind is not null").select("instance", "kind", F.lit(1.0).alias("score")).distinct()
-    unseen = edges.join(known, "instance", "left_anti").select("instance", "pattern").distinct()
-    total = edges.groupBy("pattern").agg(F.countDistinct("instance").alias("all"))
-    scores = known
-    for _ in range(rounds):
-        rated = (edges.select("instance", "pattern").distinct().join(scores, "instance").groupBy("pattern", "kind")
-                 .agg(F.sum("score").alias("held")).join(total, "pattern")
-                 .select("pattern", "kind", (F.col("held") / (F.col("all") + 1)).alias("worth")))
-        new = (unseen.join(rated, "pattern").groupBy("instance", "kind")
-               .agg((1 - F.exp(F.sum(F.log1p(-F.col("worth"))))).alias("score")))
-        scores = settle(known.union(new.select("instance", "kind", "score")), "scores")
-    best = (scores.where(F.col("score") >= confidence).join(known, "instance", "left_anti")
-            .groupBy("instance").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")))
+    edges = settle(found.select("kind", F.sha2("match", 256).alias("instance"), F.explode(sides).alias("pattern")).distinct(), "patterns")
+    trusted = settle(edges.where("kind is not null").select("instance", "kind").distinct(), "trusted")
+    # A pattern with fewer instances than `support` can never count.
+    total = edges.groupBy("pattern").agg(F.countDistinct("instance").alias("all")).where(F.col("all") >= support)
+    edges = settle(edges.select("instance", "pattern").distinct().join(total, "pattern"), "patterns")
+    best = None
+    while True:
+        held = edges.join(trusted, "instance").groupBy("pattern", "all", "kind").agg(F.count("*").alias("n"))
+        known = F.sum("n").over(Window.partitionBy("pattern"))
+        unknown = F.greatest(F.col("all") - known, F.lit(0)) + 1
+        worth = (held.withColumn("worth", F.col("n") / (known + doubt * unknown)).where(F.col("n") >= support)
+                 .select("pattern", "kind", "worth"))
+        new = settle(edges.join(trusted, "instance", "left_anti").join(worth, "pattern").groupBy("instance", "kind")
+                     .agg((1 - F.exp(F.sum(F.log1p(-F.col("worth"))))).alias("score")).where(F.col("score") >= confidence)
+                     .groupBy("instance").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")), "trusted")
+        best = new if best is None else best.union(new)
+        if new.isEmpty():
+            break
+        trusted = trusted.union(new)
     places = found.where("kind is null").withColumn("instance", F.sha2("match", 256)).drop("kind")
     return places.join(best, "instance").select("row", "kind", "start", "end")
 

@@ -19,8 +19,12 @@ def places(text: Column, pattern: Column, measure=F.length) -> Column:
     start and end add up what `measure` gives for the matches and the texts between them: by
     default code points, end exclusive. The pattern must not match the empty string.
     """
-    sizes = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1),
-                       lambda m, gap: F.struct(measure(m).alias("own"), measure(gap).alias("gap")))
+    return _placed(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1), measure)
+
+
+def _placed(found: Column, gaps: Column, measure=F.length) -> Column:
+    """`places` from the matches and the texts between them."""
+    sizes = F.zip_with(found, gaps, lambda m, gap: F.struct(measure(m).alias("own"), measure(gap).alias("gap")))
 
     def step(acc: Column, p: Column) -> Column:
         start = acc["at"] + p["gap"]
@@ -37,8 +41,7 @@ def matches(text: Column, pattern: Column) -> Column:
 
     `before` and `after` are the texts between a match and its neighbours.
     """
-    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"),
-                     places(text, pattern).alias("at"))
-    return bind(parts, lambda p: F.transform(p["found"], lambda m, i: F.struct(
-        F.get(p["at"], i)["start"].alias("start"), F.get(p["at"], i)["end"].alias("end"), m.alias("match"),
-        F.get(p["gaps"], i).alias("before"), F.get(p["gaps"], i + 1).alias("after"))))
+    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    return bind(parts, lambda p: bind(_placed(p["found"], p["gaps"]), lambda at: F.transform(p["found"], lambda m, i: F.struct(
+        F.get(at, i)["start"].alias("start"), F.get(at, i)["end"].alias("end"), m.alias("match"),
+        F.get(p["gaps"], i).alias("before"), F.get(p["gaps"], i + 1).alias("after")))))

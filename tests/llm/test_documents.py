@@ -195,6 +195,15 @@ def test_identifiers_in_lists_and_at_the_start(spark):
     assert got[80:] == [["0305551111", "0305552222", "0305553333"], ["0305554444"], ["0305555555"]]
 
 
+def test_finds_lead_to_further_finds(spark):
+    # Every number below is made up for this test.
+    texts = [f"word{i} please ring +4930{i:07d} a{i}" for i in range(30)]
+    unseen = [f"never please ring 030555{i:04d} b{i}" for i in range(65)]
+    again = [f"once 030555{i:04d} upon" for i in range(8)] + ["once 0409999999 upon", "order 0409999998 came"]
+    got = found_spans(spark, texts + unseen + again)
+    assert got[30:] == [[f"030555{i:04d}"] for i in [*range(65), *range(8)]] + [["0409999999"], []]
+
+
 def test_places_of_many_matches(spark):
     text = "é ab, cab " * 3000 + "tail"
     row = spark.createDataFrame([(text,)], "text string").select(matches(F.col("text"), F.lit("ab")).alias("m")).first()["m"]
