@@ -43,6 +43,31 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: s
             .drop(*keys, "_inside", "_start"))
 
 
+def group_key(value: Column) -> Column:
+    """Text that stands for `value` in joins and sorts: '' for null, which comes first, else '=' and the value."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
+def ranked(df: DataFrame, group: str, order: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """Add `rank` and `size`: gapless numbers from 0 within each value of `group`, and its rows.
+
+    Rows are numbered by `order` and then `ties`, nulls first. They are dealt by ranges of `group` and
+    `order`, each range is numbered on its own and starts where the ones before it end, so a group
+    that holds most of the rows spreads over many tasks. `group` must not be null. Writes `df` once.
+    """
+    def rising(names: Sequence[str]) -> list[Column]:
+        return [F.col(c).asc_nulls_first() for c in names]
+
+    dealt = settle(df.repartitionByRange(*rising([group, *order])).withColumn("_part", F.spark_partition_id()), "ranges")
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(group, "_part").agg(F.count("*").alias("_n")).select(
+        group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(whole).alias("size"))
+    inside = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*rising([*order, *ties]))) - 1
+    return (dealt.withColumn("_inside", inside).join(starts, [group, "_part"])
+            .withColumn("rank", F.col("_start") + F.col("_inside")).drop("_part", "_start", "_inside"))
+
+
 def components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     """Connected components of the undirected `edges` (a, b), as rows (id, component).
 

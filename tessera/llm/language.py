@@ -52,20 +52,20 @@ def ranked(values: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return values[np.lexsort((values, -counts))[:size]]
 
 
-def least_hashed(rows: DataFrame, sample: int) -> DataFrame:
-    """doc_id and lang of the `sample` rows of each language with the least hashes of their id.
+def least_hashed(rows: DataFrame, sample: int, label: str = "lang") -> DataFrame:
+    """doc_id and `label` of the `sample` rows of each label with the least hashes of their id.
 
-    Rows are first counted by language and range of hashes, so only the ranges that hold the sample
-    are sorted, however many rows a language has.
+    Rows are first counted by label and range of hashes, so only the ranges that hold the sample
+    are sorted, however many rows a label has.
     """
-    hashed = rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash")).withColumn("_range", F.shiftright("_hash", 54))
-    before = Window.partitionBy("lang").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (hashed.groupBy("lang", "_range").agg(F.count("*").alias("_rows"))
+    hashed = rows.select("doc_id", label, F.xxhash64("doc_id").alias("_hash")).withColumn("_range", F.shiftright("_hash", 54))
+    before = Window.partitionBy(label).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (hashed.groupBy(label, "_range").agg(F.count("*").alias("_rows"))
               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-              .where(F.col("_before") < sample).select("lang", "_range"))
-    order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
-    return (hashed.join(F.broadcast(ranges), ["lang", "_range"]).withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= sample).select("doc_id", "lang"))
+              .where(F.col("_before") < sample).select(label, "_range"))
+    order = Window.partitionBy(label).orderBy("_hash", "doc_id")
+    return (hashed.join(F.broadcast(ranges), [label, "_range"]).withColumn("_n", F.row_number().over(order))
+            .where(F.col("_n") <= sample).select("doc_id", label))
 
 
 def learn_profiles(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list[int]]:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import (embeddings, exact_dedup, language, licenses, mixing, packing, personal_data, sharding,
-                         simhash, token_counts)
+from tessera.llm import (embeddings, exact_dedup, language, licenses, mixing, packing, personal_data, quality,
+                         sharding, simhash, token_counts)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +60,8 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learnt from four fifths of them."""
     return language.identify_languages(documents(spark, root))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learnt from the labels of four fifths of them."""
+    return quality.score_quality(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
