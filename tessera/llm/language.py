@@ -21,14 +21,24 @@ LENGTHS, PROFILE, DOCUMENT = (1, 2, 3), 400, 300
 SAMPLE, CHUNK = 2000, 1_000_000
 
 
+def pieces(text: str, size: int = CHUNK) -> Iterator[str]:
+    """`text` in pieces of at least `size` characters that end where a word ends."""
+    at = 0
+    while at < len(text):
+        to = at + size
+        while to < len(text) and text[to].isalpha():
+            to += 1
+        yield text[at:to]
+        at = to
+
+
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text as numbers, and how often each occurs.
 
     Letters are lower-cased; anything else separates words, and a word has a space at each end.
     """
     found, counts = [], []
-    for at in range(0, len(text), CHUNK):
-        part = text[at:at + CHUNK].lower()
+    for part in map(str.lower, pieces(text)):
         codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         kinds, place = np.unique(codes, return_inverse=True)
         letter = np.array([chr(c).isalpha() for c in kinds])
@@ -95,8 +105,9 @@ def language_of(text: Column, profiles: Mapping[str, list[int]]) -> Column:
     """A struct (lang_pred, score) for `text`, from the text alone.
 
     score is 1 where the document ranks its n-grams as the profile does and 0 where it shares none
-    with it. A null text, one without letters, or one that shares nothing with any profile is
-    'und' with score 0. Equal distances go to the first language by name.
+    with it. A null text or one without letters is 'und' with score 0, and so is every text if there
+    are no profiles. Equal distances go to the first language by name, which is also what a text gets
+    that shares nothing with any profile.
     """
     langs = sorted(profiles)
     known = np.unique(np.array([g for x in langs for g in profiles[x]], np.int64))
@@ -106,14 +117,13 @@ def language_of(text: Column, profiles: Mapping[str, list[int]]) -> Column:
 
     def guess(text: str | None) -> tuple[str, float]:
         mine = ranked(*ngrams(text or ""), DOCUMENT)
-        if not len(mine) or not len(known):
+        if not len(mine) or not langs:
             return "und", 0.0
         place = np.minimum(np.searchsorted(known, mine), len(known) - 1)
         there = ranks[:, np.where(known[place] == mine, place, len(known))]
         off = np.where(there < 0, PROFILE, np.minimum(np.abs(there - np.arange(len(mine))), PROFILE)).sum(axis=1)
         best = int(off.argmin())
-        score = 1 - float(off[best]) / (PROFILE * len(mine))
-        return (langs[best], score) if score > 0 else ("und", 0.0)
+        return langs[best], 1 - float(off[best]) / (PROFILE * len(mine))
 
     @F.pandas_udf("lang_pred string, score double")
     def guesses(text: pd.Series) -> pd.DataFrame:
@@ -131,7 +141,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """doc_id, held_out, lang_pred and score of `docs` (doc_id, text, lang).
 
     Profiles are learnt from the labelled documents that are not held out. An empty table, or one
-    without labels, has no languages and predicts 'und'.
+    without labels, has no languages and predicts 'und'. Repeated rows get the same language.
     """
     dealt = held_out(docs.select("doc_id", "text", "lang"))
     profiles = learn_profiles(dealt.where("not held_out"))

@@ -103,22 +103,22 @@ def fit(samples: Sequence[tuple[np.ndarray, np.ndarray, int]], seed: int = 0) ->
     return table @ (layer[:, 1] - layer[:, 0]), float(start[1] - start[0])
 
 
-def learn(labelled: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """`fit` for `labelled` (doc_id, text, label 0 or 1), rows without a label left out.
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
+    """`fit` for `docs` (doc_id, text) with their `labels` (doc_id, label); other labels than 0 and 1 are left out.
 
     Reads whole texts of at most `sample` documents a label, those with the least hashes of their id.
     They are hashed where they lie; what reaches the driver is bounded by `sample` and the table's rows.
     """
-    rows = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
-    picked = least_hashed(rows, sample, "label")
+    marked = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)").distinct()
+    picked = least_hashed(docs.select("doc_id").join(marked, "doc_id"), sample, "label").distinct()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [counted(text) for text in frame["text"]]
             yield frame[["doc_id", "label"]].assign(rows=[r.tobytes() for r, _ in found], shares=[s.tobytes() for _, s in found])
 
-    kind = labelled.schema["doc_id"].dataType.simpleString()
-    texts = rows.join(F.broadcast(picked), ["doc_id", "label"], "left_semi")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     read = texts.mapInPandas(count, f"doc_id {kind}, label int, rows binary, shares binary").orderBy("doc_id", "label").collect()
     return fit([(np.frombuffer(r["rows"], np.int32), np.frombuffer(r["shares"], np.float32), r["label"]) for r in read])
 
@@ -148,7 +148,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     every score is 0.5. An empty table gives an empty result.
     """
     dealt = held_out(docs.select("doc_id", "text"))
-    marked = labels.select("doc_id", F.col("quality").alias("label")).where("label is not null").distinct()
-    model = learn(dealt.where("not held_out").join(marked, "doc_id"))
+    model = learn(dealt.where("not held_out"), labels.select("doc_id", F.col("quality").alias("label")))
     return dealt.select("doc_id", "held_out", score_of(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

@@ -243,11 +243,25 @@ def test_languages(docs, texts, none):
     got = by_id(language.identify_languages(docs))
     for i, text, lang, _ in texts:
         assert got[i]["held_out"] == (zlib.crc32(str(i).encode()) % 5 == 0)
-        assert (got[i]["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", text or "") or i in (404, 406) and got[i]["score"] == 0)
+        assert (got[i]["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", text or ""))
         assert 0 <= got[i]["score"] <= 1
     held = [i for i in range(160) if got[i]["held_out"]]
     assert sum(got[i]["lang_pred"] == texts[i][2] for i in held) >= 0.95 * len(held)
     assert language.identify_languages(none).count() == 0
+    repeated = by_id(language.identify_languages(docs.union(docs.where("doc_id < 3"))))
+    assert all(tuple(repeated[i])[1:3] == tuple(got[i])[1:3] for i in (406, 404))
+
+
+def test_languages_of_long_texts_are_counted_by_whole_words():
+    text = "some wörds, of 1 text " * 40
+    whole = language.ngrams(text)
+    for size in (1, 7, 64):
+        parts = list(language.pieces(text, size))
+        assert "".join(parts) == text and not any(a[-1].isalpha() and b[0].isalpha() for a, b in zip(parts, parts[1:]))
+    counts = Counter()
+    for part in language.pieces(text, 50):
+        counts.update(dict(zip(*(x.tolist() for x in language.ngrams(part)))))
+    assert counts == dict(zip(*(x.tolist() for x in whole)))
 
 
 @needs_tokenizers
