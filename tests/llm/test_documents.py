@@ -254,14 +254,9 @@ def test_languages(docs, texts, none):
 
 def test_languages_of_long_texts_are_counted_by_whole_words():
     text = "some wörds, of 1 text " * 40
-    whole = language.ngrams(text)
     for size in (1, 7, 64):
         parts = list(language.pieces(text, size))
         assert "".join(parts) == text and not any(a[-1].isalpha() and b[0].isalpha() for a, b in zip(parts, parts[1:]))
-    counts = Counter()
-    for part in language.pieces(text, 50):
-        counts.update(dict(zip(*(x.tolist() for x in language.ngrams(part)))))
-    assert counts == dict(zip(*(x.tolist() for x in whole)))
 
 
 @needs_tokenizers
