@@ -3,27 +3,25 @@
 For a zone and a grid cell, ``w = area(cell ∩ zone) / area(cell)`` in the
 grid's CRS.  Working in cell units (u = (X - x0)/dx, v = (Y - y0)/dy) every
 cell is a unit square, and by Green's theorem the covered fraction of cell
-``(i, j)`` is a sum over the polygon's edges of
+``(px, py)`` is a sum over the polygon's edges of
 
-    (xa - xb) * mean of clamp(y - j, 0, 1) over the edge's piece in column i,
+    (vb - va) * mean of clamp(u - px, 0, 1) over the edge's piece in row py,
 
-where ``xa, xb`` are the edge's endpoints clamped to the column.  Each ring
+where ``va, vb`` are the edge's end points clamped to the row.  Each ring
 is multiplied by the sign of its own signed area (negated for holes), so
 ring orientation does not matter, holes subtract and parts add.
 
-The computation never enumerates a zone's whole bounding box:
-
-* every edge is cut into the grid columns it spans, and each column piece
-  into the rows its y-range touches ("partial" cells, proportional to the
-  perimeter);
-* rows above a piece receive its full ``xa - xb``; these "events" are
-  summed down each column with a window, which yields the coverage of the
-  cells between partial cells.  Those interior cells come out as vertical
-  runs ``(px, py_lo..py_hi, w)``, proportional to the number of columns.
-
-Joins with pixel tables expand the runs to cells inside the tiles that hold
-pixels and pair all cells by exact ``(px, py)``: the work grows with the zone's
-perimeter and with its area in those tiles.
+A piece of an edge touches the cells that it crosses and adds its full
+``vb - va`` to every cell on its left.  A running sum from the right end of a
+row therefore gives the coverage of all its cells from the few that edges
+cross, and the cells between two of those are equally covered:
+
+* `coverage_runs` returns them as runs, so its output grows with a zone's
+  perimeter and not with its area;
+* `zonal_sums` sums pixels over zones through a pyramid of sums of blocks.  A
+  block that a zone covers wholly adds one row; only blocks that its outline
+  cuts are looked at more closely, down to single cells.  Pixels and outlines
+  meet in the running sum itself, so no table of covered cells exists.
 """
 
 from __future__ import annotations
@@ -36,6 +34,12 @@ from tessera.functions import crs as C
 from tessera.operators.memory import keep
 
 MIN_WEIGHT = 1e-9
+#: Cells covered up to this fraction of themselves count as whole in runs; it exceeds the error of the coordinates.
+ROUNDING = 1e-7
+#: Blocks of each level are this many times as wide and high as those of the next finer one.
+FINER = 16
+#: Most blocks of the coarsest level along a side of a zone's box.
+BOX_BLOCKS = 256
 
 
 def _h(t: Column) -> Column:
@@ -79,8 +83,8 @@ def zone_edges(zones: DataFrame, grid, key: list[str]) -> DataFrame:
     def v(c):
         return (F.col(c) - F.lit(grid.y0)) / F.lit(grid.dy)
     # No filter may follow the projection stages: Spark would push it below
-    # them and inline their expressions.  Vertical edges (u1 == u2) carry no
-    # area and are dropped after the column split, where xa == xb.
+    # them and inline their expressions.  Horizontal edges (v1 == v2) carry no
+    # area and are dropped after the row split, where va == vb.
     return edges.select(*key, "s", u("gx1").alias("u1"), v("gy1").alias("v1"), u("gx2").alias("u2"),
                         v("gy2").alias("v2"))
 
@@ -105,125 +109,158 @@ def cached_zone_edges(zones: DataFrame, grid, key: list[str]) -> DataFrame:
     return e
 
 
-def _column_pieces(edges: DataFrame, key: list[str]) -> DataFrame:
-    """Cut edges at column boundaries; local x in [0, 1] within column i."""
-    lo = F.floor(F.least("u1", "u2"))
-    hi = F.ceil(F.greatest("u1", "u2")) - 1
-    pieces = edges.select(*key, "s", "u1", "v1", "u2", "v2",
-                          F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("i"))
-    a1 = F.col("u1") - F.col("i")
-    a2 = F.col("u2") - F.col("i")
-    pieces = pieces.select(*key, "s", "i", "u1", "v1", "u2", "v2",
-                           _clamp01(a1).alias("xa"), _clamp01(a2).alias("xb"))
-    slope = (F.col("v2") - F.col("v1")) / (F.col("u2") - F.col("u1"))
+_BOX_CACHE: list = []
+
 
-    def v_at(x: Column) -> Column:
-        return F.col("v1") + slope * (F.col("i") + x - F.col("u1"))
-    return pieces.where(F.col("xa") != F.col("xb")).select(
-        *key, "s", "i", "xa", "xb", v_at(F.col("xa")).alias("va"), v_at(F.col("xb")).alias("vb"))
+def cached_zone_boxes(zones: DataFrame, grid, key: list[str]) -> DataFrame:
+    """key, u_min, u_max, v_min, v_max of each zone in cell units, kept like `cached_zone_edges`."""
+    edges = cached_zone_edges(zones, grid, key)
+    for e, boxes in _BOX_CACHE:
+        if e is edges:
+            return boxes
+    boxes = keep(edges.groupBy(*key).agg(F.min(F.least("u1", "u2")).alias("u_min"), F.max(F.greatest("u1", "u2")).alias("u_max"),
+                                         F.min(F.least("v1", "v2")).alias("v_min"), F.max(F.greatest("v1", "v2")).alias("v_max")))
+    _BOX_CACHE.append((edges, boxes))
+    del _BOX_CACHE[:-16]
+    return boxes
 
 
-def coverage_parts(zones: DataFrame, grid, key: list[str], data_tiles: DataFrame | None = None):
-    """Return (cells, runs) for the zones on a grid.
+def block_levels(boxes: DataFrame) -> list[int]:
+    """Sides of the blocks of cells whose sums are worth keeping for zones with these boxes, largest first."""
+    longest = boxes.agg(F.max(F.greatest(F.col("u_max") - F.col("u_min"), F.col("v_max") - F.col("v_min")))).first()[0] or 0
+    levels = [1]
+    while longest / levels[0] > BOX_BLOCKS:
+        levels.insert(0, levels[0] * FINER)
+    return levels
 
-    cells: key, px, py, w              (cells crossed by a zone edge or next to one)
-    runs:  key, px, py_lo, py_hi, w    (interior vertical runs, constant w)
 
-    ``data_tiles`` (tile_x, tile_y: the tiles that hold pixels) restricts the
-    work exactly: a grid column depends only on the edge pieces in it, so
-    columns without data are skipped; within a column, boundary cells are only
-    produced in tiles with data, while every piece keeps its one event row, so
-    the running sums behind the interior runs stay exact.
+def _row_pieces(edges: DataFrame, key: list[str], side: int = 1) -> DataFrame:
+    """Cut edges at the borders of rows of blocks: key, py, full (what cells to the left gain), ua, ub.
+
+    A block is `side` cells wide and high; py, ua and ub are in blocks.
+    """
+    if side > 1:
+        edges = edges.select(*key, "s", *((F.col(c) / side).alias(c) for c in ("u1", "v1", "u2", "v2")))
+    low = F.floor(F.least("v1", "v2"))
+    high = F.ceil(F.greatest("v1", "v2")) - 1
+    pieces = edges.select(*key, "s", "u1", "v1", "u2", "v2", F.explode(F.sequence(low, F.greatest(low, high))).alias("py"))
+    pieces = pieces.select(*key, "s", "py", "u1", "v1", "u2", "v2", _clamp01(F.col("v1") - F.col("py")).alias("va"),
+                           _clamp01(F.col("v2") - F.col("py")).alias("vb"))
+    slope = (F.col("u2") - F.col("u1")) / (F.col("v2") - F.col("v1"))
+
+    def u_at(v: Column) -> Column:
+        return F.col("u1") + slope * (F.col("py") + v - F.col("v1"))
+    return pieces.where("va <> vb").select(*key, "py", (F.col("s") * (F.col("vb") - F.col("va"))).alias("full"),
+                                           u_at(F.col("va")).alias("ua"), u_at(F.col("vb")).alias("ub"))
+
+
+def _crossed_cells(pieces: DataFrame, key: list[str]) -> DataFrame:
+    """key, py, px, own, left: what each piece adds to a cell that it crosses, and to all cells left of it."""
+    first = F.floor(F.least("ua", "ub"))
+    last = F.greatest(first, F.ceil(F.greatest("ua", "ub")) - 1)
+    x = pieces.select(*key, "py", "full", "ua", "ub", first.alias("first"), F.explode(F.sequence(first, last)).alias("px"))
+    a, b = F.col("ua") - F.col("px"), F.col("ub") - F.col("px")
+    mean = (F.when((a >= 1) & (b >= 1), F.lit(1.0)).when(F.abs(b - a) < 1e-12, _clamp01(a))
+            .otherwise((_h(b) - _h(a)) / (b - a)))
+    return x.select(*key, "py", "px", (F.col("full") * mean).alias("own"),
+                    F.when(F.col("px") == F.col("first"), F.col("full")).otherwise(0.0).alias("left"))
+
+
+def coverage_runs(zones: DataFrame, grid, key: list[str]) -> DataFrame:
+    """key, py, px_from, px_to, w: neighbouring cells of a row that a zone covers equally, w > 1e-9.
+
+    No cell is in two runs of a zone. Runs end at every cell that an edge crosses, so equal neighbours
+    may still be apart; `whole_runs` joins them.
     """
-    pieces = _column_pieces(cached_zone_edges(zones, grid, key), key)
-    t = F.lit(grid.tile_size)
-    if data_tiles is not None:
-        by_col = data_tiles.groupBy(F.col("tile_x").cast("long").alias("_tx")).agg(
-            F.collect_set(F.col("tile_y").cast("long")).alias("_tys"))
-        pieces = pieces.join(by_col, F.floor(F.col("i") / t).cast("long") == F.col("_tx"))
-    vmin = F.least("va", "vb")
-    vmax = F.greatest("va", "vb")
-    r0 = F.floor(vmin)
-    r1 = F.greatest(r0, F.ceil(vmax) - 1)
-    full = F.col("s") * (F.col("xa") - F.col("xb"))
-
-    # one pass per piece: a partial row for every row its y-range crosses, and
-    # one event at r0 (every row above r0 receives the full xa - xb); the event
-    # takes the slot after the last row so a single explode yields both
-    x = pieces.select(*key, F.col("i").alias("px"), "va", "vb", full.alias("full"), r0.alias("r0"),
-                      *([F.col("_tys")] if data_tiles is not None else []),
-                      F.explode(F.sequence(r0, r1 + 1)).alias("j"))
-    is_event = F.col("j") == F.greatest(F.col("r0"), F.ceil(F.greatest("va", "vb")) - 1) + 1
-    if data_tiles is not None:
-        x = x.where(is_event | F.array_contains(F.col("_tys"), F.floor(F.col("j") / t).cast("long")))
-    ya = F.col("va") - F.col("j")
-    yb = F.col("vb") - F.col("j")
-    mean_clamp = (F.when((ya >= 1) & (yb >= 1), F.lit(1.0))
-                  .when(F.abs(yb - ya) < F.lit(1e-12), _clamp01(ya))
-                  .otherwise((_h(yb) - _h(ya)) / (yb - ya)))
-    rows = x.select(*key, "px", F.when(is_event, F.col("r0")).otherwise(F.col("j")).alias("py"),
-                    F.when(is_event, F.lit(0.0)).otherwise(F.col("full") * mean_clamp).alias("p"),
-                    F.when(is_event, F.col("full")).otherwise(F.lit(0.0)).alias("ev"))
-    rows = rows.groupBy(*key, "px", "py").agg(F.sum("p").alias("p"), F.sum("ev").alias("ev"))
-    col_w = Window.partitionBy(*key, "px").orderBy(F.col("py").desc())
-    rows = rows.withColumn("incl", F.sum("ev").over(
-        col_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # above: value of cells strictly between this row and the previous listed row
-    # cells and runs both read these rows; keep them rather than redo the window
-    rows = keep(rows.withColumn("prev_py", F.lead("py").over(col_w)))
-    cells = rows.select(*key, "px", "py",
-                        F.least(F.col("p") + F.col("incl") - F.col("ev"), F.lit(1.0)).alias("w"))
-    cells = cells.where(F.col("w") > MIN_WEIGHT)
-    runs = rows.where(F.col("prev_py").isNotNull() & (F.col("prev_py") + 1 <= F.col("py") - 1)).select(
-        *key, "px", (F.col("prev_py") + 1).alias("py_lo"), (F.col("py") - 1).alias("py_hi"),
-        F.least(F.col("incl"), F.lit(1.0)).alias("w"))
-    runs = runs.where(F.col("w") > MIN_WEIGHT)
-    return cells, runs
-
-
-def runs_by_tile(runs: DataFrame, tile_size: int) -> DataFrame:
-    """Split runs at tile-row boundaries so they can be joined on (px, tile_y)."""
-    t = F.lit(tile_size)
-    ty0 = F.floor(F.col("py_lo") / t)
-    ty1 = F.floor(F.col("py_hi") / t)
-    out = runs.withColumn("tile_y", F.explode(F.sequence(ty0.cast("int"), ty1.cast("int"))))
-    lo = F.greatest(F.col("py_lo"), F.col("tile_y").cast("long") * t)
-    hi = F.least(F.col("py_hi"), (F.col("tile_y").cast("long") + 1) * t - 1)
-    return out.withColumn("py_lo", lo).withColumn("py_hi", hi)
+    cells = _crossed_cells(_row_pieces(cached_zone_edges(zones, grid, key), key), key)
+    cells = cells.groupBy(*key, "py", "px").agg(F.sum("own").alias("own"), F.sum("left").alias("left"))
+    row = Window.partitionBy(*key, "py").orderBy(F.desc("px"))
+    cells = cells.withColumns({"beside": F.sum("left").over(row), "next": F.lead("px").over(row)})
+
+    def run(start: Column, end: Column, w: Column) -> Column:
+        return F.struct(start.alias("px_from"), end.alias("px_to"), F.when(w > 1 - ROUNDING, 1.0).otherwise(w).alias("w"))
+    px = F.col("px")
+    both = F.array(run(px, px, F.col("own") + F.col("beside") - F.col("left")),
+                   run(F.col("next") + 1, px - 1, F.col("beside")))
+    return cells.select(*key, "py", F.inline(both)).where((F.col("w") > MIN_WEIGHT) & (F.col("px_from") <= F.col("px_to")))
+
+
+def whole_runs(zones: DataFrame, grid, key: list[str]) -> DataFrame:
+    """`coverage_runs` with wholly covered neighbours in one run each and every other cell on its own."""
+    runs = coverage_runs(zones, grid, key)
+    row = Window.partitionBy(*key, "py").orderBy("px_from")
+    gap = F.coalesce(F.col("px_from") > F.lag("px_to").over(row) + 1, F.lit(True)).cast("int")
+    whole = runs.where("w = 1").withColumn("gap", gap).withColumn("run", F.sum("gap").over(row))
+    whole = whole.groupBy(*key, "py", "run").agg(F.min("px_from").alias("px_from"), F.max("px_to").alias("px_to")).drop("run")
+    cells = runs.where("w < 1").select(*key, "py", F.explode(F.sequence("px_from", "px_to")).alias("px_from"), "w")
+    return whole.withColumn("w", F.lit(1.0)).unionByName(cells.withColumn("px_to", F.col("px_from")))
 
 
 def zone_cell_weights(zones: DataFrame, grid, key: list[str]) -> DataFrame:
-    """One row per zone and cell with w > 1e-9 (interior runs expanded)."""
-    cells, runs = coverage_parts(zones, grid, key)
-    expanded = runs.select(*key, "px", F.explode(F.sequence("py_lo", "py_hi")).alias("py"), "w")
-    return cells.unionByName(expanded)
+    """One row per zone and cell with w > 1e-9."""
+    return coverage_runs(zones, grid, key).select(*key, F.explode(F.sequence("px_from", "px_to")).alias("px"), "py", "w")
 
 
-def weighted_pixels(zones: DataFrame, grid, key: list[str], pixels: DataFrame,
-                    value_cols: list[str], shared: list[str] | None = None) -> DataFrame:
+def weighted_pixels(zones: DataFrame, grid, key: list[str], pixels: DataFrame, value_cols: list[str],
+                    shared: list[str] | None = None) -> DataFrame:
     """Pair pixels with the zones that cover them: key, px, py, w, values.
 
-    ``pixels`` needs px, py and the value columns; tile_y is derived from py
-    when absent.  Each pixel meets every zone that covers it (zones are
-    independent, so overlapping zones share pixels).  ``shared`` names key
-    columns that the pixels carry too (such as ``zone_set`` when each set
-    has its own composite); they become part of the join keys.
+    Each pixel meets every zone that covers it (zones are independent, so
+    overlapping zones share pixels).  ``shared`` names key columns that the
+    pixels carry too (such as ``zone_set`` when each set has its own composite).
+    Statistics that add up take `zonal_sums` instead, which makes fewer rows.
+    """
+    pairs = _descend(zones, grid, key, pixels.select(*(shared or []), "px", "py", *value_cols), [], list(shared or []), value_cols)
+    return pairs.select(*key, "px", "py", "w", *value_cols)
+
+
+def zonal_sums(zones: DataFrame, grid, key: list[str], pixels: DataFrame, value_cols: list[str],
+               shared: list[str] | None = None) -> DataFrame:
+    """key and for each of `value_cols` sum(w * value) over the pixels that a zone covers.
+
+    ``pixels`` has one row per cell (and value of ``shared``, as in `weighted_pixels`). Nulls are left
+    out; a sum without values is null, and a zone without pixels has no row.
     """
     shared = list(shared or [])
-    px = pixels.select(*shared, "px", "py", *value_cols)
-    # coverage is only needed where pixels are (exact, see coverage_parts)
-    t = F.lit(grid.tile_size)
-    tiles = px.select(F.floor(F.col("px") / t).cast("long").alias("tile_x"),
-                      F.floor(F.col("py") / t).cast("long").alias("tile_y")).distinct()
-    cells, runs = coverage_parts(zones, grid, key, data_tiles=tiles)
-    # interior runs become cells only inside tiles that hold pixels, so one
-    # equi-join on (px, py) pairs every pixel with every zone covering it and
-    # the work is the size of that output, never runs x pixels per tile column
-    r = runs_by_tile(runs, grid.tile_size)
-    dt_ = tiles.select(F.col("tile_x").alias("_dx"), F.col("tile_y").alias("_dy"))
-    r = r.join(dt_, (F.floor(F.col("px") / t).cast("long") == F.col("_dx")) &
-               (F.col("tile_y").cast("long") == F.col("_dy")), "left_semi")
-    inner = r.select(*key, "px", F.explode(F.sequence("py_lo", "py_hi")).alias("py"), "w")
-    covered = cells.select(*key, "px", "py", "w").unionByName(inner)
-    joined = covered.join(px, [*shared, "px", "py"]) if shared else covered.join(px, ["px", "py"])
-    return joined.select(*key, "px", "py", "w", *value_cols)
+    found = _descend(zones, grid, key, pixels.select(*shared, "px", "py", *value_cols), value_cols, shared, value_cols)
+    return found.groupBy(*key).agg(*(F.sum(F.col("w") * F.col(c)).alias(c) for c in value_cols))
+
+
+def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed: list[str], shared: list[str],
+             value_cols: list[str]) -> DataFrame:
+    """key, px, py, w and values of what zones cover: cells, and with `summed` whole blocks with their sums."""
+    edges, boxes = cached_zone_edges(zones, grid, key), cached_zone_boxes(zones, grid, key)
+    levels = block_levels(boxes)
+    tables = {1: pixels}
+    for finer, side in zip(levels[::-1], levels[-2::-1]):
+        place = [F.floor(F.col(c) / FINER).alias(c) for c in ("px", "py")]
+        tables[side] = tables[finer].groupBy(*shared, *place).agg(F.count("*").alias("_n"), *(F.sum(c).alias(c) for c in summed))
+    # Zones start with the largest blocks that their boxes touch.
+    top = levels[0]
+
+    def blocks(low: str, high: str) -> Column:
+        return F.sequence(F.floor(F.col(low) / top), F.floor(F.col(high) / top))
+    cut = boxes.select(*key, "u_min", "u_max", F.explode(blocks("v_min", "v_max")).alias("_by")).select(
+        *key, "_by", F.explode(blocks("u_min", "u_max")).alias("_bx"))
+    found, above = None, top
+    for side in levels:
+        values = value_cols if side == 1 else summed
+        held = tables[side].select(*shared, "px", "py", *values, *(F.floor(F.col(c) / (above // side)).alias(b) for c, b in (("px", "_bx"), ("py", "_by"))))
+        inside = cut.join(held, [*shared, "_bx", "_by"]).select(*key, "py", "px", *values, F.lit(True).alias("_held"))
+        rows = cut.select(*key, "_by").distinct()
+        pieces = _row_pieces(edges, key, side).withColumn("_by", F.floor(F.col("py") / (above // side))).join(rows, [*key, "_by"], "left_semi")
+        both = inside.unionByName(_crossed_cells(pieces, key), allowMissingColumns=True)
+        row = Window.partitionBy(*key, "py").orderBy(F.desc("px"))
+        w = (F.coalesce(F.sum("left").over(row.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+             + F.coalesce(F.sum("own").over(row.rangeBetween(0, 0)), F.lit(0.0)))
+        covered = both.withColumn("w", F.least(w, F.lit(1.0))).where("_held")
+        if side == 1:
+            part = covered.where(F.col("w") > MIN_WEIGHT)
+            return part if found is None else found.unionByName(part)
+        covered = keep(covered.where("w > 1e-12"))
+        whole = F.col("w") > 1 - 1e-12
+        if summed:
+            found = covered.where(whole) if found is None else found.unionByName(covered.where(whole))
+            covered = covered.where(~whole)
+        cut, above = covered.select(*key, F.col("px").alias("_bx"), F.col("py").alias("_by")), side
+    raise AssertionError("the last level has single cells")

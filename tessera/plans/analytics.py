@@ -121,10 +121,8 @@ def clear_observations_by_zone(spark: SparkSession, root: str, year: int = DEFAU
     clear_w = wp.groupBy(*KEY).agg(F.sum("w").alias("clear_w"))
     scenes = wp.select(*KEY, F.explode("images").alias("image_id")).groupBy(*KEY).agg(
         F.countDistinct("image_id").alias("n_clear_scenes"))
-    cells, runs = COV.coverage_parts(cur, grid, KEY)
-    total = cells.groupBy(*KEY).agg(F.sum("w").alias("tw")).unionByName(
-        runs.groupBy(*KEY).agg(F.sum(F.col("w") * (F.col("py_hi") - F.col("py_lo") + 1)).alias("tw"))) \
-        .groupBy(*KEY).agg(F.sum("tw").alias("total_w"))
+    total = COV.coverage_runs(cur, grid, KEY).groupBy(*KEY).agg(
+        F.sum(F.col("w") * (F.col("px_to") - F.col("px_from") + 1)).alias("total_w"))
     out = (cur.select(*KEY).join(total, KEY, "left").join(clear_w, KEY, "left").join(scenes, KEY, "left"))
     frac = F.when(F.col("total_w") > 0, F.coalesce(F.col("clear_w"), F.lit(0.0)) / F.col("total_w"))
     return out.select(*KEY, F.coalesce("n_clear_scenes", F.lit(0)).cast("long").alias("n_clear_scenes"),

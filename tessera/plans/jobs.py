@@ -75,6 +75,13 @@ def zone_cell_weights(spark: SparkSession, root: str, collection: str = R.THERMA
     return w.select("zone_set", "zone_id", F.col("px").cast("long"), F.col("py").cast("long"), "w")
 
 
+def zone_cell_weights_canopy(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of every zone on the canopy grid, as runs of cells: its size follows the zones' perimeters."""
+    t = Tables(spark, root)
+    runs = COV.whole_runs(_zones(t, None), t.grid(R.CANOPY), M.KEY)
+    return runs.select("zone_set", "zone_id", "py", "px_from", "px_to", (F.col("px_to") - F.col("px_from") + 1).alias("n_cells"), "w")
+
+
 # --------------------------------------------------------------------------
 # Metrics
 # --------------------------------------------------------------------------
@@ -143,30 +150,24 @@ def temperature_all_seasons(spark: SparkSession, root: str, zone_set: str | None
     """Temperature and scene count for every supported year and season, per zone."""
     t = Tables(spark, root)
     cur = _zones(t, zone_set)
-    combos = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(s).alias("season"))
-                       for y in S.TEMPERATURE_YEARS for s in S.SEASONS])
-    # one "virtual set" per (set, year, season) so a single job covers all 16 combinations
-    params = (cur.select("zone_set").distinct().select("zone_set", F.explode(combos).alias("c"))
-              .select("zone_set", "c.year", "c.season")
-              .withColumn("vset", F.concat_ws("|", "zone_set", F.col("year").cast("string"), "season")))
-    vzones = cur.join(F.broadcast(params), "zone_set").withColumn("zone_set", F.col("vset"))
-    vparams = params.select(F.col("vset").alias("zone_set"), "year", "season")
-    bounds = Z.zone_set_bounds(cur).drop("n_zones")
-    vbounds = params.join(bounds, "zone_set").select(
-        F.col("vset").alias("zone_set"), "year", "season", "west", "south", "east", "north")
-    chosen = R.thermal_scenes_for_sets(vbounds, t.scenes)
-    counts = chosen.groupBy("zone_set").agg(F.count(F.lit(1)).alias("n_scenes"))
     grid = t.grid(R.THERMAL)
-    vz = vzones.select(*Z.ZONE_COLUMNS)
-    comp = M.thermal_composite(t.thermal_pixels, chosen, grid, M.grid_window(cur, grid))
-    wp = COV.weighted_pixels(vz, grid, M.KEY, comp, ["temperature_c"], shared=["zone_set"])
-    agg = wp.groupBy(*M.KEY).agg(
-        F.try_divide(F.sum(F.col("w") * F.col("temperature_c")), F.sum("w")).alias("temperature_c"))
-    out = (vz.select(*M.KEY, "zone_pos").join(agg, M.KEY, "left")
-           .join(vparams, "zone_set").join(counts, "zone_set", "left"))
-    return out.select("zone_id", "zone_pos", "year", "season",
-                      F.coalesce(F.col("n_scenes"), F.lit(0)).cast("long").alias("n_scenes"),
-                      "temperature_c")
+    seasons = [(y, s) for y in S.TEMPERATURE_YEARS for s in S.SEASONS]
+    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(y).alias("year"), F.lit(s).alias("season"))
+                                 for i, (y, s) in enumerate(seasons)])).alias("c")
+    # A composite for each set, year and season; their cells then stand side by side, so that zones are laid over them once.
+    sets = Z.zone_set_bounds(cur).select("*", wanted).select(
+        F.struct("zone_set", "c.i").alias("zone_set"), "c.year", "c.season", "west", "south", "east", "north")
+    chosen = R.thermal_scenes_for_sets(sets, t.scenes)
+    cells = M.thermal_composite(t.thermal_pixels, chosen, grid, M.grid_window(cur, grid))
+    names = [f"t{i}" for i in range(len(seasons))]
+    cells = cells.groupBy(F.col("zone_set.zone_set").alias("zone_set"), "px", "py").agg(
+        *(F.max(F.when(F.col("zone_set.i") == i, F.col("temperature_c"))).alias(n) for i, n in enumerate(names)))
+    means = M.zonal_means(cur, grid, cells, names, ["zone_set"])
+    counts = chosen.groupBy("zone_set.zone_set", "zone_set.i").agg(F.count("*").alias("n_scenes"))
+    rows = M.zone_rows(cur).join(means, M.KEY, "left").select(*M.KEY, "zone_pos", wanted, F.array(*names).alias("t"))
+    return rows.select("*", "c.*").join(counts, ["zone_set", "i"], "left").select(
+        "zone_id", "zone_pos", "year", "season", F.coalesce("n_scenes", F.lit(0).cast("long")).alias("n_scenes"),
+        F.get("t", "i").alias("temperature_c"))
 
 
 def check_result_shape(spark: SparkSession, root: str) -> DataFrame:

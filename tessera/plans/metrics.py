@@ -8,8 +8,8 @@ them before any Spark job runs, and apply them to every set.
 
 Plan shape (temperature, the largest): catalogue filter -> pixels of the
 chosen scenes (semi-join) -> per-cell composite (one shuffle by cell) ->
-coverage join with the zones' boundary cells and interior runs -> partial
-sums -> shuffle by zone -> left join to the zones.
+sums of blocks -> blocks inside the zones and cells at their outlines ->
+partial sums -> shuffle by zone -> left join to the zones.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
-from tessera.operators.coverage import cached_zone_edges, weighted_pixels
+from tessera.operators.coverage import cached_zone_boxes, zonal_sums
 from tessera.operators.zones import zone_areas, zone_set_bounds
 
 KEY = ["zone_set", "zone_id"]
@@ -73,9 +73,7 @@ def grid_window(cur: DataFrame, grid) -> tuple[int, int, int, int] | None:
     Used to add literal range predicates on px/py and the tile columns so the
     Parquet scan skips row groups outside the zones.
     """
-    e = cached_zone_edges(cur, grid, KEY)
-    row = e.agg(F.min(F.least("u1", "u2")), F.max(F.greatest("u1", "u2")),
-                F.min(F.least("v1", "v2")), F.max(F.greatest("v1", "v2"))).first()
+    row = cached_zone_boxes(cur, grid, KEY).agg(F.min("u_min"), F.max("u_max"), F.min("v_min"), F.max("v_max")).first()
     if row is None or row[0] is None:
         return None
     return R.grid_envelope(tuple(row))
@@ -105,6 +103,14 @@ def set_params_with_bounds(cur: DataFrame, params: DataFrame) -> DataFrame:
     return params.join(zone_set_bounds(cur).drop("n_zones"), "zone_set")
 
 
+def zonal_means(cur: DataFrame, grid, cells: DataFrame, columns: list[str], shared: list[str] | None = None) -> DataFrame:
+    """Per zone the coverage-weighted mean of each column over the cells where it isn't null."""
+    parts = cells.select(*(shared or []), "px", "py", *columns,
+                         *(F.when(F.col(c).isNotNull(), 1.0).alias(f"{c}_w") for c in columns))
+    sums = zonal_sums(cur, grid, KEY, parts, [*columns, *(f"{c}_w" for c in columns)], shared)
+    return sums.select(*KEY, *(F.try_divide(F.col(c), F.col(f"{c}_w")).alias(c) for c in columns))
+
+
 # --------------------------------------------------------------------------
 # Temperature
 # --------------------------------------------------------------------------
@@ -130,10 +136,7 @@ def temperature_for_sets(cur: DataFrame, scenes: DataFrame, thermal: DataFrame,
     if fail_when_empty:
         require_every_set(params, chosen, "mission-9 thermal scene")
     comp = thermal_composite(thermal, chosen, grid, grid_window(cur, grid))
-    wp = weighted_pixels(cur, grid, KEY, comp, ["temperature_c"], shared=["zone_set"])
-    agg = wp.groupBy(*KEY).agg(
-        F.try_divide(F.sum(F.col("w") * F.col("temperature_c")), F.sum("w")).alias("temperature_c"))
-    return zone_rows(cur).join(agg, KEY, "left")
+    return zone_rows(cur).join(zonal_means(cur, grid, comp, ["temperature_c"], ["zone_set"]), KEY, "left")
 
 
 def temperature_by_zone(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, grid, *,
@@ -163,12 +166,10 @@ def tree_coverage_for_sets(cur: DataFrame, scenes: DataFrame, canopy: DataFrame,
                            params: DataFrame, fail_when_empty: bool = True) -> DataFrame:
     """tree_coverage_m2 per zone for a per-set min_tree_height."""
     cells = canopy_cells_for_sets(cur, scenes, canopy, grid, fail_when_empty)
-    cells = cells.join(F.broadcast(params.select("zone_set", "min_tree_height")), "zone_set") \
-                 .where(F.col("height_m") >= F.col("min_tree_height"))
-    wp = weighted_pixels(cur, grid, KEY, cells, ["area_m2"], shared=["zone_set"])
-    agg = wp.groupBy(*KEY).agg(F.sum(F.col("w") * F.col("area_m2")).alias("tree_coverage_m2"))
-    return zone_rows(cur).join(agg, KEY, "left").withColumn(
-        "tree_coverage_m2", F.coalesce(F.col("tree_coverage_m2"), F.lit(0.0)))
+    cells = cells.join(params.select("zone_set", "min_tree_height"), "zone_set").where("height_m >= min_tree_height")
+    sums = zonal_sums(cur, grid, KEY, cells, ["area_m2"], ["zone_set"])
+    return zone_rows(cur).join(sums, KEY, "left").select(
+        *KEY, "zone_pos", F.coalesce("area_m2", F.lit(0.0)).alias("tree_coverage_m2"))
 
 
 def tree_coverage_by_zone(cur: DataFrame, scenes: DataFrame, canopy: DataFrame, grid, *,
@@ -183,10 +184,10 @@ def tree_coverage_by_threshold(cur: DataFrame, scenes: DataFrame, canopy: DataFr
     """Coverage for many thresholds with a single coverage join."""
     thresholds = list(thresholds)
     cells = canopy_cells_for_sets(cur, scenes, canopy, grid)
-    wp = weighted_pixels(cur, grid, KEY, cells, ["height_m", "area_m2"], shared=["zone_set"])
-    wa = F.col("w") * F.col("area_m2")
-    agg = wp.groupBy(*KEY).agg(F.array(*[
-        F.sum(F.when(F.col("height_m") >= t, wa).otherwise(F.lit(0.0))) for t in thresholds]).alias("v"))
+    reached = [F.when(F.col("height_m") >= t, F.col("area_m2")).otherwise(0.0).alias(f"v{i}") for i, t in enumerate(thresholds)]
+    names = [f"v{i}" for i in range(len(thresholds))]
+    sums = zonal_sums(cur, grid, KEY, cells.select("zone_set", "px", "py", *reached), names, ["zone_set"])
+    agg = sums.select(*KEY, F.array(*names).alias("v"))
     base = zone_rows(cur).join(agg, KEY, "left")
     out = base.select(*KEY, F.posexplode(F.coalesce(F.col("v"), F.array(*[F.lit(0.0)] * len(thresholds))))
                       .alias("i", "tree_coverage_m2"))
@@ -208,9 +209,7 @@ def built_sums_for_sets(cur: DataFrame, built: DataFrame, grid, epochs=R.EPOCHS)
     """Per zone: ``built_YYYY`` = sum(w * built_surface) for each epoch (null if no value)."""
     stack = R.built_stack(prune_to_window(valid_built(built), grid, grid_window(cur, grid)), epochs)
     cols = [f"built_{e}" for e in epochs]
-    wp = weighted_pixels(cur, grid, KEY, stack, cols)
-    agg = wp.groupBy(*KEY).agg(*[F.sum(F.col("w") * F.col(c)).alias(c) for c in cols])
-    return zone_rows(cur).join(agg, KEY, "left")
+    return zone_rows(cur).join(zonal_sums(cur, grid, KEY, stack, cols), KEY, "left")
 
 
 def urbanized_area_for_sets(cur: DataFrame, built: DataFrame, grid, params: DataFrame) -> DataFrame:
@@ -218,7 +217,7 @@ def urbanized_area_for_sets(cur: DataFrame, built: DataFrame, grid, params: Data
     years = sorted({r.year for r in params.select("year").distinct().collect()})
     sums = built_sums_for_sets(cur, built, grid, years)
     pick = F.coalesce(*[F.when(F.col("year") == y, F.col(f"built_{y}")) for y in years]) if years else F.lit(None)
-    return sums.join(F.broadcast(params.select("zone_set", "year")), "zone_set").select(
+    return sums.join(params.select("zone_set", "year"), "zone_set").select(
         *KEY, "zone_pos", pick.cast("double").alias("urbanized_area_m2"))
 
 

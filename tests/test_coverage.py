@@ -102,3 +102,54 @@ def test_weighted_pixels_use_runs_and_cells(spark):
     total = wp.agg(F.sum(F.col("w") * F.col("v"))).first()[0]
     assert abs(total - 40 * 30) < 1e-9
     assert wp.groupBy("px", "py").count().where("count > 1").count() == 0
+
+
+def _written_out(runs):
+    cells = {}
+    for r in runs:
+        for px in range(r.px_from, r.px_to + 1):
+            assert (r.zone_id, px, r.py) not in cells
+            cells[r.zone_id, px, r.py] = r.w
+    return cells
+
+
+def test_whole_runs_are_the_cells_of_zones_and_as_long_as_possible(spark):
+    grid = Grid("t", "LOCAL", 0.0, 0.0, 1.0, -1.0, 8)
+    zones = _zones_df(spark, _polygons(seed=3) | {"notch": [[[(0, 0), (30, 0), (30, 9), (16, 9), (16, 4.5), (15, 4.5), (15, 9), (0, 9)]]]})
+    runs = COV.whole_runs(zones, grid, KEY).collect()
+    cells = {(r.zone_id, r.px, r.py): r.w for r in COV.zone_cell_weights(zones, grid, KEY).collect()}
+    out = _written_out(runs)
+    assert out.keys() == cells.keys() and all(abs(out[k] - cells[k]) < 1e-6 for k in cells)
+    assert all(r.px_from == r.px_to for r in runs if r.w < 1)
+    whole = {(r.zone_id, r.py, r.px_from) for r in runs if r.w == 1}
+    assert not any((r.zone_id, r.py, r.px_to + 1) in whole for r in runs if r.w == 1)
+
+
+def test_runs_grow_with_the_perimeter(spark):
+    grid = Grid("t", "LOCAL", 0.0, 0.0, 1.0, -1.0, 256)
+    sizes = {f"s{n}": [[[(0.5, 0.5), (n + 0.5, 0.5), (n + 0.5, n + 0.5), (0.5, n + 0.5)]]] for n in (500, 2000)}
+    counts = {r.zone_id: r["count"] for r in COV.coverage_runs(_zones_df(spark, sizes), grid, KEY).groupBy("zone_id").count().collect()}
+    assert counts["s2000"] < 4.1 * counts["s500"] < 20 * 500
+
+
+def test_sums_through_blocks_equal_sums_over_cells(spark):
+    """Zones larger than the largest blocks, with holes, over pixels with gaps and nulls, per zone set."""
+    polys = {"big": [[[(-700.3, -650.2), (810.7, -600.1), (650.5, 900.4), (-500.2, 700.9)],
+                      [(-100.5, -100.5), (300.25, -90.0), (280.0, 310.5), (-90.0, 290.0)]]],
+             "small": [[[(3.2, 3.1), (9.7, 4.0), (5.0, 11.0)]]], "block": [[[(256, 256), (512, 256), (512, 512), (256, 512)]]],
+             "empty": [[[(5000, 5000), (5100, 5000), (5000, 5100)]]]}
+    grid = Grid("t", "LOCAL", 0.0, 0.0, 1.0, 1.0, 256)
+    zones = _zones_df(spark, polys)
+    pixels = spark.range(0, 1400 * 1400, numPartitions=8).select(
+        (F.col("id") % 1400 - 600).alias("px"), (F.floor(F.col("id") / 1400) - 600).alias("py")).where("(px * 7 + py) % 3 <> 0").select(
+        F.lit("s").alias("zone_set"), "px", "py", (F.col("px") * 0.5 + F.col("py")).alias("a"), F.when(F.col("px") < 0, 1.0).alias("b"))
+    weights = COV.zone_cell_weights(zones, grid, KEY)
+    want = {r.zone_id: r for r in weights.join(pixels, ["zone_set", "px", "py"]).groupBy("zone_id").agg(
+        F.sum(F.col("w") * F.col("a")).alias("a"), F.sum(F.col("w") * F.col("b")).alias("b"), F.count("*").alias("n")).collect()}
+    for shared in (None, ["zone_set"]):
+        got = {r.zone_id: r for r in COV.zonal_sums(zones, grid, KEY, pixels if shared else pixels.drop("zone_set"), ["a", "b"], shared).collect()}
+        assert got.keys() == want.keys() == {"big", "small", "block"}
+        for z, w in want.items():
+            assert abs(got[z].a - w.a) <= 1e-9 * max(1, w.n * 1000) and (got[z].b is w.b is None or abs(got[z].b - w.b) < 1e-6)
+    pairs = COV.weighted_pixels(zones, grid, KEY, pixels, ["a"], ["zone_set"]).groupBy("zone_id").count().collect()
+    assert {r.zone_id: r["count"] for r in pairs} == {z: w.n for z, w in want.items()}
