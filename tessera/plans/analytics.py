@@ -10,6 +10,7 @@ from tessera.functions import seasons as S
 from tessera.operators import coverage as COV
 from tessera.operators import raster as R
 from tessera.operators import zones as Z
+from tessera.operators.regions import cell_of, label_regions
 from tessera.plans import metrics as M
 from tessera.plans.jobs import DEFAULT_MIN_TREE_HEIGHT, DEFAULT_SEASON, DEFAULT_YEAR, _zones
 from tessera.sources.tables import Grid, Tables
@@ -43,6 +44,23 @@ def urbanized_area_growth(spark: SparkSession, root: str, from_year: int = 2000,
                        (F.col(f"built_{to_year}") - F.col(f"built_{from_year}")).alias("growth_m2"))
 
 
+def urban_footprints(spark: SparkSession, root: str, urban_m2: float = 2000.0) -> DataFrame:
+    """Contiguous built-up areas of every epoch, and how many of the epoch before each of them grew from.
+
+    A cell is urban from `urban_m2` of built surface on, by default a fifth of its 100 m square.
+    """
+    t = Tables(spark, root)
+    urban = M.valid_built(t.built_surface).where(F.col("epoch").isin(*R.EPOCHS) & (F.col("built_surface") >= urban_m2))
+    cells = urban.groupBy("epoch", "px", "py").agg(F.max("built_surface").alias("built_surface"))
+    cells = label_regions(cells, ["epoch"], t.grid(R.BUILT).tile_size)
+    past = Window.partitionBy("px", "py").orderBy("epoch")
+    before = F.when(F.lag("epoch").over(past) == F.col("epoch") - 5, F.lag("region").over(past))
+    found = cells.withColumn("before", before).groupBy("epoch", "region").agg(
+        F.count("*").alias("n_cells"), F.sum("built_surface").alias("built_m2"), F.count_distinct("before").alias("n_before"))
+    px, py = cell_of(F.col("region"))
+    return found.select("epoch", px.alias("first_px"), py.alias("first_py"), "n_cells", "built_m2", "n_before")
+
+
 def urbanization_year_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Zones per set and urbanisation epoch (never-urbanised zones as a null group)."""
     t = Tables(spark, root)

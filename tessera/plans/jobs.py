@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import coverage as COV
+from tessera.operators import overlaps
 from tessera.operators import raster as R
 from tessera.operators import zones as Z
 from tessera.plans import metrics as M
@@ -67,6 +68,11 @@ def zone_area_m2(spark: SparkSession, root: str) -> DataFrame:
     return Z.zone_area_m2(Tables(spark, root).zones)
 
 
+def zone_set_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Zones of different sets that overlap, with the shared area, to carry results from one zoning to another."""
+    return overlaps.zone_overlaps(_zones(Tables(spark, root), None))
+
+
 def zone_cell_weights(spark: SparkSession, root: str, collection: str = R.THERMAL) -> DataFrame:
     """Covered fraction of every grid cell each zone touches, on one raster grid."""
     t = Tables(spark, root)
