@@ -99,7 +99,17 @@ def temperature_by_zone(spark: SparkSession, root: str, zone_set: str | None = N
     t = Tables(spark, root)
     out = M.temperature_by_zone(_zones(t, zone_set), t.scenes, t.thermal_pixels, t.grid(R.THERMAL),
                                 year=year, season=season)
-    return out.select("zone_id", "zone_pos", in_unit("temperature_c"))
+    return out.select("zone_set", "zone_id", "zone_pos", in_unit("temperature_c"))
+
+
+def heat_island_by_zone(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, season: str = DEFAULT_SEASON,
+                        built_year: int = DEFAULT_BUILT_YEAR) -> DataFrame:
+    """How much hotter each zone's built-up ground is than its open ground in a season."""
+    M.check_temperature_params(year, season)
+    M.check_built_year(built_year)
+    t = Tables(spark, root)
+    return M.heat_islands(_zones(t, None), t.scenes, t.thermal_pixels, t.grid(R.THERMAL), t.built_surface, t.grid(R.BUILT),
+                          year=year, season=season, built_year=built_year)
 
 
 def tree_coverage_by_zone(spark: SparkSession, root: str, zone_set: str | None = None,
@@ -112,6 +122,14 @@ def tree_coverage_by_zone(spark: SparkSession, root: str, zone_set: str | None =
     return out.select("zone_id", "zone_pos", in_unit("tree_coverage_m2"))
 
 
+def tree_coverage_by_zone_sparse(spark: SparkSession, root: str, min_tree_height: int = DEFAULT_MIN_TREE_HEIGHT) -> DataFrame:
+    """Tree coverage per zone from a wide survey; what lies far from all zones is dropped while it is read."""
+    M.check_min_tree_height(min_tree_height)
+    t = Tables(spark, root)
+    out = M.tree_coverage_of_survey(_zones(t, None), t.canopy_survey, t.grid(R.CANOPY), min_tree_height=min_tree_height)
+    return out.select("zone_set", "zone_id", "zone_pos", in_unit("tree_coverage_m2"))
+
+
 def urbanized_area_by_zone(spark: SparkSession, root: str, zone_set: str | None = None,
                            year: int = DEFAULT_BUILT_YEAR) -> DataFrame:
     """Built-up surface (m^2) per zone in one epoch."""

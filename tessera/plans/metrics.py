@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
-from tessera.operators.coverage import cached_zone_boxes, zonal_sums
+from tessera.operators.coverage import block_levels, cached_zone_boxes, zonal_sums
 from tessera.operators.zones import zone_areas, zone_set_bounds
 
 KEY = ["zone_set", "zone_id"]
@@ -87,6 +87,44 @@ def prune_to_window(pixels: DataFrame, grid, window) -> DataFrame:
     return pixels.where(F.col("px").between(px0, px1) & F.col("py").between(py0, py1))
 
 
+#: Most blocks of cells, and most rectangles, that stand for the surroundings of all zones.
+MOST_BLOCKS, MOST_RECTANGLES = 4096, 24
+
+
+def near_zones(pixels: DataFrame, cur: DataFrame, grid) -> DataFrame:
+    """`pixels` without those in blocks of cells that no zone's box touches, dropped while they are read.
+
+    Blocks are as large as it takes to describe the zones by at most MOST_BLOCKS of them, so they may be
+    broadcast whatever the number of zones. A few rectangles around them reach the scan as plain ranges,
+    which spare it whole row groups.
+    """
+    boxes = cached_zone_boxes(cur, grid, KEY)
+    side = max(grid.tile_size, block_levels(boxes)[0])
+
+    def touched(low: str, high: str):
+        return F.explode(F.sequence(F.floor(F.col(low) / side), F.floor(F.col(high) / side)))
+    while True:
+        blocks = boxes.withColumn("bx", touched("u_min", "u_max")).select("bx", touched("v_min", "v_max").alias("by")).distinct()
+        found = [(r.bx, r.by) for r in blocks.limit(MOST_BLOCKS + 1).collect()]
+        if len(found) <= MOST_BLOCKS:
+            break
+        side *= 4
+    if not found:
+        return pixels.where(F.lit(False))
+    groups, wide = {b: [b] for b in found}, 1
+    while len(groups) > MOST_RECTANGLES:
+        groups, wide = {}, wide * 2
+        for bx, by in found:
+            groups.setdefault((bx // wide, by // wide), []).append((bx, by))
+    inside = F.lit(False)
+    for group in groups.values():
+        (x0, x1), (y0, y1) = ((min(side_), max(side_)) for side_ in zip(*group))
+        inside = inside | (F.col("px").between(x0 * side, (x1 + 1) * side - 1) & F.col("py").between(y0 * side, (y1 + 1) * side - 1))
+    near = pixels.sparkSession.createDataFrame(found, "_bx long, _by long")
+    here = (F.floor(F.col("px") / side) == F.col("_bx")) & (F.floor(F.col("py") / side) == F.col("_by"))
+    return pixels.where(inside).join(F.broadcast(near), here, "left_semi")
+
+
 def _semi_image_join(pixels: DataFrame, chosen: DataFrame) -> DataFrame:
     """Attach zone_set to pixels of the chosen (zone_set, image_id) pairs of the catalogue."""
     return pixels.join(chosen, "image_id")
@@ -146,6 +184,27 @@ def temperature_by_zone(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, g
     return out.orderBy("zone_set", "zone_pos")
 
 
+def heat_islands(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, grid, built: DataFrame, built_grid, *,
+                 year: int, season: str, built_year: int, urban_m2: float = 2000.0) -> DataFrame:
+    """Mean temperature of each zone's built-up and open ground, and the difference.
+
+    A thermal cell is built-up where the built-surface cell under its centre holds at least `urban_m2`,
+    and left out where that has no value.
+    """
+    check_temperature_params(year, season)
+    check_built_year(built_year)
+    fitting = (F.col("season") == season) & (F.col("season_year") == year) & F.col("in_window")
+    chosen = R.thermal_catalog(scenes).where(fitting).select("image_id", F.lit("all").alias("zone_set"))
+    cells = thermal_composite(thermal, chosen, grid, grid_window(cur, grid)).select("px", "py", "temperature_c")
+    surface = R.built_stack(valid_built(built), [built_year]).select(F.col("px").alias("bx"), F.col("py").alias("by"), F.col(f"built_{built_year}").alias("m2"))
+    cells = R.with_cell_under(cells, grid, built_grid, "bx", "by").join(surface, ["bx", "by"])
+    kinds = cells.select("px", "py", F.when(F.col("m2") >= urban_m2, F.col("temperature_c")).alias("built_c"),
+                         F.when(F.col("m2") < urban_m2, F.col("temperature_c")).alias("open_c"))
+    means = zonal_means(cur, grid, kinds, ["built_c", "open_c"])
+    return zone_rows(cur).join(means, KEY, "left").select(
+        *KEY, "zone_pos", "built_c", "open_c", (F.col("built_c") - F.col("open_c")).alias("difference_c"))
+
+
 # --------------------------------------------------------------------------
 # Tree coverage
 # --------------------------------------------------------------------------
@@ -157,7 +216,7 @@ def canopy_cells_for_sets(cur: DataFrame, scenes: DataFrame, canopy: DataFrame,
     chosen = R.canopy_images_for_sets(bounds, scenes)
     if fail_when_empty:
         require_every_set(bounds, chosen, "canopy image")
-    pix = prune_to_window(canopy, grid, grid_window(cur, grid)).select("image_id", "px", "py", "height_m")
+    pix = near_zones(canopy, cur, grid).select("image_id", "px", "py", "height_m")
     merged = R.canopy_max(_semi_image_join(pix, chosen), ["zone_set"])
     return merged.withColumn("area_m2", R.mercator_cell_area(grid, F.col("px"), F.col("py")))
 
@@ -179,6 +238,15 @@ def tree_coverage_by_zone(cur: DataFrame, scenes: DataFrame, canopy: DataFrame,
     return out.orderBy("zone_set", "zone_pos")
 
 
+def tree_coverage_of_survey(cur: DataFrame, survey: DataFrame, grid, *, min_tree_height: int) -> DataFrame:
+    """tree_coverage_m2 per zone from images that all take part, most of which may lie far from every zone."""
+    check_min_tree_height(min_tree_height)
+    cells = R.canopy_max(near_zones(survey, cur, grid), []).where(F.col("height_m") >= min_tree_height)
+    sums = zonal_sums(cur, grid, KEY, cells.select("px", "py", R.mercator_cell_area(grid, F.col("px"), F.col("py")).alias("area_m2")), ["area_m2"])
+    return zone_rows(cur).join(sums, KEY, "left").select(
+        *KEY, "zone_pos", F.coalesce("area_m2", F.lit(0.0)).alias("tree_coverage_m2")).orderBy("zone_set", "zone_pos")
+
+
 def tree_coverage_by_threshold(cur: DataFrame, scenes: DataFrame, canopy: DataFrame, grid,
                                thresholds=range(0, 41)) -> DataFrame:
     """Coverage for many thresholds with a single coverage join."""

@@ -16,6 +16,7 @@ from tessera.operators import raster as R
 from tessera.operators.memory import keep
 from tessera.operators.tables_io import upsert_versioned
 from tessera.plans import metrics as M
+from tessera.plans.jobs import UNITS, in_unit
 from tessera.sources import requests as Q
 from tessera.sources.tables import Tables
 
@@ -101,6 +102,92 @@ def answer_metric_requests(spark: SparkSession, root: str) -> DataFrame:
     return answer_requests(spark, root)[0]
 
 
+def restate_temperature_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature requests overtaken by scenes that arrived after them, with each zone's value then and now.
+
+    Both values come from one pass over the pixels: a cell has a mean over all its scenes and one over
+    those that were there when the request was submitted.
+    """
+    t = Tables(spark, root)
+    grid = t.grid(R.THERMAL)
+    req = Q.earliest_submissions(t.metric_requests).where("metric = 'temperature'")
+    ok = keep(req.join(Q.request_problems(t.metric_requests), "request_id", "left_anti").select(
+        "request_id", "client_id", "submitted_at", F.try_parse_json("parameters").alias("p")))
+    params = ok.select(F.col("request_id").alias("zone_set"), F.try_variant_get("p", "$.year", "double").cast("int").alias("year"),
+                       F.try_variant_get("p", "$.season", "string").alias("season"))
+    zones = keep(_request_zones(ok, t.metric_requests))
+    arrived = R.thermal_catalog(t.scenes).select("image_id", "ingested_at")
+    scenes = keep(M.thermal_selection(zones, t.scenes, params).join(arrived, "image_id").join(
+        ok.select(F.col("request_id").alias("zone_set"), "submitted_at"), "zone_set").select(
+        "zone_set", "image_id", (F.col("ingested_at") > F.col("submitted_at")).alias("late")))
+    overtaken = keep(scenes.where("late").groupBy("zone_set").agg(F.count("*").alias("n_late_scenes")))
+    cur = keep(zones.join(overtaken.select("zone_set"), "zone_set", "left_semi"))
+    pixels = M.prune_to_window(R.clear_thermal(t.thermal_pixels), grid, M.grid_window(cur, grid))
+    seen = pixels.select("image_id", "px", "py", "st_b10").join(scenes.join(overtaken, "zone_set", "left_semi"), "image_id")
+    once = seen.groupBy("zone_set", "px", "py", "image_id", "late").agg(F.max("st_b10").alias("st"))
+    cells = once.groupBy("zone_set", "px", "py").agg(
+        R.to_celsius(F.avg(F.when(~F.col("late"), F.col("st")))).alias("value_then"), R.to_celsius(F.avg("st")).alias("value_now"))
+    means = M.zonal_means(cur, grid, cells, ["value_then", "value_now"], ["zone_set"])
+    out = M.zone_rows(cur).join(means, M.KEY, "left").join(overtaken, "zone_set").withColumnRenamed("zone_set", "request_id")
+    return out.join(ok.select("request_id", "client_id"), "request_id").select(
+        "request_id", "client_id", "zone_id", "zone_pos", "n_late_scenes", "value_then", "value_now",
+        (F.col("value_now") - F.col("value_then")).alias("change_c"))
+
+
+#: What each metric's values are called.
+VALUE_COLUMNS = {"temperature": "temperature_c", "tree_coverage": "tree_coverage_m2", "urbanized_area": "urbanized_area_m2",
+                 "urbanization_year": "urbanization_year"}
+
+
+def deliveries(answers: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(results, withheld) for the requests that have `answers` (request_id, zone_id, metric, value).
+
+    results: request_id, client_id, metric, column_name, unit, zone_ids, values; both lists have an element
+    for each feature of the request's location, in its order, and a null answer stays a null element.
+    withheld: request_id, reason. A result is held back whole when an id has no answer or several, when an
+    answer's id is unknown, or when a value is infinite or no year that the metric may give.
+    """
+    asked = Q.earliest_submissions(requests).select("request_id", "client_id", "metric")
+    given = answers.groupBy("request_id", "zone_id").agg(F.count("*").alias("n"), F.first("value").alias("value"),
+                                                         F.max(F.abs("value")).alias("size"))
+    features = Q.parse_request_zones(requests).select("request_id", "zone_id", "zone_pos").join(
+        answers.select("request_id").distinct(), "request_id", "left_semi")
+    rows = features.join(given, ["request_id", "zone_id"], "full").join(asked, "request_id", "left")
+    year = F.col("metric") == "urbanization_year"
+    reason = (F.when(F.col("zone_pos").isNull(), "unknown_id").when(F.col("n").isNull(), "missing_id").when(F.col("n") > 1, "repeated_id")
+              .when(F.col("size") == float("inf"), "infinite_value")
+              .when(year & F.col("value").isNotNull() & ~F.col("value").isin(*map(float, R.EPOCHS)), "unsupported_year"))
+    lists = rows.withColumn("reason", reason).groupBy("request_id", "client_id", "metric").agg(
+        F.min("reason").alias("reason"), F.sort_array(F.collect_list(F.struct("zone_pos", "zone_id", "value"))).alias("rows"))
+    lists = keep(lists)
+
+    def of_metric(names: dict[str, str]):
+        return F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[F.col("metric")]
+    results = lists.where("reason is null").select(
+        "request_id", "client_id", "metric", of_metric(VALUE_COLUMNS).alias("column_name"),
+        of_metric({m: UNITS[c] for m, c in VALUE_COLUMNS.items()}).alias("unit"),
+        F.col("rows.zone_id").alias("zone_ids"), F.col("rows.value").alias("values"))
+    return results, lists.where("reason is not null").select("request_id", "reason")
+
+
+def publish_request_results(spark: SparkSession, root: str) -> DataFrame:
+    """Each answered request as one result: values in input order with column name, unit and nulls."""
+    return deliveries(answer_metric_requests(spark, root), Tables(spark, root).metric_requests)[0]
+
+
+def write_deliveries(results: DataFrame, withheld: DataFrame, path: str) -> None:
+    """Write one table per metric, a row per request and zone in input order, and the withheld requests with their reasons.
+
+    The value column has the metric's name for it and carries its unit in the metadata.
+    """
+    for metric, column in VALUE_COLUMNS.items():
+        rows = results.where(F.col("metric") == metric).select("request_id", "client_id", F.posexplode(F.arrays_zip("zone_ids", "values")).alias("zone_pos", "z"))
+        value = F.col("z.values").cast("int") if column == "urbanization_year" else F.col("z.values")
+        rows.select("request_id", "client_id", F.col("z.zone_ids").alias("zone_id"), "zone_pos", value.alias(column)).select(
+            "request_id", "client_id", "zone_id", "zone_pos", in_unit(column)).orderBy("request_id", "zone_pos").write.parquet(f"{path.rstrip('/')}/{metric}")
+    withheld.write.parquet(f"{path.rstrip('/')}/withheld")
+
+
 def write_answers(answers: DataFrame, rejections: DataFrame, path: str) -> None:
     """Answers partitioned by metric, rejections beside them (re-runs replace both)."""
     answers.write.mode("overwrite").partitionBy("metric").parquet(f"{path.rstrip('/')}/answers")

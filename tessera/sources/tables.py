@@ -72,6 +72,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pob15_64", T.IntegerType())]),
 }
 
+SCHEMAS["canopy_survey"] = SCHEMAS["canopy_pixels"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

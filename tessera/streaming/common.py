@@ -43,8 +43,8 @@ def batch_path(base: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None,
-                 skip: int | None = None) -> DataFrame:
-    """All committed batch folders below ``base`` (optionally only those before a batch id, or all but one)."""
+                 skip: int | None = None, last: bool = False) -> DataFrame:
+    """All committed batch folders below ``base`` (optionally only those before a batch id, all but one, or the last)."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
@@ -55,7 +55,8 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType, before: i
             bid = int(name.split("=", 1)[1])
             if (before is None or bid < before) and bid != skip and fs.exists(
                     spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                dirs.append(st.getPath().toString())
+                dirs.append((bid, st.getPath().toString()))
+    dirs = [path for _, path in sorted(dirs)][-1 if last else 0:]
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)

@@ -6,8 +6,9 @@ scene is known are validated (date, tile) and either accepted or
 quarantined, copies of rows accepted earlier are dropped, and rows of
 unknown scenes are carried forward as pending.  When the streams end,
 ``finish`` settles what is still pending: rows whose scene arrived are
-ingested, the rest are quarantined as unknown images.  Every output folder
-is keyed by batch id, so a replayed batch rewrites its own output.
+ingested, the rest are reported as unknown images.  They stay pending, so
+they are still accepted when their scene arrives after that.  Every output
+folder is keyed by batch id, so a replayed batch rewrites its own output.
 """
 
 from __future__ import annotations
@@ -48,8 +49,10 @@ def _settle(spark: SparkSession, base: str, rows: DataFrame, batch_id: int, tile
     j = j.withColumn("reason", reason)
     known = j.where(F.col("scene_on").isNotNull() | F.lit(final))
     write_batch(known.where(F.col("reason").isNull()).select(*PIXELS.fieldNames()), f"{base}/table", batch_id)
-    write_batch(known.where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames()),
-                f"{base}/quarantine", batch_id)
+    unknown = F.col("reason") == "unknown_image"
+    write_batch(known.where(F.col("reason").isNotNull() & ~unknown).select(*QUARANTINE.fieldNames()), f"{base}/quarantine", batch_id)
+    if final:
+        write_batch(known.where(unknown).select(*QUARANTINE.fieldNames()), f"{base}/unknown", batch_id)
     pending = j.where(F.col("scene_on").isNull() & ~F.lit(final)).select(*PIXELS.fieldNames())
     write_batch(pending, f"{base}/pending", batch_id)
 
@@ -93,6 +96,12 @@ def finish(spark: SparkSession, root: str, base: str) -> None:
     _settle(spark, base, pending, time.time_ns() // 1000, tile, final=True)
 
 
+def quarantined(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected rows with their reason, and those whose scene was unknown at the last `finish`."""
+    unknown = read_batches(spark, f"{base}/unknown", QUARANTINE, last=True)
+    return read_batches(spark, f"{base}/quarantine", QUARANTINE).unionByName(unknown)
+
+
 def stream_thermal_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingestion streams to the end and return the accepted table."""
     queries, base = run_thermal_stream(spark, root)

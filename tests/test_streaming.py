@@ -64,12 +64,30 @@ def test_thermal_stream_waits_for_late_scenes_and_resumes(spark, data_dir, tmp_p
     want = catalog.ingest_thermal_pixels(spark, root)
     cols = ["image_id", "px", "py", "acquired_on", "st_b10", "qa_pixel"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
-    q = TS.read_batches(spark, base + "/quarantine", TS.QUARANTINE)
+    q = TS.quarantined(spark, base)
     bq = catalog.split_thermal(pixels, scenes, 256)[1]
     assert sorted(q.select("image_id", "px", "py", "reason").collect()) == \
         sorted(bq.select("image_id", "px", "py", "reason").collect())
 
 
+def test_scene_that_arrives_after_the_end_releases_its_pixels(spark, data_dir, tmp_path):
+    from tessera.streaming import thermal_stream as TS
+    root, src, base = os.path.join(data_dir, "sf0.001"), str(tmp_path / "incoming"), str(tmp_path / "ingest")
+    scenes = spark.read.schema(SCHEMAS["scenes"]).parquet(os.path.join(root, "scenes.parquet"))
+    pixels = spark.read.schema(SCHEMAS["thermal_pixels"]).parquet(os.path.join(root, "thermal_pixels.parquet"))
+    first, late = [r.image_id for r in pixels.select("image_id").distinct().join(scenes, "image_id", "left_semi").orderBy("image_id").limit(2).collect()]
+    pixels.where(F.col("image_id").isin(first, late)).coalesce(1).write.parquet(src + "/thermal_pixels.parquet/part=1")
+    for part, image in ((1, first), (2, late)):
+        scenes.where(F.col("image_id") == image).coalesce(1).write.parquet(f"{src}/scenes.parquet/part={part}")
+        for query in TS.run_thermal_stream(spark, root, base=base, source_root=src)[0]:
+            query.awaitTermination()
+        TS.finish(spark, root, base)
+        accepted = TS.read_batches(spark, base + "/table", TS.PIXELS)
+        assert {r.image_id for r in accepted.select("image_id").distinct().collect()} == ({first} if part == 1 else {first, late})
+        assert (TS.quarantined(spark, base).where("reason = 'unknown_image'").count() > 0) == (part == 1)
+    assert accepted.count() == accepted.select(*TS.KEYS).distinct().count()
+
+
 def test_kept_frames_are_released_after_a_batch(spark):
     from tessera.operators.memory import keep, release_after
     with release_after():
