@@ -1,104 +1,145 @@
-"""Request parsing and validation, including the parameter and location cases to reject."""
+"""Requests put together at random from sound and broken pieces, and judged by the pieces used."""
 
 import datetime as dt
 import json
+import random
 
+from pyspark.sql import functions as F
+
+from tessera.functions.seasons import SEASONS, TEMPERATURE_YEARS
+from tessera.operators.raster import EPOCHS
 from tessera.sources import requests as Q
 from tessera.sources.tables import SCHEMAS
 
-T0 = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
-
-
-def _loc(features, crs="EPSG:3857"):
-    fc = {"type": "FeatureCollection", "features": features}
-    if crs is not None:
-        fc["crs"] = {"type": "name", "properties": {"name": crs}}
-    return json.dumps(fc)
-
-
-def _feat(fid, gtype="Polygon", props=None):
-    ring = [[20, 10], [260, 15], [240, 170], [20, 10]]
-    coords = [ring] if gtype == "Polygon" else [[ring]] if gtype == "MultiPolygon" else [1, 2]
-    f = {"type": "Feature", "geometry": {"type": gtype, "coordinates": coords}}
-    if fid is not None:
-        f["id"] = fid
-    if props is not None:
-        f["properties"] = props
-    return f
-
-
-GOOD = _loc([_feat("parcel-7", props={"owner": "parcel-7"}), _feat("market", "MultiPolygon")])
-# Made-up requests for the test: parameter and location variants, each with a known verdict.
-CASES = [
-    ("ok-t", "temperature", {"year": 2024, "season": "winter"}, GOOD, set()),
-    ("ok-t2", "temperature", {"year": 2024.0, "season": "summer"}, GOOD, set()),
-    ("t-none", "temperature", None, GOOD, {"bad_parameters"}),
-    ("t-2021", "temperature", {"year": 2021, "season": "winter"}, GOOD, {"bad_parameters"}),
-    ("t-monsoon", "temperature", {"year": 2024, "season": "monsoon"}, GOOD, {"bad_parameters"}),
-    ("t-Winter", "temperature", {"year": 2024, "season": "Winter"}, GOOD, {"bad_parameters"}),
-    ("t-extra", "temperature", {"year": 2024, "season": "winter", "x": 1}, GOOD, {"bad_parameters"}),
-    ("t-str", "temperature", {"year": "2024", "season": "winter"}, GOOD, {"bad_parameters"}),
-    ("ok-tree", "tree_coverage", {"min_tree_height": -3}, GOOD, set()),
-    ("tree-null", "tree_coverage", {"min_tree_height": None}, GOOD, {"bad_parameters"}),
-    ("tree-frac", "tree_coverage", {"min_tree_height": 2.5}, GOOD, {"bad_parameters"}),
-    ("tree-bool", "tree_coverage", {"min_tree_height": True}, GOOD, {"bad_parameters"}),
-    ("ok-area", "urbanized_area", {"year": 2020}, GOOD, set()),
-    ("area-2021", "urbanized_area", {"year": 2021}, GOOD, {"bad_parameters"}),
-    ("area-2030", "urbanized_area", {"year": 2030}, GOOD, {"bad_parameters"}),
-    ("ok-year", "urbanization_year", None, GOOD, set()),
-    ("ok-year2", "urbanization_year", {}, GOOD, set()),
-    ("year-extra", "urbanization_year", {"year": 2020}, GOOD, {"bad_parameters"}),
-    ("unknown", "Temperature", {"year": 2024, "season": "winter"}, GOOD, {"unknown_metric"}),
-    ("badjson", "urbanized_area", '{"year": 20', GOOD, {"bad_json"}),
-    ("badloc-json", "urbanization_year", None, '{"type": "FeatureCollection"', {"bad_json"}),
-    ("dup-ids", "urbanization_year", None, _loc([_feat("a"), _feat("a")]), {"bad_location"}),
-    ("int-id", "urbanization_year", None, _loc([_feat(5)]), {"bad_location"}),
-    ("no-id", "urbanization_year", None, _loc([_feat(None)]), {"bad_location"}),
-    ("point", "urbanization_year", None, _loc([_feat("p", "Point")]), {"bad_location"}),
-    ("no-crs", "urbanization_year", None, _loc([_feat("a")], crs=None), {"bad_location"}),
-    ("bad-crs", "urbanization_year", None, _loc([_feat("a")], crs="EPSG:2154"), {"bad_location"}),
-    ("short-vertex", "urbanization_year", None, GOOD.replace("[260, 15]", "[260]"), {"bad_location"}),
-    ("huge", "tree_coverage", {"min_tree_height": 10 ** 20}, GOOD, set()),
-    ("empty", "urbanization_year", None, _loc([]), {"bad_location"}),
-]
-
-
-def _requests(spark):
-    rows = []
-    for rid, metric, params, loc, _ in CASES:
-        ptxt = params if isinstance(params, str) else (None if params is None else json.dumps(params))
-        rows.append((rid, T0, "client", metric, ptxt, loc))
-    # a client retry: same id and payload, later submission
-    rows.append(("ok-t", T0 + dt.timedelta(hours=1), "client", "temperature",
-                 json.dumps({"year": 2024, "season": "winter"}), GOOD))
+START = dt.datetime(2023, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+#: For each metric its fields, with values that fit and values that don't.
+FIELDS = {
+    "temperature": {"year": ([*TEMPERATURE_YEARS, float(TEMPERATURE_YEARS[0])], [1999, 2026, "2023", None, 2023.5, True]),
+                    "season": (SEASONS, ["SPRING", "", 3, None, "spring "])},
+    "tree_coverage": {"min_tree_height": ([0, -12, 7.0, 10 ** 20], [0.1, "7", None, False, [7]])},
+    "urbanized_area": {"year": (EPOCHS, [1970, 2030, 1976, "2000", None])},
+    "urbanization_year": {},
+}
+
+
+def shape(rng, kind):
+    """A geometry of made-up coordinates, and its parts as rings of vertices."""
+    rings = [[[rng.randint(-99, 99) / 4, rng.randint(-99, 99) / 4] for _ in range(rng.randint(3, 6))] for _ in range(rng.randint(1, 2))]
+    if kind == "Polygon":
+        return {"type": kind, "coordinates": rings}, [rings]
+    if kind == "MultiPolygon":
+        return {"type": kind, "coordinates": [rings, rings[:1]]}, [rings, rings[:1]]
+    return {"type": kind, "coordinates": rings[0][0] if kind == "Point" else rings[0]}, []
+
+
+def location(rng):
+    """A sound FeatureCollection."""
+    features = []
+    for i in range(rng.randint(1, 5)):
+        feature = {"type": "Feature", "id": f"{rng.choice(['lot', 'Ü', ' '])}{i}", "geometry": shape(rng, rng.choice(["Polygon", "MultiPolygon"]))[0]}
+        features.append(feature | ({"properties": {"n": i, "ß": None}} if rng.random() < 0.5 else {}))
+    name = rng.choice(["EPSG:32614", "EPSG:4326", "EPSG:3857", "epsg:4326"])
+    return {"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": name}}, "features": features}
+
+
+def some(rng, place):
+    return rng.choice(place["features"])
+
+
+#: What makes a sound location unacceptable.
+DAMAGES = {
+    "no features": lambda rng, place: place["features"].clear(),
+    "not a collection": lambda rng, place: place.update(type="Feature"),
+    "no crs": lambda rng, place: place.pop("crs"),
+    "other crs": lambda rng, place: place["crs"]["properties"].update(name="EPSG:25832"),
+    "no id": lambda rng, place: some(rng, place).pop("id"),
+    "numeric id": lambda rng, place: some(rng, place).update(id=12),
+    "repeated id": lambda rng, place: place["features"].append(dict(some(rng, place))),
+    "point": lambda rng, place: some(rng, place).update(geometry=shape(rng, "Point")[0]),
+    "line": lambda rng, place: some(rng, place).update(geometry=shape(rng, "LineString")[0]),
+    "half a vertex": lambda rng, place: some(rng, place).update(geometry={"type": "Polygon", "coordinates": [[[1, 2], [3], [4, 5]]]}),
+}
+
+
+def parameters(rng, metric):
+    """Parameters as sent, and whether they fit the metric."""
+    fields = FIELDS[metric]
+    values = {name: rng.choice(fits) for name, (fits, _) in fields.items()}
+    fault = rng.choice(["none", "none", "value", "lacks", "extra", "absent"])
+    if fault == "extra":
+        return values | {"unit": 1}, False
+    if not fields:
+        return rng.choice([None, {}]), True
+    name = rng.choice(list(fields))
+    if fault == "value":
+        values[name] = rng.choice(fields[name][1])
+    elif fault == "lacks":
+        del values[name]
+    return None if fault == "absent" else values, fault == "none"
+
+
+def requests(seed, count=400):
+    """(row, problems) of made-up requests."""
+    rng, out = random.Random(seed), []
+    for i in range(count):
+        metric, place, problems = rng.choice(list(FIELDS)), location(rng), set()
+        sent, fits = parameters(rng, metric)
+        text = None if sent is None else json.dumps(sent)
+        if not fits:
+            problems.add("bad_parameters")
+        if rng.random() < 0.1:
+            metric, problems = metric.upper(), {"unknown_metric"}
+        if text and rng.random() < 0.1:
+            text, problems = rng.choice([text[:-1], "[]", "7"]), problems - {"bad_parameters"} | {"bad_json"}
+        where = None
+        if rng.random() < 0.4:
+            DAMAGES[rng.choice(list(DAMAGES))](rng, place)
+            problems.add("bad_location")
+        elif rng.random() < 0.1:
+            where, problems = json.dumps(place)[:-2], problems | {"bad_json"}
+        out.append(((f"r{i}", START + dt.timedelta(minutes=i), f"c{i % 7}", metric, text, where or json.dumps(place)), problems))
+    return out
+
+
+def frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["metric_requests"])
 
 
-def test_validation_problems(spark):
+def test_problems_follow_from_the_broken_pieces(spark):
+    made = requests(6)
+    got = {row[0]: set() for row, _ in made}
+    for r in Q.request_problems(frame(spark, [row for row, _ in made])).collect():
+        got[r.request_id].add(r.problem)
+    for row, want in made:
+        assert got[row[0]] == want, row
+    assert {p for _, want in made for p in want} == {"unknown_metric", "bad_json", "bad_parameters", "bad_location"}
+
+
+def test_zones_keep_ids_order_and_geometry(spark):
+    made = [row for row, want in requests(7, 60) if not want]
     got = {}
-    for r in Q.request_problems(_requests(spark)).collect():
-        got.setdefault(r.request_id, set()).add(r.problem)
-    for rid, _, _, _, want in CASES:
-        assert got.get(rid, set()) == want, rid
-
-
-def test_parse_request_zones(spark):
-    rows = {(r.request_id, r.zone_pos): r for r in Q.parse_request_zones(_requests(spark)).collect()}
-    z9 = rows[("ok-t", 0)]
-    assert z9.zone_id == "parcel-7" and z9.geom_type == "Polygon" and z9.crs == "EPSG:3857"
-    assert json.loads(z9.properties) == {"owner": "parcel-7"}
-    assert [(v.x, v.y) for v in z9.geometry[0][0]] == [(20.0, 10.0), (260.0, 15.0), (240.0, 170.0), (20.0, 10.0)]
-    a2 = rows[("ok-t", 1)]
-    assert a2.zone_id == "market" and a2.properties is None and len(a2.geometry) == 1
-    assert rows[("int-id", 0)].zone_id is None
-    assert rows[("point", 0)].geometry == []
-    assert ("badloc-json", 0) not in rows
-
-
-def test_earliest_submission_and_param_key(spark):
-    req = {r.request_id: r for r in Q.earliest_submissions(_requests(spark)).collect()}
-    assert req["ok-t"].submitted_at.replace(tzinfo=None) == T0.replace(tzinfo=None) and req["ok-t"].n_rows == 2
-    from pyspark.sql import functions as F
-    keys = spark.createDataFrame([('{"season": "winter", "year": 2024}',), (None,)], "p string") \
-        .select(Q.param_key(F.col("p")).alias("k")).collect()
-    assert [k.k for k in keys] == ['{"season":"winter","year":2024}', "{}"]
+    for r in Q.parse_request_zones(frame(spark, made)).orderBy("request_id", "zone_pos").collect():
+        got.setdefault(r.request_id, []).append(r)
+    assert len(got) == len(made) > 5
+    for request_id, *_, text in made:
+        place = json.loads(text)
+        assert [r.zone_pos for r in got[request_id]] == list(range(len(place["features"])))
+        for r, feature in zip(got[request_id], place["features"]):
+            kind, parts = feature["geometry"]["type"], feature["geometry"]["coordinates"]
+            assert (r.zone_id, r.geom_type, r.crs) == (feature["id"], kind, place["crs"]["properties"]["name"])
+            assert [[[[v.x, v.y] for v in ring] for ring in part] for part in r.geometry] == ([parts] if kind == "Polygon" else parts)
+            assert (r.properties and json.loads(r.properties)) == feature.get("properties")
+
+
+def test_retries_count_and_the_first_submission_stands(spark):
+    made = [row for row, _ in requests(8, 12)]
+    later = [(row[0], row[1] + dt.timedelta(days=n), *row[2:]) for n, row in enumerate(made)]
+    got = {r.request_id: (r.n_rows, r.minute) for r in Q.earliest_submissions(frame(spark, later[1:] + made)).select(
+        "request_id", "n_rows", F.unix_seconds("submitted_at").alias("minute")).collect()}
+    assert got == {row[0]: (1 + (n > 0), int(row[1].timestamp())) for n, row in enumerate(made)}
+
+
+def test_equal_parameters_have_one_key(spark):
+    texts = ['{"b": 1, "a": "x"}', '{ "a":"x","b":1 }', "{}", None]
+    keys = [r.k for r in spark.createDataFrame([(t,) for t in texts], "p string").select(Q.param_key(F.col("p")).alias("k")).collect()]
+    assert keys[0] == keys[1] == '{"a":"x","b":1}' and keys[2] == keys[3] == "{}"
