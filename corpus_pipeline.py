@@ -15,22 +15,37 @@ from tessera.llm.queries import documents
 from tessera.llm.token_counts import tokenizer_file
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row as `row_id`, written so that the numbers stay.
+
+    Stages that choose among documents go by it: ids may be null or repeated, and no text is lost by that.
+    """
+    return settle(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts, and texts without letters."""
+    """Drop documents without a language: null texts, and texts without letters.
+
+    Where no document has a language to learn from, all with letters stay.
+    """
     profiles = language.learn_profiles(language.held_out(docs.select("doc_id", "text", "lang")).where("not held_out"))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(F.col("text"), profiles)["lang_pred"] != "und")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = exact_dedup.exact_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of equal texts, the longest. Null texts count as empty."""
+    rows = numbered(docs)
+    kept = exact_dedup.exact_copies(rows.select(F.col("row_id").alias("doc_id"), "text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = simhash.near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies. Texts without words are near copies of each other."""
+    rows = numbered(docs)
+    kept = simhash.near_copies(rows.select(F.col("row_id").alias("doc_id"), "text")).where("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
