@@ -56,7 +56,12 @@ def scene_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def late_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Thermal scenes ingested after their season window closed."""
-    cat = R.thermal_catalog(Tables(spark, root).scenes, mission=None).where(F.col("in_window"))
+    return late_of(Tables(spark, root).scenes)
+
+
+def late_of(scenes: DataFrame) -> DataFrame:
+    """`late_scenes` of a scene catalogue; days count from the UTC midnight on which the window closes."""
+    cat = R.thermal_catalog(scenes, mission=None).where(F.col("in_window"))
     end = F.timestamp_seconds(F.unix_date(S.window_end(F.col("season_year"), F.col("season"))) * 86_400)
     late = cat.withColumn("window_end", end).where(F.col("ingested_at") >= F.col("window_end"))
     days = F.floor((F.unix_micros("ingested_at") - F.unix_micros("window_end")) / F.lit(86_400_000_000))

@@ -122,7 +122,7 @@ def near_zones(pixels: DataFrame, cur: DataFrame, grid) -> DataFrame:
         inside = inside | (F.col("px").between(x0 * side, (x1 + 1) * side - 1) & F.col("py").between(y0 * side, (y1 + 1) * side - 1))
     near = pixels.sparkSession.createDataFrame(found, "_bx long, _by long")
     here = (F.floor(F.col("px") / side) == F.col("_bx")) & (F.floor(F.col("py") / side) == F.col("_by"))
-    return pixels.where(inside).join(F.broadcast(near), here, "left_semi")
+    return prune_to_window(pixels, grid, grid_window(cur, grid)).where(inside).join(F.broadcast(near), here, "left_semi")
 
 
 def _semi_image_join(pixels: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -147,6 +147,7 @@ def deliveries(answers: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     withheld: request_id, reason. A result is held back whole when an id has no answer or several, when an
     answer's id is unknown, or when a value is infinite or no year that the metric may give.
     """
+    answers = keep(answers)
     asked = Q.earliest_submissions(requests).select("request_id", "client_id", "metric")
     given = answers.groupBy("request_id", "zone_id").agg(F.count("*").alias("n"), F.first("value").alias("value"),
                                                          F.max(F.abs("value")).alias("size"))
