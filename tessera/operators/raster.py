@@ -170,3 +170,17 @@ def grid_envelope(grid_geom_bounds) -> tuple:
     umin, umax, vmin, vmax = grid_geom_bounds
     return (int(math.floor(umin)) - 1, int(math.ceil(umax)) + 1,
             int(math.floor(vmin)) - 1, int(math.ceil(vmax)) + 1)
+
+
+#: Levels whose coarse cells lie within one tile of 256 cells, and the coarsest level of all.
+TILE_LEVEL, TOP_LEVEL = 8, 12
+
+
+def coarser(cells: DataFrame, levels, within: list[str]) -> DataFrame:
+    """epoch, level, cx, cy, n_cells, built_m2 of `cells` (epoch, cx, cy, n_cells, built_m2) summed up by 2^level in each direction.
+
+    `within` names columns by which `cells` are already dealt to tasks so that no coarse cell is torn apart.
+    """
+    each = cells.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+    place = [F.call_function("shiftright", F.col(c), F.col("level")).alias(c) for c in ("cx", "cy")]
+    return each.groupBy("epoch", *within, "level", *place).agg(F.sum("n_cells").alias("n_cells"), F.sum("built_m2").alias("built_m2")).drop(*within)

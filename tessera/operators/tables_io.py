@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
+
 SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -33,6 +35,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     writer.save(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to the shared scratch folder and read back: later steps don't repeat earlier ones."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from tessera.functions import crs as C
 from tessera.functions import seasons as S
 from tessera.operators import coverage as COV
+from tessera.operators import population
 from tessera.operators import raster as R
 from tessera.operators import zones as Z
+from tessera.operators.population import FULL_CELL_M2
 from tessera.operators.regions import cell_of, label_regions
+from tessera.operators.tables_io import overwrite_partitions
 from tessera.plans import metrics as M
-from tessera.plans.jobs import DEFAULT_MIN_TREE_HEIGHT, DEFAULT_SEASON, DEFAULT_YEAR, _zones
+from tessera.plans.jobs import DEFAULT_BUILT_YEAR, DEFAULT_MIN_TREE_HEIGHT, DEFAULT_SEASON, DEFAULT_YEAR, _zones
+from tessera.session import scratch_path
 from tessera.sources.tables import Grid, Tables
 
 KEY = M.KEY
@@ -212,3 +216,56 @@ def resample_canopy(spark: SparkSession, root: str, target: Grid | None = None,
     if box is not None:
         own = own & F.col("tx").between(box[0], box[1]) & F.col("ty").between(box[2], box[3])
     return cells.where(own).select("tx", "ty", "height_m")
+
+
+def built_surface_overviews(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Built surface summed up at levels 0 to 12, each with cells twice as wide, for maps and quick totals.
+
+    The table at `path` (by default a new folder of the shared scratch space) is partitioned by epoch
+    and level, so that one of them is read alone. Writing it again replaces its partitions. Cells
+    meet by tile in one shuffle, which serves all levels up to a whole tile; coarser ones start there.
+    """
+    schema = "epoch int, level int, cx long, cy long, n_cells long, built_m2 double"
+    path = path or scratch_path(spark, "built-overviews")
+    cells = Tables(spark, root).built_surface.where(F.col("epoch").isin(*R.EPOCHS) & F.col("built_surface").between(0, FULL_CELL_M2))
+    tile = ["tile_x", "tile_y"]
+    side = 1 << R.TILE_LEVEL
+    cells = cells.select("epoch", F.col("px").alias("cx"), F.col("py").alias("cy"), "built_surface",
+                         *(F.floor(F.col(c) / side).alias(t) for c, t in zip(("px", "py"), tile))).repartition("epoch", *tile)
+    cells = cells.groupBy("epoch", *tile, "cx", "cy").agg(F.max("built_surface").alias("built_m2")).withColumn("n_cells", F.lit(1).cast("long"))
+    overwrite_partitions(R.coarser(cells, range(R.TILE_LEVEL + 1), tile), path, ["epoch", "level"], sort_within=["cy", "cx"])
+    table = spark.read.schema(schema).parquet(path)
+    tiles = table.where(F.col("level") == R.TILE_LEVEL).drop("level")
+    above = R.coarser(tiles, range(1, R.TOP_LEVEL - R.TILE_LEVEL + 1), []).withColumn("level", F.col("level") + R.TILE_LEVEL)
+    overwrite_partitions(above, path, ["epoch", "level"], sort_within=["cy", "cx"])
+    return spark.read.schema(schema).parquet(path).select("epoch", "level", "cx", "cy", "n_cells", "built_m2")
+
+
+def tree_cooling_by_zone(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, season: str = DEFAULT_SEASON,
+                         min_tree_height: int = DEFAULT_MIN_TREE_HEIGHT) -> DataFrame:
+    """How much cooler each zone's ground is where trees stand."""
+    M.check_temperature_params(year, season)
+    M.check_min_tree_height(min_tree_height)
+    t = Tables(spark, root)
+    return M.tree_cooling(_zones(t, None), t.scenes, t.thermal_pixels, t.grid(R.THERMAL), t.canopy_pixels, t.grid(R.CANOPY),
+                          year=year, season=season, min_tree_height=min_tree_height)
+
+
+def population_grid(spark: SparkSession, root: str, year: int = DEFAULT_BUILT_YEAR) -> DataFrame:
+    """People per cell of built-up ground, for maps and for zones that hold no block's centre."""
+    M.check_built_year(year)
+    t = Tables(spark, root)
+    return population.population_grid(t.census_blocks, t.built_surface, t.grid(R.BUILT), year)
+
+
+def shade_and_heat_by_block(spark: SparkSession, root: str, radius_m: float = 300.0, min_tree_height: int = DEFAULT_MIN_TREE_HEIGHT,
+                            year: int = DEFAULT_YEAR, season: str = DEFAULT_SEASON) -> DataFrame:
+    """Tree area and surface temperature around every census block, to find who lives hot and without shade."""
+    M.check_temperature_params(year, season)
+    M.check_min_tree_height(min_tree_height)
+    if not 0 < radius_m <= 10_000:
+        raise ValueError(f"radius_m must be above 0 and at most 10000, got {radius_m!r}")
+    t = Tables(spark, root)
+    heat = M.season_composite(t.scenes, t.thermal_pixels, year, season)
+    return population.shade_and_heat(t.census_blocks, t.canopy_pixels, t.grid(R.CANOPY), heat, t.grid(R.THERMAL),
+                                     radius_m=radius_m, min_tree_height=min_tree_height)

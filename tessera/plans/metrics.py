@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
-from tessera.operators.coverage import block_levels, cached_zone_boxes, zonal_sums
+from tessera.operators.coverage import block_levels, cached_zone_boxes, weighted_pixels, zonal_sums
+from tessera.operators.memory import keep
 from tessera.operators.zones import zone_areas, zone_set_bounds
 
 KEY = ["zone_set", "zone_id"]
@@ -91,14 +92,16 @@ def prune_to_window(pixels: DataFrame, grid, window) -> DataFrame:
 MOST_BLOCKS, MOST_RECTANGLES = 4096, 24
 
 
-def near_zones(pixels: DataFrame, cur: DataFrame, grid) -> DataFrame:
+def near_zones(pixels: DataFrame, cur: DataFrame, grid, margin: int = 0) -> DataFrame:
     """`pixels` without those in blocks of cells that no zone's box touches, dropped while they are read.
 
+    Boxes grow by `margin` cells on each side.
+
     Blocks are as large as it takes to describe the zones by at most MOST_BLOCKS of them, so they may be
     broadcast whatever the number of zones. A few rectangles around them reach the scan as plain ranges,
     which spare it whole row groups.
     """
-    boxes = cached_zone_boxes(cur, grid, KEY)
+    boxes = cached_zone_boxes(cur, grid, KEY).select(*((F.col(c) + (margin if c.endswith("max") else -margin)).alias(c) for c in ("u_min", "u_max", "v_min", "v_max")))
     side = max(grid.tile_size, block_levels(boxes)[0])
 
     def touched(low: str, high: str):
@@ -122,7 +125,9 @@ def near_zones(pixels: DataFrame, cur: DataFrame, grid) -> DataFrame:
         inside = inside | (F.col("px").between(x0 * side, (x1 + 1) * side - 1) & F.col("py").between(y0 * side, (y1 + 1) * side - 1))
     near = pixels.sparkSession.createDataFrame(found, "_bx long, _by long")
     here = (F.floor(F.col("px") / side) == F.col("_bx")) & (F.floor(F.col("py") / side) == F.col("_by"))
-    return prune_to_window(pixels, grid, grid_window(cur, grid)).where(inside).join(F.broadcast(near), here, "left_semi")
+    px0, px1, py0, py1 = grid_window(cur, grid)
+    window = (px0 - margin, px1 + margin, py0 - margin, py1 + margin)
+    return prune_to_window(pixels, grid, window).where(inside).join(F.broadcast(near), here, "left_semi")
 
 
 def _semi_image_join(pixels: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -184,6 +189,13 @@ def temperature_by_zone(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, g
     return out.orderBy("zone_set", "zone_pos")
 
 
+def season_composite(scenes: DataFrame, thermal: DataFrame, year: int, season: str) -> DataFrame:
+    """px, py, temperature_c: mean clear temperature of each cell over all mission-9 scenes of a season."""
+    fitting = (F.col("season") == season) & (F.col("season_year") == year) & F.col("in_window")
+    chosen = R.thermal_catalog(scenes).where(fitting).select("image_id", F.lit("all").alias("zone_set"))
+    return thermal_composite(thermal, chosen).select("px", "py", "temperature_c")
+
+
 def heat_islands(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, grid, built: DataFrame, built_grid, *,
                  year: int, season: str, built_year: int, urban_m2: float = 2000.0) -> DataFrame:
     """Mean temperature of each zone's built-up and open ground, and the difference.
@@ -193,9 +205,7 @@ def heat_islands(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, grid, bu
     """
     check_temperature_params(year, season)
     check_built_year(built_year)
-    fitting = (F.col("season") == season) & (F.col("season_year") == year) & F.col("in_window")
-    chosen = R.thermal_catalog(scenes).where(fitting).select("image_id", F.lit("all").alias("zone_set"))
-    cells = thermal_composite(thermal, chosen, grid, grid_window(cur, grid)).select("px", "py", "temperature_c")
+    cells = season_composite(scenes, prune_to_window(thermal, grid, grid_window(cur, grid)), year, season)
     surface = R.built_stack(valid_built(built), [built_year]).select(F.col("px").alias("bx"), F.col("py").alias("by"), F.col(f"built_{built_year}").alias("m2"))
     cells = R.with_cell_under(cells, grid, built_grid, "bx", "by").join(surface, ["bx", "by"])
     kinds = cells.select("px", "py", F.when(F.col("m2") >= urban_m2, F.col("temperature_c")).alias("built_c"),
@@ -265,6 +275,39 @@ def tree_coverage_by_threshold(cur: DataFrame, scenes: DataFrame, canopy: DataFr
                       "tree_coverage_m2")
 
 
+#: Canopy cells around a zone that may lie in a thermal cell at its outline.
+CANOPY_MARGIN = 512
+
+
+def tree_cooling(cur: DataFrame, scenes: DataFrame, thermal: DataFrame, grid, canopy: DataFrame, canopy_grid, *,
+                 year: int, season: str, min_tree_height: int) -> DataFrame:
+    """Per zone the change of surface temperature from bare to fully covered ground, by weighted least squares.
+
+    A thermal cell's tree share is that of the canopy cells whose centres it holds. It weighs as much as
+    these cells and the zone's part of it. The slope is null where all shares are equal.
+    """
+    check_temperature_params(year, season)
+    check_min_tree_height(min_tree_height)
+    tall = R.valid_height(F.col("height_m")) & (F.col("height_m") >= min_tree_height)
+    trees = near_zones(canopy, cur, canopy_grid, CANOPY_MARGIN).groupBy("px", "py").agg(F.max(F.when(tall, 1).otherwise(0)).alias("tall"))
+    trees = R.with_cell_under(trees, canopy_grid, grid, "tx", "ty").groupBy(F.col("tx").alias("px"), F.col("ty").alias("py")).agg(
+        F.count("*").alias("n"), F.avg("tall").alias("share"))
+    heat = season_composite(scenes, prune_to_window(thermal, grid, grid_window(cur, grid)), year, season)
+    cells = weighted_pixels(cur, grid, KEY, heat.join(trees, ["px", "py"]), ["temperature_c", "share", "n"])
+    cells = keep(cells.select(*KEY, "temperature_c", "share", (F.col("w") * F.col("n")).alias("weight")))
+
+    def mean(column: str):
+        return (F.sum(F.col("weight") * F.col(column)) / F.sum("weight")).alias(f"mean_{column}")
+    means = cells.groupBy(*KEY).agg(F.count("*").alias("n_cells"), mean("share"), mean("temperature_c"),
+                                    (F.min("share") < F.max("share")).alias("varied"))
+    # Sums around the means keep their digits where shares hardly differ.
+    share, heat_off = F.col("share") - F.col("mean_share"), F.col("temperature_c") - F.col("mean_temperature_c")
+    slope = F.sum(F.col("weight") * share * heat_off) / F.sum(F.col("weight") * share * share)
+    slopes = cells.join(means.where("varied"), KEY).groupBy(*KEY).agg(slope.alias("slope_c"))
+    return zone_rows(cur).join(means, KEY, "left").join(slopes, KEY, "left").select(
+        *KEY, "zone_pos", F.coalesce("n_cells", F.lit(0).cast("long")).alias("n_cells"), "slope_c")
+
+
 # --------------------------------------------------------------------------
 # Built-up surface
 # --------------------------------------------------------------------------
