@@ -60,6 +60,9 @@ NAMES = {
 
 # Ways to refer to a licence: priority, keyword, and the words around its name.
 NOTICES = (
+    (4, "licen", "licen[sc]es? (?:is |are |type |name |id |identifier |expression |osi approved )?(?:the )?{name}"),
+    (4, "licen", "{name} (?:dual )?licen[sc]ed"),
+    (4, "terms", "(?:subject to|governed by|covered by|redistribute it and or modify it under|modify it under|used under) the terms (?:and conditions )?of (?:the |an? )?{name}"),
     (5, "spdx", "spdx license identifier {name}"),
     (4, "under", "(?:licen[sc]ed|released|distributed|published|available|provided|redistributed) (?:to you )?under (?:the )?(?:terms of )?(?:the |an? )?{name}"),
     (3, "licen", "{name} (?:open source )?(?:international |unported )?(?:public )?licen[sc]e"),
@@ -81,6 +84,31 @@ OTHERS = (
 )
 
 
+# Sentences of the licences' own texts and of the headers that they ask for: label, priority, keyword, expression.
+HEADERS = (
+    ("mit", 4, "permission notice", "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software"),
+    ("bsd", 4, "endorse", "neither the names? of (?:\\S+ ){1,12}nor the names of (?:its|the|their) contributors may be used to endorse or promote products"),
+    ("bsd", 4, "binary form", "redistributions in binary form must reproduce the above copyright notice this list of conditions"),
+    ("isc", 4, "without fee", "for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("apache", 4, "compliance", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("gpl", 4, "free software foundation", "general public license as published by the free software foundation"),
+    ("gpl", 4, "general public", "you should have received a copy of the gnu general public license along with"),
+    ("lgpl", 5, "lesser", "you should have received a copy of the gnu lesser general public license along with"),
+    ("agpl", 5, "affero", "you should have received a copy of the gnu affero general public license along with"),
+    ("mpl", 4, "source code form", "this source code form is subject to the terms of the mozilla public license"),
+    ("epl", 4, "accompanying materials", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("zlib", 4, "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("boost", 4, "accompanying", "boost software license version 1 0 see accompanying file"),
+    ("unlicense", 4, "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", 4, "extent possible", "to the extent possible under law (?:\\S+ ){1,20}waived all copyright and related or neighboring rights"),
+    ("ofl", 4, "font software", "this font software is licensed under the sil open font license"),
+    ("wtfpl", 4, "what the fuck", "you just do what the fuck you want to"),
+)
+
+# GNU licences by their short names with a version, as in "gplv3".
+SHORT = {"gpl": ("1", "2", "3"), "lgpl": ("2", "2 1", "3"), "agpl": ("1", "3")}
+
+
 @lru_cache(maxsize=1)
 def rules() -> tuple[tuple[str, str, int, str, str], ...]:
     """All rules (licence, label, priority, keyword, expression); versions come before the plain name.
@@ -95,7 +123,9 @@ def rules() -> tuple[tuple[str, str, int, str, str], ...]:
                 made.append((label, f"{label}-{version.replace(' ', '.')}", priority + 1, keyword, notice.format(name=said)))
             made.append((label, label, priority, keyword, notice.format(name=f"(?:{name})")))
         made += [(label, f"{label}-{version.replace(' ', '.')}", 4, "licen", f"(?:{name})(?: public)? licen[sc]e(?: version| v)? ?{version}") for version in versions]
-    return tuple(made) + tuple(("", *rule) for rule in OTHERS)
+    made += [(name, f"{name}-{version.replace(' ', '.')}", 3, f" {name}v{version}", f"{name}v{version}(?: 0)?(?: only| or later)?")
+             for name, versions in SHORT.items() for version in versions]
+    return tuple(made) + tuple(("", *rule) for rule in HEADERS + OTHERS)
 
 
 def words_of(text: Column) -> Column:
