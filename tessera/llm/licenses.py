@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import text_or_empty
-from tessera.llm.spans import places
+from tessera.llm.spans import bind, places, running
 
 #: Characters between words: ASCII but for letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -160,11 +160,20 @@ def detections(words: Column, low: Column) -> Column:
 def unsuppressed(found: Column) -> Column:
     """Without detections that lie within another one of the same or a higher priority.
 
-    Of equal intervals with equal priorities, the first label stays.
+    Of equal intervals with equal priorities, the first label stays. In order of start, longest
+    first, whatever covers a detection comes before it, so the farthest end so far tells.
     """
-    covers = lambda a, b: ((a["start"] <= b["start"]) & (a["end"] >= b["end"]) & (a["priority"] >= b["priority"])
-                           & ((a["end"] - a["start"] > b["end"] - b["start"]) | (a["priority"] > b["priority"]) | (a["label"] < b["label"])))
-    return F.filter(found, lambda b: ~F.exists(found, lambda a: covers(a, b)))
+    order = F.array_sort(F.array_distinct(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("low"), d["label"].alias("label")))))
+
+    def standing(all_: Column) -> Column:
+        levels = F.sequence(F.lit(1), -F.array_min(F.transform(all_, lambda d: d["low"])))
+        reach = F.transform(levels, lambda level: running(
+            F.transform(all_, lambda d: F.when(-d["low"] >= level, -d["back"]).otherwise(-1)), F.greatest))
+        return bind(reach, lambda far: F.filter(all_, lambda d, i: (i == 0) | (F.get(F.get(far, -d["low"] - 1), i - 1) < -d["back"])))
+
+    kept = F.when(F.size(found) > 1, bind(order, standing)).otherwise(order)
+    return F.transform(kept, lambda d: F.struct(d["start"].alias("start"), (-d["back"]).alias("end"), d["label"].alias("label"), (-d["low"]).alias("priority")))
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:

@@ -82,6 +82,8 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, most: float, steps: int =
                                low.alias("low"), high.alias("high"), off.alias("off")), "tilts")
         if (now.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
             break
+    else:
+        raise RuntimeError(f"tilts did not settle within {steps} steps")
     solved = now.select("source", F.round("tilt", 12).alias("tilt"))
     same = targets["source"].eqNullSafe(solved["source"])
     none = F.when(F.col("target") <= 0, F.lit(-1e9))

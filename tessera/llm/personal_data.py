@@ -9,11 +9,13 @@ data that the patterns usually surround. Everything here is made of DataFrame fu
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import settle, text_or_empty
-from tessera.llm.spans import bind, matches
+from tessera.llm.spans import below, bind, matches, running
 
 # Possessive quantifiers (++) and the look at the character before a match keep the time in
 # proportion to the text, however long its words; they do not change what is found.
@@ -111,20 +113,44 @@ def candidates(text: Column) -> Column:
     return F.when(text.rlike(MAY_SPELL), of(f"{SPELLED}|{NUMBERS}")).when(text.rlike("[0-9]"), of(NUMBERS))
 
 
+def veiled(found: Column, secret: str) -> Column:
+    """`found` with hashes, which `secret` goes into, for what the texts say: the `instance` and its `patterns`.
+
+    A pattern is the two words before (one at a text's start) or the words on either side, of which
+    one may be missing. What is written to shared folders holds no personal data in this form.
+    """
+    veil = lambda said: F.sha2(F.concat(F.lit(secret), said), 256)
+
+    def patterns(s: Column) -> Column:
+        return F.transform(F.array_compact(F.array(
+            F.when(s["before"] != "", F.concat(F.lit("<"), s["before"])),
+            F.when(F.concat(s["before"], s["after"]) != "", F.concat_ws(" _ ", F.regexp_extract(s["before"], r"(\S+)$", 1), s["after"])))), veil)
+
+    return F.transform(found, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                                                 veil(s["match"]).alias("instance"), patterns(s).alias("patterns")))
+
+
+def apart(found: Column, others: Column) -> Column:
+    """Those of `found` that overlap none of `others`."""
+    def free(order: Column) -> Column:
+        parts = F.struct(F.transform(order, lambda s: s["start"]).alias("starts"), running(F.transform(order, lambda s: s["end"]), F.greatest).alias("reach"))
+        return bind(parts, lambda p: F.filter(found, lambda c: ~F.coalesce(
+            F.get(p["reach"], below(p["starts"], c["end"]) - 1) > c["start"], F.lit(False))))
+
+    order = F.array_sort(F.transform(others, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.when(F.size(others) > 0, bind(order, free)).otherwise(found)
+
+
 def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE, doubt: float = DOUBT) -> DataFrame:
     """(row, kind, start, end) of the candidates in `found` that their surroundings give away.
 
-    `found` has a row for each seed and candidate: row, kind (null: candidate), start, end, match,
-    before, after. A pattern is the two words before (one at a text's start) or the words on either
-    side, of which one may be missing. Its score for a kind is the trusted share of its distinct
+    `found` has a row for each seed and candidate: row, kind (null: candidate), start, end, instance
+    and patterns, as `veiled` gives them. A pattern's score for a kind is the trusted share of its distinct
     instances, where those not trusted yet, and one more, count as `doubt` each; it counts from
     `support` trusted instances on. An instance's score is the chance that one of its patterns is
     right. From `confidence` on it is trusted like a seed, and may make further patterns count.
     """
-    sides = F.array_compact(F.array(
-        F.when(F.col("before") != "", F.concat(F.lit("<"), "before")),
-        F.when(F.concat("before", "after") != "", F.concat_ws(" _ ", F.regexp_extract("before", r"(\S+)$", 1), "after"))))
-    edges = settle(found.select("kind", F.sha2("match", 256).alias("instance"), F.explode(sides).alias("pattern")).distinct(), "patterns")
+    edges = settle(found.select("kind", "instance", F.explode("patterns").alias("pattern")).distinct(), "patterns")
     trusted = settle(edges.where("kind is not null").select("instance", "kind").distinct(), "trusted")
     # A pattern with fewer instances than `support` can never count.
     total = edges.groupBy("pattern").agg(F.countDistinct("instance").alias("all")).where(F.col("all") >= support)
@@ -143,7 +169,7 @@ def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFI
         if new.isEmpty():
             break
         trusted = trusted.union(new)
-    places = found.where("kind is null").withColumn("instance", F.sha2("match", 256)).drop("kind")
+    places = found.where("kind is null").drop("kind")
     return places.join(best, "instance").select("row", "kind", "start", "end")
 
 
@@ -154,13 +180,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     start, then kind. A null text counts as empty, and repeated rows each keep their own result.
     """
     text = text_or_empty(F.col("text"))
+    secret = uuid4().hex
     rows = settle(docs.select("doc_id", "text").where("text is not null").select(
-        "doc_id", seeds(text).alias("seeds"), candidates(text).alias("candidates"))
+        "doc_id", veiled(seeds(text), secret).alias("seeds"), veiled(candidates(text), secret).alias("candidates"))
         .union(docs.where("text is null").select("doc_id", F.lit(None), F.lit(None)))
         .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     order = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
-    inside = lambda c: F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    other = F.filter("candidates", lambda c: ~F.coalesce(inside(c), F.lit(False)))
+    other = F.when(F.size("candidates") > 0, apart(F.col("candidates"), F.col("seeds")))
     found = rows.select("row", F.inline(F.concat(F.coalesce("seeds", F.array()), F.coalesce(other, F.array()))))
     more = discover(found).groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
     base = order(F.coalesce("seeds", F.array().cast(rows.schema["seeds"].dataType)))
