@@ -23,6 +23,8 @@ from tessera.llm.common import components, settle
 SEED = 42
 #: Shingles whose bits are counted at once.
 CHUNK = 50_000
+#: Into how many parts the fingerprints of one component are dealt.
+CELLS = 32
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -123,9 +125,12 @@ def near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFra
     prints = settle(fingerprints(docs, shingle), "fingerprints")
     kinds = prints.groupBy(F.col("fingerprint").alias("id")).agg(F.min("doc_id").alias("least"))
     member = components(linked_fingerprints(kinds.select("id"), distance))
-    groups = kinds.join(member, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(least, "component").select(F.col("id").alias("fingerprint"), "component_id")
+    linked = kinds.join(member, "id")
+    # A component may hold a large part of all fingerprints, so these are dealt into cells before they learn its name.
+    cells = F.explode(F.sequence(F.lit(0), F.lit(CELLS - 1)))
+    least = linked.groupBy("component").agg(F.min("least").alias("component_id")).withColumn("cell", cells)
+    named = (linked.withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(CELLS)).cast("int")).join(least, ["component", "cell"]).select("id", "component_id")
+             .union(kinds.join(member, "id", "left_anti").select("id", "least"))).withColumnRenamed("id", "fingerprint")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
