@@ -153,3 +153,13 @@ def test_sums_through_blocks_equal_sums_over_cells(spark):
             assert abs(got[z].a - w.a) <= 1e-9 * max(1, w.n * 1000) and (got[z].b is w.b is None or abs(got[z].b - w.b) < 1e-6)
     pairs = COV.weighted_pixels(zones, grid, KEY, pixels, ["a"], ["zone_set"]).groupBy("zone_id").count().collect()
     assert {r.zone_id: r["count"] for r in pairs} == {z: w.n for z, w in want.items()}
+
+
+def test_wide_zones_are_neither_broadcast_nor_planned_again(spark):
+    side = COV.BOX_BLOCKS * COV.FINER * 2
+    zones = _zones_df(spark, {"wide": [[[(0, 0), (side, 0), (side, side), (0, side)]]]})
+    pixels = spark.range(50).select((F.col("id") * 37).alias("px"), (F.col("id") * 53).alias("py"), F.lit(2.0).alias("v"))
+    sums = COV.zonal_sums(zones, Grid("local", "LOCAL", 0, 0, 1, 1), KEY, pixels, ["v"])
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "InMemoryRelation" not in plan
+    assert sums.first().v == 100
