@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import raster as R
-from tessera.operators.memory import keep
-from tessera.operators.tables_io import upsert_versioned
+from tessera.operators.tables_io import stored, upsert_versioned
 from tessera.plans import metrics as M
 from tessera.plans.jobs import UNITS, in_unit
 from tessera.sources import requests as Q
@@ -34,18 +33,19 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     """(answers, rejections) for every request in ``requests`` (default: the table)."""
     t = Tables(spark, root)
     requests = t.metric_requests if requests is None else requests
-    req = keep(Q.earliest_submissions(requests))
     problems = Q.request_problems(requests)
-    first_problem = problems.groupBy("request_id").agg(F.min("problem").alias("reason"))
-    ok = req.join(first_problem, "request_id", "left_anti")
+    first_problem = stored(problems.groupBy("request_id").agg(F.min("problem").alias("reason")), "problems")
+    ok = stored(Q.earliest_submissions(requests).select("request_id", "metric", "parameters").join(
+        first_problem, "request_id", "left_anti"), "accepted")
     params = ok.select("request_id", "metric", F.try_parse_json("parameters").alias("p"))
-    zones = keep(_request_zones(ok, requests))
+    metrics = ok.select(F.col("request_id").alias("zone_set"), "metric")
+    zones = stored(_request_zones(ok, requests).join(metrics, "zone_set"), "zones")
 
     def sets(metric):
         return params.where(F.col("metric") == metric).select(F.col("request_id").alias("zone_set"), "p")
 
     def zones_of(metric):
-        return zones.join(sets(metric).select("zone_set"), "zone_set")
+        return zones.where(F.col("metric") == metric).drop("metric")
 
     answers = []
     rejected = [first_problem]
@@ -53,7 +53,7 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     tp = sets("temperature").select(
         "zone_set", F.try_variant_get("p", "$.year", "double").cast("int").alias("year"),
         F.try_variant_get("p", "$.season", "string").alias("season"))
-    tz = keep(zones_of("temperature"))
+    tz = zones_of("temperature")
     tgrid = t.grid(R.THERMAL)
     chosen = M.thermal_selection(tz, t.scenes, tp)
     no_scene = tp.select("zone_set").join(chosen.select("zone_set").distinct(), "zone_set", "left_anti")
@@ -65,7 +65,7 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     # tree coverage: requests without a canopy image meeting their box are rejected
     cp = sets("tree_coverage").select(
         "zone_set", F.try_variant_get("p", "$.min_tree_height", "double").alias("min_tree_height"))
-    cz = keep(zones_of("tree_coverage"))
+    cz = zones_of("tree_coverage")
     bounds = M.zone_set_bounds(cz).drop("n_zones")
     images = R.canopy_images_for_sets(bounds, t.scenes)
     no_image = cp.select("zone_set").join(images.select("zone_set").distinct(), "zone_set", "left_anti")
@@ -77,16 +77,18 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     # built-up area for the requested epoch
     ap = sets("urbanized_area").select(
         "zone_set", F.try_variant_get("p", "$.year", "double").cast("int").alias("year"))
-    az = keep(zones_of("urbanized_area"))
+    az = zones_of("urbanized_area")
     bgrid = t.grid(R.BUILT)
     if ap.limit(1).count():
         area = M.urbanized_area_for_sets(az, t.built_surface, bgrid, ap)
         answers.append(area.select("zone_set", "zone_id", "zone_pos", F.lit("urbanized_area").alias("metric"),
                                    F.col("urbanized_area_m2").alias("value")))
-    yz = keep(zones_of("urbanization_year"))
+    yz = zones_of("urbanization_year")
     year = M.urbanization_year_for_sets(yz, t.built_surface, bgrid)
     answers.append(year.select("zone_set", "zone_id", "zone_pos", F.lit("urbanization_year").alias("metric"),
                                F.col("urbanization_year").cast("double").alias("value")))
+    # One metric after the other, so that no plan holds them all.
+    answers = [stored(a, "answers") for a in answers]
     out = answers[0]
     for a in answers[1:]:
         out = out.unionByName(a)
@@ -111,17 +113,18 @@ def restate_temperature_answers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     grid = t.grid(R.THERMAL)
     req = Q.earliest_submissions(t.metric_requests).where("metric = 'temperature'")
-    ok = keep(req.join(Q.request_problems(t.metric_requests), "request_id", "left_anti").select(
-        "request_id", "client_id", "submitted_at", F.try_parse_json("parameters").alias("p")))
-    params = ok.select(F.col("request_id").alias("zone_set"), F.try_variant_get("p", "$.year", "double").cast("int").alias("year"),
-                       F.try_variant_get("p", "$.season", "string").alias("season"))
-    zones = keep(_request_zones(ok, t.metric_requests))
+    ok = stored(req.join(Q.request_problems(t.metric_requests), "request_id", "left_anti").select(
+        "request_id", "client_id", "submitted_at", "parameters"), "accepted")
+    p = F.try_parse_json("parameters")
+    params = ok.select(F.col("request_id").alias("zone_set"), F.try_variant_get(p, "$.year", "double").cast("int").alias("year"),
+                       F.try_variant_get(p, "$.season", "string").alias("season"))
+    zones = stored(_request_zones(ok, t.metric_requests), "zones")
     arrived = R.thermal_catalog(t.scenes).select("image_id", "ingested_at")
-    scenes = keep(M.thermal_selection(zones, t.scenes, params).join(arrived, "image_id").join(
+    scenes = stored(M.thermal_selection(zones, t.scenes, params).join(arrived, "image_id").join(
         ok.select(F.col("request_id").alias("zone_set"), "submitted_at"), "zone_set").select(
-        "zone_set", "image_id", (F.col("ingested_at") > F.col("submitted_at")).alias("late")))
-    overtaken = keep(scenes.where("late").groupBy("zone_set").agg(F.count("*").alias("n_late_scenes")))
-    cur = keep(zones.join(overtaken.select("zone_set"), "zone_set", "left_semi"))
+        "zone_set", "image_id", (F.col("ingested_at") > F.col("submitted_at")).alias("late")), "scenes")
+    overtaken = stored(scenes.where("late").groupBy("zone_set").agg(F.count("*").alias("n_late_scenes")), "overtaken")
+    cur = stored(zones.join(overtaken.select("zone_set"), "zone_set", "left_semi"), "zones")
     pixels = M.prune_to_window(R.clear_thermal(t.thermal_pixels), grid, M.grid_window(cur, grid))
     seen = pixels.select("image_id", "px", "py", "st_b10").join(scenes.join(overtaken, "zone_set", "left_semi"), "image_id")
     once = seen.groupBy("zone_set", "px", "py", "image_id", "late").agg(F.max("st_b10").alias("st"))
@@ -147,7 +150,7 @@ def deliveries(answers: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     withheld: request_id, reason. A result is held back whole when an id has no answer or several, when an
     answer's id is unknown, or when a value is infinite or no year that the metric may give.
     """
-    answers = keep(answers)
+    answers = stored(answers, "answers")
     asked = Q.earliest_submissions(requests).select("request_id", "client_id", "metric")
     given = answers.groupBy("request_id", "zone_id").agg(F.count("*").alias("n"), F.first("value").alias("value"),
                                                          F.max(F.abs("value")).alias("size"))
@@ -160,7 +163,7 @@ def deliveries(answers: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
               .when(year & F.col("value").isNotNull() & ~F.col("value").isin(*map(float, R.EPOCHS)), "unsupported_year"))
     lists = rows.withColumn("reason", reason).groupBy("request_id", "client_id", "metric").agg(
         F.min("reason").alias("reason"), F.sort_array(F.collect_list(F.struct("zone_pos", "zone_id", "value"))).alias("rows"))
-    lists = keep(lists)
+    lists = stored(lists, "results")
 
     def of_metric(names: dict[str, str]):
         return F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[F.col("metric")]

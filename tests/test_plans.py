@@ -23,3 +23,9 @@ def test_top_k_keeps_a_partial_limit_before_the_shuffle(spark, data_dir):
     df = analytics.hottest_zones(spark, os.path.join(data_dir, "sf0.001"))
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_answers_to_requests_do_not_carry_the_plans_behind_them(spark, data_dir):
+    from tessera.plans import service
+    plan = _plan(service.merge_zone_results(spark, os.path.join(data_dir, "sf0.001")))
+    assert "InMemoryRelation" not in plan and len(plan) < 50_000
