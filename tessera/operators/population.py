@@ -17,6 +17,8 @@ from tessera.operators.tables_io import stored
 FULL_CELL_M2 = 10_000.0
 #: Canopy cells of a row that share one number, a bit for each.
 BITS = 64
+#: Cells along a side of the squares through which blocks find the trees around them, a multiple of BITS.
+TILE = 512
 
 
 def population_grid(census: DataFrame, built: DataFrame, grid, year: int) -> DataFrame:
@@ -56,6 +58,9 @@ def trees_around(blocks: DataFrame, canopy: DataFrame, grid, radius_m: float, mi
     seg = F.floor(F.col("px") / BITS)
     tall = canopy.where(R.valid_height(F.col("height_m")) & (F.col("height_m") >= min_tree_height))
     bits = tall.groupBy("py", seg.alias("seg")).agg(F.bit_or(_shift("shiftleft", F.lit(1).cast("long"), F.col("px") - seg * BITS)).alias("bits"))
+    _, row_phi = C.merc_inverse(F.lit(0.0), F.lit(grid.y0) + (F.col("py") + 0.5) * F.lit(grid.dy))
+    bits = bits.select("*", F.floor(F.col("seg") * BITS / TILE).alias("tx"), F.floor(F.col("py") / TILE).alias("ty"), row_phi.alias("row_phi"),
+                       R.mercator_cell_area(grid, F.lit(0), F.col("py")).alias("cell_m2"))
 
     angle, flattest = radius_m / MEAN_EARTH_RADIUS_M, math.radians(89.9)
 
@@ -66,27 +71,31 @@ def trees_around(blocks: DataFrame, canopy: DataFrame, grid, radius_m: float, mi
     def column_at(lam: Column) -> Column:
         return (lam * WGS84_A - grid.x0) / grid.dx - 0.5
 
-    def whole(first: Column, last: Column) -> Column:
-        return F.explode(F.when(first <= last, F.sequence(first, last)))
+    def tiles(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / TILE), F.floor(last / TILE)))
     at = blocks.select("block_id", F.radians("lon").alias("lam"), F.radians("lat").alias("phi"))
     ends = [row_at(F.col("phi") + side) for side in (angle, -angle)]
-    rows = at.select("*", whole(F.ceil(F.least(*ends)), F.floor(F.greatest(*ends))).alias("py"))
-    _, phi = C.merc_inverse(F.lit(0.0), F.lit(grid.y0) + (F.col("py") + 0.5) * F.lit(grid.dy))
-    rows = rows.withColumn("row_phi", phi)
-    room = (math.sin(angle / 2) ** 2 - F.pow(F.sin((F.col("row_phi") - F.col("phi")) / 2), 2)) / (F.cos("row_phi") * F.cos("phi"))
-    rows = rows.withColumn("room", room).where("room >= 0").withColumn("half", 2 * F.asin(F.sqrt(F.least("room", F.lit(1.0)))))
-    runs = rows.select("block_id", "py", F.ceil(column_at(F.col("lam") - F.col("half"))).alias("first"), F.floor(column_at(F.col("lam") + F.col("half"))).alias("last"))
+    widest = F.when(F.abs("phi") + angle < math.pi / 2, F.asin(F.least(math.sin(angle) / F.cos("phi"), F.lit(1.0)))).otherwise(math.pi)
+    boxes = at.select("*", F.ceil(F.least(*ends)).alias("top"), F.floor(F.greatest(*ends)).alias("bottom"),
+                      (F.floor(column_at(F.col("lam") - widest)) - 1).alias("left"), (F.ceil(column_at(F.col("lam") + widest)) + 1).alias("right"))
     # What reaches past longitude 180 goes on at the other end of the row.
     around = round(2 * math.pi * WGS84_A / grid.dx)
     west = math.ceil((-math.pi * WGS84_A - grid.x0) / grid.dx - 0.5)
-    turns = F.array_compact(F.array(F.lit(0), F.when(F.col("first") < west, around), F.when(F.col("last") >= west + around, -around)))
-    runs = runs.withColumn("turn", F.explode(turns)).select("block_id", "py", *((F.col(c) + F.col("turn")).alias(c) for c in ("first", "last")))
-    runs = runs.select("*", whole(F.floor(F.col("first") / BITS), F.floor(F.col("last") / BITS)).alias("seg"))
-    low = F.greatest(F.col("first") - F.col("seg") * BITS, F.lit(0))
-    high = F.least(F.col("last") - F.col("seg") * BITS, F.lit(BITS - 1))
+
+    def turns(first: str, last: str) -> Column:
+        return F.array_compact(F.array(F.lit(0), F.when(F.col(first) < west, around), F.when(F.col(last) >= west + around, -around)))
+    boxes = boxes.where("top <= bottom").withColumn("turn", F.explode(turns("left", "right")))
+    boxes = boxes.withColumn("ty", tiles(F.col("top"), F.col("bottom"))).withColumn("tx", tiles(F.col("left") + F.col("turn"), F.col("right") + F.col("turn")))
+    # Only tiles travel: the rows of a circle come from the trees that lie in its tiles.
+    met = boxes.hint("merge").join(bits, ["tx", "ty"]).where("py between top and bottom")
+    room = (math.sin(angle / 2) ** 2 - F.pow(F.sin((F.col("row_phi") - F.col("phi")) / 2), 2)) / (F.cos("row_phi") * F.cos("phi"))
+    met = met.withColumn("room", room).where("room >= 0").withColumn("half", 2 * F.asin(F.sqrt(F.least("room", F.lit(1.0)))))
+    met = met.withColumns({"first": F.ceil(column_at(F.col("lam") - F.col("half"))), "last": F.floor(column_at(F.col("lam") + F.col("half")))})
+    met = met.where(F.array_contains(turns("first", "last"), F.col("turn")))
+    low = F.greatest(F.col("first") + F.col("turn") - F.col("seg") * BITS, F.lit(0))
+    high = F.least(F.col("last") + F.col("turn") - F.col("seg") * BITS, F.lit(BITS - 1))
     mask = _shift("shiftleft", _shift("shiftrightunsigned", F.lit(-1).cast("long"), BITS - 1 - (high - low)), low)
-    counted = runs.join(bits, ["py", "seg"]).groupBy("block_id", "py").agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(mask))).alias("n"))
-    return counted.groupBy("block_id").agg(F.sum(F.col("n") * R.mercator_cell_area(grid, F.lit(0), F.col("py"))).alias("tree_m2"))
+    return met.where(low <= high).groupBy("block_id").agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(mask)) * F.col("cell_m2")).alias("tree_m2"))
 
 
 def shade_and_heat(census: DataFrame, canopy: DataFrame, canopy_grid, heat: DataFrame, heat_grid, *,

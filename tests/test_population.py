@@ -79,6 +79,8 @@ def test_trees_and_heat_around_blocks(spark):
     heat_grid = Grid("landsat_c2_l2", "EPSG:4326", at[0] - 5e-5, at[1] - 5e-5, 1e-4, 1e-4, 256)
     heat = spark.createDataFrame([(i, 0, t) for i, (*_, t) in enumerate(near)], "px long, py long, temperature_c double")
     area = {r.py: r.a for r in canopy.select("py").distinct().select("py", R.mercator_cell_area(WORLD, R.F.lit(0), R.F.col("py")).alias("a")).collect()}
+    trees = population.trees_around(census(spark, blocks), canopy, WORLD, 33.0, 3)
+    assert "Broadcast" not in trees._jdf.queryExecution().executedPlan().toString()
     for radius in (0.2, 33.0):
         got = {r.block_id: r for r in population.shade_and_heat(census(spark, blocks), canopy, WORLD, heat, heat_grid, radius_m=radius, min_tree_height=3).collect()}
         assert {b: r.pobtot for b, r in got.items()} == {"in": 5, "west": 6, "far": 7}
