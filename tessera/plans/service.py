@@ -126,7 +126,7 @@ def restate_temperature_answers(spark: SparkSession, root: str) -> DataFrame:
     overtaken = stored(scenes.where("late").groupBy("zone_set").agg(F.count("*").alias("n_late_scenes")), "overtaken")
     cur = stored(zones.join(overtaken.select("zone_set"), "zone_set", "left_semi"), "zones")
     pixels = M.prune_to_window(R.clear_thermal(t.thermal_pixels), grid, M.grid_window(cur, grid))
-    seen = pixels.select("image_id", "px", "py", "st_b10").join(scenes.join(overtaken, "zone_set", "left_semi"), "image_id")
+    seen = M.pixels_of_sets(pixels.select("image_id", "px", "py", "st_b10"), cur, grid, scenes)
     once = seen.groupBy("zone_set", "px", "py", "image_id", "late").agg(F.max("st_b10").alias("st"))
     cells = once.groupBy("zone_set", "px", "py").agg(
         R.to_celsius(F.avg(F.when(~F.col("late"), F.col("st")))).alias("value_then"), R.to_celsius(F.avg("st")).alias("value_now"))

@@ -29,3 +29,14 @@ def test_answers_to_requests_do_not_carry_the_plans_behind_them(spark, data_dir)
     from tessera.plans import service
     plan = _plan(service.merge_zone_results(spark, os.path.join(data_dir, "sf0.001")))
     assert "InMemoryRelation" not in plan and len(plan) < 50_000
+
+
+def test_pixels_are_copied_only_to_sets_with_zones_near_them(spark):
+    from tessera.plans import metrics as M
+    from tessera.sources.tables import GEOMETRY, Grid
+    corners = {f"s{i}": [[[{"x": float(x + i * 1000), "y": float(y)} for x, y in ((0, 0), (9, 0), (9, 9))]]] for i in range(5)}
+    zones = spark.createDataFrame([(s, "z", 0, "LOCAL", g) for s, g in corners.items()], "zone_set string, zone_id string, zone_pos long, crs string, geometry " + GEOMETRY.simpleString())
+    pixels = spark.createDataFrame([("a", i * 1000 + 3, 3) for i in range(5)] + [("b", 3, 3)], "image_id string, px long, py long")
+    chosen = zones.selectExpr("zone_set", "'a' as image_id")
+    got = M.pixels_of_sets(pixels, zones, Grid("t", "LOCAL", 0, 0, 1, 1), chosen).collect()
+    assert sorted((r.zone_set, r.image_id, r.px) for r in got) == [(f"s{i}", "a", i * 1000 + 3) for i in range(5)]
