@@ -38,9 +38,9 @@ MIN_WEIGHT = 1e-9
 #: Cells covered up to this fraction of themselves count as whole in runs; it exceeds the error of the coordinates.
 ROUNDING = 1e-7
 #: Blocks of each level are this many times as wide and high as those of the next finer one.
-FINER = 16
-#: Most blocks of the coarsest level along a side of a zone's box.
-BOX_BLOCKS = 256
+FINER = 4
+#: Most blocks of the coarsest level in a square as wide as the longest side of a zone's box.
+BOX_BLOCKS = 4096
 
 
 def _h(t: Column) -> Column:
@@ -130,7 +130,7 @@ def block_levels(boxes: DataFrame) -> list[int]:
     """Sides of the blocks of cells whose sums are worth keeping for zones with these boxes, largest first."""
     longest = boxes.agg(F.max(F.greatest(F.col("u_max") - F.col("u_min"), F.col("v_max") - F.col("v_min")))).first()[0] or 0
     levels = [1]
-    while longest / levels[0] > BOX_BLOCKS:
+    while (longest / levels[0]) ** 2 > BOX_BLOCKS:
         levels.insert(0, levels[0] * FINER)
     return levels
 
@@ -232,7 +232,8 @@ def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed:
     """key, px, py, w and values of what zones cover: cells, and with `summed` whole blocks with their sums."""
     edges, boxes = cached_zone_edges(zones, grid, key), cached_zone_boxes(zones, grid, key)
     levels = block_levels(boxes)
-    tables = {1: pixels}
+    # The sums and the last level both read the cells.
+    tables = {1: stored(pixels, "cells") if len(levels) > 1 else pixels}
     for finer, side in zip(levels[::-1], levels[-2::-1]):
         place = [F.floor(F.col(c) / FINER).alias(c) for c in ("px", "py")]
         sums = tables[finer].groupBy(*shared, *place).agg(F.count("*").alias("_n"), *(F.sum(c).alias(c) for c in summed))
@@ -242,14 +243,19 @@ def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed:
 
     def blocks(low: str, high: str) -> Column:
         return F.sequence(F.floor(F.col(low) / top), F.floor(F.col(high) / top))
-    cut = boxes.select(*key, "u_min", "u_max", F.explode(blocks("v_min", "v_max")).alias("_by")).select(
-        *key, "_by", F.explode(blocks("u_min", "u_max")).alias("_bx"))
+    box = ["u_min", "u_max", "v_min", "v_max"]
+    cut = boxes.select(*key, *box, F.explode(blocks("v_min", "v_max")).alias("_by")).select(
+        *key, *box, "_by", F.explode(blocks("u_min", "u_max")).alias("_bx"))
     found, above = None, top
     for side in levels:
         values = value_cols if side == 1 else summed
         held = tables[side].select(*shared, "px", "py", *values, *(F.floor(F.col(c) / (above // side)).alias(b) for c, b in (("px", "_bx"), ("py", "_by"))))
         # Spark takes exploded rows for no more than those they come from and would broadcast any number of them.
-        inside = cut.hint("merge").join(held, [*shared, "_bx", "_by"]).select(*key, "py", "px", *values, F.lit(True).alias("_held"))
+        inside = cut.hint("merge").join(held, [*shared, "_bx", "_by"])
+        # Small zones take few of the cells in the blocks that they touch.
+        for place, low, high in (("px", "u_min", "u_max"), ("py", "v_min", "v_max")):
+            inside = inside.where(F.col(place).between(F.floor(F.col(low) / side), F.floor(F.col(high) / side)))
+        inside = inside.select(*key, *box, "py", "px", *values, F.lit(True).alias("_held"))
         rows = cut.select(*key, "_by").distinct()
         pieces = _row_pieces(edges, key, side).withColumn("_by", F.floor(F.col("py") / (above // side))).join(rows.hint("merge"), [*key, "_by"], "left_semi")
         both = inside.unionByName(_crossed_cells(pieces, key), allowMissingColumns=True)
@@ -258,12 +264,13 @@ def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed:
              + F.coalesce(F.sum("own").over(row.rangeBetween(0, 0)), F.lit(0.0)))
         covered = both.withColumn("w", F.least(w, F.lit(1.0))).where("_held")
         if side == 1:
-            part = covered.where(F.col("w") > MIN_WEIGHT)
+            part = covered.where(F.col("w") > MIN_WEIGHT).drop(*box)
             return part if found is None else found.unionByName(part)
         covered = stored(covered.where("w > 1e-12"), "blocks")
         whole = F.col("w") > 1 - 1e-12
         if summed:
-            found = covered.where(whole) if found is None else found.unionByName(covered.where(whole))
+            inner = covered.where(whole).drop(*box)
+            found = inner if found is None else found.unionByName(inner)
             covered = covered.where(~whole)
-        cut, above = covered.select(*key, F.col("px").alias("_bx"), F.col("py").alias("_by")), side
+        cut, above = covered.select(*key, *box, F.col("px").alias("_bx"), F.col("py").alias("_by")), side
     raise AssertionError("the last level has single cells")

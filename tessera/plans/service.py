@@ -58,7 +58,7 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame | None =
     chosen = M.thermal_selection(tz, t.scenes, tp)
     no_scene = tp.select("zone_set").join(chosen.select("zone_set").distinct(), "zone_set", "left_anti")
     rejected.append(no_scene.select(F.col("zone_set").alias("request_id"), F.lit("no_scene").alias("reason")))
-    temp = M.temperature_for_sets(tz, t.scenes, t.thermal_pixels, tgrid, tp, fail_when_empty=False)
+    temp = M.temperature_for_sets(tz, t.scenes, t.thermal_pixels, tgrid, tp, fail_when_empty=False, chosen=chosen)
     answers.append(temp.join(no_scene, "zone_set", "left_anti").select(
         "zone_set", "zone_id", "zone_pos", F.lit("temperature").alias("metric"),
         F.col("temperature_c").alias("value")))
