@@ -163,3 +163,35 @@ def test_wide_zones_are_neither_broadcast_nor_planned_again(spark):
     plan = sums._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and "InMemoryRelation" not in plan
     assert sums.first().v == 100
+
+
+def _above_edges(df):
+    """The part of the plan that runs once for every edge."""
+    return df._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(zip_with")[0]
+
+
+def test_what_belongs_to_a_ring_is_worked_out_once_for_all_its_edges(spark):
+    from tessera.operators import overlaps
+    from tessera.operators.zones import zone_areas
+    zones = _zones_df(spark, _polygons()).replace("LOCAL", "EPSG:3857", ["crs"])
+    for edges in (COV.zone_edges(zones, Grid("t", "EPSG:3857", 0, 0, 1, 1), KEY), overlaps.equal_area_edges(zones)):
+        assert "aggregate(" not in _above_edges(edges)
+    assert "ring#" not in _above_edges(zone_areas(zones))
+
+
+def test_edges_of_a_small_file_are_shared_by_all_tasks(spark):
+    zones = _zones_df(spark, _polygons()).coalesce(1)
+    assert COV.zone_edges(zones, Grid("t", "LOCAL", 0, 0, 1, 1), KEY).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_cells_at_outlines_are_not_sent_between_tasks(spark):
+    runs = COV.whole_runs(_zones_df(spark, _polygons()), Grid("t", "LOCAL", 0, 0, 1, 1), KEY)
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_runs_of_a_zone_much_higher_than_a_strip(spark):
+    high = 3 * COV.STRIP_ROWS + 5
+    zones = _zones_df(spark, {"a": [[[(0.5, 0.5), (7, 0.5), (7, high), (0.5, high)]]]})
+    got = sorted((r.py, r.px_from, r.px_to, round(r.w, 6)) for r in COV.whole_runs(zones, Grid("t", "LOCAL", 0, 0, 1, 1), KEY).collect())
+    first = [(0, x, x, 0.25 if x == 0 else 0.5) for x in range(7)]
+    assert got == first + [r for y in range(1, high) for r in ((y, 0, 0, 0.5), (y, 1, 6, 1.0))]
