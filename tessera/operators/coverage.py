@@ -141,10 +141,10 @@ def block_levels(boxes: DataFrame) -> list[int]:
     return levels
 
 
-def _edge_rows() -> tuple[Column, Column]:
-    """First and last row that an edge touches."""
-    low = F.floor(F.least("v1", "v2"))
-    return low, F.greatest(low, F.ceil(F.greatest("v1", "v2")) - 1)
+def _edge_rows(side: int = 1) -> tuple[Column, Column]:
+    """First and last row of blocks, `side` cells high, that an edge touches."""
+    low = F.floor(F.least("v1", "v2") / side)
+    return low, F.greatest(low, F.ceil(F.greatest("v1", "v2") / side) - 1)
 
 
 def _row_pieces(edges: DataFrame, key: list[str], side: int = 1, within: tuple[Column, Column] | None = None) -> DataFrame:
@@ -275,6 +275,8 @@ def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed:
     cut = boxes.select(*key, *box, F.explode(blocks("v_min", "v_max")).alias("_by")).select(
         *key, *box, "_by", F.explode(blocks("u_min", "u_max")).alias("_bx"))
     found, above = None, top
+    # Edges with the row of blocks that they touch. Each level goes on with the rows that the last one left.
+    edges = edges.select("*", F.explode(F.sequence(*_edge_rows(top))).alias("_by"))
     for side in levels:
         values = value_cols if side == 1 else summed
         held = tables[side].select(*shared, "px", "py", *values, *(F.floor(F.col(c) / (above // side)).alias(b) for c, b in (("px", "_bx"), ("py", "_by"))))
@@ -285,7 +287,11 @@ def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed:
             inside = inside.where(F.col(place).between(F.floor(F.col(low) / side), F.floor(F.col(high) / side)))
         inside = inside.select(*key, *box, "py", "px", *values, F.lit(True).alias("_held"))
         rows = cut.select(*key, "_by").distinct()
-        pieces = _row_pieces(edges, key, side).withColumn("_by", F.floor(F.col("py") / (above // side))).join(rows.hint("merge"), [*key, "_by"], "left_semi")
+        edges = edges.join(rows.hint("merge"), [*key, "_by"], "left_semi")
+        edges = edges if side == 1 else stored(edges, "edges")
+        parts = above // side
+        within = F.col("_by") * parts, F.col("_by") * parts + (parts - 1)
+        pieces = _row_pieces(edges, [*key, "_by"], side, within).drop("_by")
         both = inside.unionByName(_crossed_cells(pieces, key), allowMissingColumns=True)
         row = Window.partitionBy(*key, "py").orderBy(F.desc("px"))
         w = (F.coalesce(F.sum("left").over(row.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -301,4 +307,6 @@ def _descend(zones: DataFrame, grid, key: list[str], pixels: DataFrame, summed:
             found = inner if found is None else found.unionByName(inner)
             covered = covered.where(~whole)
         cut, above = covered.select(*key, *box, F.col("px").alias("_bx"), F.col("py").alias("_by")), side
+        low, high = _edge_rows(side)
+        edges = edges.withColumn("_by", F.explode(F.sequence(F.greatest(low, within[0]), F.least(high, within[1]))))
     raise AssertionError("the last level has single cells")

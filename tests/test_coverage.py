@@ -104,6 +104,21 @@ def test_weighted_pixels_use_runs_and_cells(spark):
     assert wp.groupBy("px", "py").count().where("count > 1").count() == 0
 
 
+def test_outlines_are_cut_only_near_pixels(spark, monkeypatch):
+    """A tall zone with pixels in one corner has few pieces of its outline, not some for each row of cells."""
+    zones = _zones_df(spark, {"tall": [[[(0.5, 0.5), (3000.5, 0.5), (3000.5, 5000.5), (0.5, 5000.5)]]]})
+    grid = Grid("t", "LOCAL", 0.0, 0.0, 1.0, 1.0, 8)
+    pixels = spark.range(0, 9).select((F.col("id") % 3).alias("px"), (F.col("id") / 3).cast("long").alias("py"), F.lit(1.0).alias("v"))
+    cut, made = COV._row_pieces, []
+
+    def counted(*args, **options):
+        made.append(cut(*args, **options))
+        return made[-1]
+    monkeypatch.setattr(COV, "_row_pieces", counted)
+    assert [r.v for r in COV.zonal_sums(zones, grid, KEY, pixels, ["v"]).collect()] == [2.5 * 2.5]
+    assert sum(pieces.count() for pieces in made) < 500
+
+
 def _written_out(runs):
     cells = {}
     for r in runs:
