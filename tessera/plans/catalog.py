@@ -13,6 +13,7 @@ from tessera.functions import seasons as S
 from tessera.operators import raster as R
 from tessera.operators import zones as Z
 from tessera.plans import metrics as M
+from tessera.session import least_tasks
 from tessera.sources.tables import Tables
 
 CATALOG_COLUMNS = ["image_id", "collection", "mission", "wrs_path", "wrs_row", "acquired_at", "acquired_on",
@@ -196,6 +197,15 @@ def check_built_epochs(spark: SparkSession, root: str) -> DataFrame:
     return flagged.groupBy("epoch", "problem").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+#: Rows that one task takes while copies of pixels collapse.
+TASK_ROWS = 500_000
+
+
+def _dealt_by(rows: DataFrame, key: list[str]) -> DataFrame:
+    """`rows` dealt to tasks by `key`: a larger table has more tasks, not larger ones."""
+    return rows.repartition(max(least_tasks(rows.sparkSession), -(-rows.count() // TASK_ROWS)), *key)
+
+
 def cloud_mask_share(spark: SparkSession, root: str) -> DataFrame:
     """Per scene: cells, fill, cloud-masked and usable pixels.
 
@@ -203,8 +213,9 @@ def cloud_mask_share(spark: SparkSession, root: str) -> DataFrame:
     are then partial aggregates, so a scene holding a large share of the rows
     never lands in a single task.
     """
-    px = Tables(spark, root).thermal_pixels
-    cells = px.groupBy("image_id", "px", "py").agg(F.max("qa_pixel").alias("qa"), F.max("st_b10").alias("st"))
+    key = ["image_id", "px", "py"]
+    px = _dealt_by(Tables(spark, root).thermal_pixels.select(*key, "qa_pixel", "st_b10"), key)
+    cells = px.groupBy(*key).agg(F.max("qa_pixel").alias("qa"), F.max("st_b10").alias("st"))
     qa = F.col("qa")
     fill = qa.isNotNull() & (qa.bitwiseAND(F.lit(1 << R.QA_FILL_BIT)) != 0)
     masked = qa.isNull() | (qa.bitwiseAND(F.lit(R.QA_MASK)) != 0)

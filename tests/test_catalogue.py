@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
 from tessera.functions import seasons as S
 from tessera.operators import tables_io, zones as Z
-from tessera.plans import jobs
+from tessera.plans import catalog, jobs
 from tessera.sources.tables import SCHEMAS
 
 
@@ -57,3 +58,18 @@ def test_results_are_written_in_order_with_nulls(spark, tmp_path):
     lines = [json.loads(x) for f in sorted((tmp_path / "r").glob("part-*")) for x in f.read_text().splitlines()]
     assert [(x["zone_id"], x["temperature_c"]) for x in lines] == [("a", 1.0), ("b", None), ("c", 3.5)]
     assert rows.select(jobs.in_unit("temperature_c")).schema[0].metadata == {"unit": "degC"}
+
+
+def test_more_pixels_have_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, capsys):
+    """Each of 1,000 cells comes twice; every second one is under cloud."""
+    n = F.col("id") % 1000
+    made = {"image_id": F.lit("a"), "px": n, "py": n, "st_b10": F.lit(1), "qa_pixel": F.when(n % 2 == 0, 8).otherwise(64)}
+    pixels = spark.range(2000).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["thermal_pixels"]))
+    pixels.write.parquet(f"{tmp_path}/thermal_pixels.parquet")
+    monkeypatch.setattr(catalog, "TASK_ROWS", 50, raising=False)
+    shares = catalog.cloud_mask_share(spark, str(tmp_path))
+    assert [tuple(r) for r in shares.collect()] == [("a", 1000, 0, 500, 500, 0.5)]
+    capsys.readouterr()
+    shares.explain()
+    tasks = [int(k) for k in re.findall(r"hashpartitioning\(image_id#\d+, px#\d+L, py#\d+L, (\d+)\)", capsys.readouterr().out)]
+    assert tasks and min(tasks) == 40
